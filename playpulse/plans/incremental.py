@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playpulse.plans.mart import daily_engagement
+from playpulse.plans.mart import build_engagement_mart, daily_engagement
 from playpulse.plans.storage import read_by_date, table_exists
 from playpulse.schemas import ENRICHED, MART
-from playpulse.session import checkpoint_root
+from playpulse.session import checkpoint_root, new_run_root
+from playpulse.sources.tables import read_table
 
 
 def sync_columns(target: DataFrame, batch_schema: T.StructType) -> DataFrame:
@@ -180,3 +181,21 @@ def backfill_mart_dates(spark: SparkSession, enriched: DataFrame, mart_path: str
     ranged = enriched.where(F.col("date").between(F.lit(lo), F.lit(hi)))
     replace_dates(spark, mart_path, daily_engagement(ranged), lo, hi)
     return read_by_date(spark, mart_path, MART).where(F.col("date").between(F.lit(lo), F.lit(hi)))
+
+
+def skipped_by_high_water(batch_enriched: DataFrame, high_water, column: str = "occurred_at") -> DataFrame:
+    """Rows of a batch that the default strict high-water load does not take:
+    those at or before the stored maximum (none on a first run)."""
+    if high_water is None:
+        return batch_enriched.where(F.lit(False))
+    return batch_enriched.where(F.col(column) <= F.lit(high_water).cast(batch_enriched.schema[column].dataType))
+
+
+def backfill_mart_dates_job(spark: SparkSession, tables_dir: str, from_date: str = "2023-12-20",
+                            to_date: str = "2024-01-05") -> DataFrame:
+    """Build the stored mart, then recompute the given dates from the enriched events."""
+    root = new_run_root(spark, "backfill_mart_dates")
+    raw = [read_table(spark, tables_dir, t) for t in ("app_events", "app_users", "activities")]
+    build_engagement_mart(*raw, root, publish_as=None)
+    enriched = read_by_date(spark, f"{root}/enriched_events", ENRICHED)
+    return backfill_mart_dates(spark, enriched, f"{root}/engagement_mart", from_date, to_date)
