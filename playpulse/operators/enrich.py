@@ -27,13 +27,14 @@ def subscription_status(occurred_at: Column, trial_start: Column, trial_end: Col
 
 
 def enrich_events(events: DataFrame, users: DataFrame, activities: DataFrame,
-                  activity_broadcast_rows: int = 2_000_000) -> DataFrame:
+                  activity_broadcast_rows: int = 2_000_000, carry: tuple[str, ...] = ()) -> DataFrame:
     """Left-join staged events to staged users and activities, then add status and date.
 
     Unmatched events stay; a repeated dimension key repeats the event. Users
     grow with the event volume, so that join is a shuffle join that adaptive
     execution may turn into a broadcast or split when one account is hot. The
-    activity catalog is broadcast only after its size is checked.
+    activity catalog is broadcast only after its size is checked. `carry`
+    event columns are passed through after the enriched ones.
     """
     u = users.select("user_id", "country_code", "trial_start_at", "trial_end_at",
                      "subscription_start_at", "subscription_expire_at")
@@ -41,7 +42,7 @@ def enrich_events(events: DataFrame, users: DataFrame, activities: DataFrame,
         activities.select("activity_id", "activity_name", "activity_type", "activity_subtype"),
         activity_broadcast_rows)
     e = events.select("event_id", "user_id", "activity_id", "occurred_at", "duration_seconds",
-                      "completed_flag", "os_name", "os_version", "app_version", "collection_id")
+                      "completed_flag", "os_name", "os_version", "app_version", "collection_id", *carry)
     joined = (e.join(u, on="user_id", how="left")
               .join(a, on="activity_id", how="left"))
     status = subscription_status(F.col("occurred_at"), F.col("trial_start_at"), F.col("trial_end_at"),
@@ -49,4 +50,4 @@ def enrich_events(events: DataFrame, users: DataFrame, activities: DataFrame,
     return (joined
             .withColumn("subscription_status", status)
             .withColumn("date", F.to_date("occurred_at"))
-            .select(*ENRICHED_COLUMNS))
+            .select(*ENRICHED_COLUMNS, *carry))

@@ -62,11 +62,12 @@ def stage_activities(raw: DataFrame) -> DataFrame:
         F.col("subtype").alias("activity_subtype"))
 
 
-def stage_parsed_events(parsed: DataFrame, name: str = "activity_exit") -> DataFrame:
+def stage_parsed_events(parsed: DataFrame, name: str = "activity_exit", carry: tuple[str, ...] = ()) -> DataFrame:
     """The staged events relation from events parsed out of landing lines
-    (already typed and validated), for one event type."""
+    (already typed and validated), for one event type. `carry` columns are
+    passed through after the staged ones."""
     return (parsed.where(F.col("name") == F.lit(name))
             .select("event_id", "user_id", "occurred_at", "activity_id", "source", "duration_seconds",
                     "completed_flag", "collection_id", "loading_time_seconds",
                     F.col("device_brand").alias("device_name"), "os_name", "os_version", "app_version",
-                    F.col("name").alias("event_name")))
+                    F.col("name").alias("event_name"), *carry))

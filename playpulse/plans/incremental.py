@@ -2,7 +2,7 @@
 
 Tables are Parquet folders partitioned by a date column. An upsert rewrites
 only the partitions its keys touch: the new content of those partitions is
-computed, cut from its lineage with a reliable checkpoint, and then swapped
+computed, written once under the checkpoint folder, and then swapped
 in with dynamic partition overwrite, so a failed run leaves the table as it
 was and a replayed batch changes nothing.
 """
@@ -10,6 +10,7 @@ was and a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,12 @@ def without_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """`df` computed once and written as Parquet under the session's checkpoint
+    folder, then read back: later steps read the written rows, not the lineage."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/playpulse-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _write(df: DataFrame, path: str, partition_by: str, dynamic: bool) -> None:

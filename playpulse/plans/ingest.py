@@ -106,3 +106,63 @@ SELECT bucket, CAST(source_files AS BIGINT) AS source_files, CAST(records AS BIG
        END AS compression_ratio
 FROM j
 """
+
+_LANDING_LINES = r"""
+WITH objs AS (SELECT bucket, object_key, last_modified,
+                     string_split(regexp_replace(body, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g'), chr(10)) AS arr
+              FROM landing_files WHERE suffix(object_key, '.json')),
+pieces AS (SELECT bucket, object_key, last_modified, unnest(arr) AS line,
+                  generate_subscripts(arr, 1) - 1 AS line_no FROM objs)
+SELECT * FROM pieces WHERE regexp_matches(line, '[^\s\x1c-\x1f]')
+"""
+
+
+def landing_lines_sql(bucket: str) -> str:
+    """Reference SQL: kept lines of one landing bucket with their object and position."""
+    return f"SELECT * FROM ({_LANDING_LINES}) WHERE bucket = '{bucket}'"
+
+
+def _j(path: str) -> str:
+    return f"json_extract_string(line, '$.{path}')"
+
+
+PARSED_EVENTS_ALL_SQL = f"""
+WITH l AS ({landing_lines_sql(EVENTS_BUCKET)}),
+v AS (SELECT *, json_valid(line) AND json_type(line) = 'OBJECT' AS is_obj FROM l),
+f AS (SELECT *, CASE WHEN is_obj THEN {_j("occurred_at")} END AS occ,
+             CASE WHEN is_obj THEN lower({_j("data.completed")}) END AS comp FROM v)
+SELECT {_j("event_id")} AS event_id, {_j("name")} AS name, TRY_CAST(occ AS TIMESTAMP) AS occurred_at,
+       {_j("user_id")} AS user_id, {_j("child_id")} AS child_id, {_j("data.activity_id")} AS activity_id,
+       {_j("data.source")} AS source, TRY_CAST({_j("data.duration")} AS DOUBLE) AS duration_seconds,
+       CASE comp WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS completed_flag,
+       {_j("data.collection_id")} AS collection_id,
+       TRY_CAST({_j("data.loading_time")} AS DOUBLE) AS loading_time_seconds,
+       {_j("context.device.brand")} AS device_brand, {_j("context.os.name")} AS os_name,
+       {_j("context.os.version")} AS os_version, {_j("context.app.version")} AS app_version,
+       {_j("context.app.build")} AS app_build, object_key, last_modified, line_no,
+       is_obj AND occ IS NOT NULL AND regexp_full_match(occ, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?')
+         AND TRY_CAST(occ AS TIMESTAMP) IS NOT NULL AND (comp IS NULL OR comp IN ('true', 'false')) AS is_good
+FROM f
+"""
+PARSE_LANDING_EVENTS_SQL = (
+    "SELECT event_id, name, occurred_at, user_id, child_id, activity_id, source, duration_seconds, completed_flag, "
+    "collection_id, loading_time_seconds, device_brand, os_name, os_version, app_version, app_build, object_key "
+    f"FROM ({PARSED_EVENTS_ALL_SQL}) WHERE is_good")
+LANDING_USERS_SQL = f"""
+WITH l AS ({landing_lines_sql(USERS_BUCKET)}),
+v AS (SELECT * FROM l WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT {_j("user_id")} AS user_id, {_j("country_code")} AS country_code,
+       CAST({_j("registration_at")} AS TIMESTAMP) AS registration_at,
+       CAST({_j("trial_start_at")} AS TIMESTAMP) AS trial_start_at,
+       CAST({_j("trial_end_at")} AS TIMESTAMP) AS trial_end_at,
+       CAST({_j("subscription_start_at")} AS TIMESTAMP) AS subscription_start_at,
+       CAST({_j("subscription_expire_at")} AS TIMESTAMP) AS subscription_expire_at
+FROM v WHERE {_j("user_id")} IS NOT NULL
+"""
+LANDING_ACTIVITIES_SQL = f"""
+WITH l AS ({landing_lines_sql(ACTIVITIES_BUCKET)}),
+v AS (SELECT * FROM l WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT {_j("activity_id")} AS activity_id, {_j("name")} AS activity_name, {_j("type")} AS activity_type,
+       {_j("subtype")} AS activity_subtype
+FROM v WHERE {_j("activity_id")} IS NOT NULL
+"""

@@ -124,8 +124,10 @@ STAGED_ACTIVITIES_SQL = """
 SELECT activity_id, name AS activity_name, type AS activity_type, subtype AS activity_subtype FROM activities
 """
 
-ENRICHED_EVENTS_SQL = f"""
-WITH e AS ({STAGED_EVENTS_SQL}), u AS ({STAGED_USERS_SQL}), a AS ({STAGED_ACTIVITIES_SQL})
+def enriched_events_sql(events_sql: str, users_sql: str, activities_sql: str) -> str:
+    """Reference SQL enriching staged events with staged users and activities."""
+    return f"""
+WITH e AS ({events_sql}), u AS ({users_sql}), a AS ({activities_sql})
 SELECT e.event_id, e.user_id, e.activity_id, e.occurred_at, e.duration_seconds, e.completed_flag,
        e.os_name, e.os_version, e.app_version, e.collection_id,
        a.activity_name, a.activity_type, a.activity_subtype, u.country_code,
@@ -139,11 +141,18 @@ SELECT e.event_id, e.user_id, e.activity_id, e.occurred_at, e.duration_seconds,
 FROM e LEFT JOIN u ON e.user_id = u.user_id LEFT JOIN a ON e.activity_id = a.activity_id
 """
 
-ENGAGEMENT_MART_SQL = f"""
+
+def engagement_mart_sql(enriched_sql: str) -> str:
+    """Reference SQL for the daily mart over enriched events."""
+    return f"""
 SELECT date, country_code, os_name, os_version, app_version, subscription_status, activity_type, collection_id,
        CAST(COUNT(event_id) AS BIGINT) AS activities_played,
        CAST(SUM(CAST(duration_seconds AS DECIMAL(38,6))) AS DOUBLE) AS total_time_spent,
        {round_ratio_sql("SUM(CASE WHEN completed_flag THEN 1 ELSE 0 END)", "COUNT(*)", 3)} AS completion_rate
-FROM ({ENRICHED_EVENTS_SQL}) enriched
+FROM ({enriched_sql}) enriched
 GROUP BY ALL
 """
+
+
+ENRICHED_EVENTS_SQL = enriched_events_sql(STAGED_EVENTS_SQL, STAGED_USERS_SQL, STAGED_ACTIVITIES_SQL)
+ENGAGEMENT_MART_SQL = engagement_mart_sql(ENRICHED_EVENTS_SQL)

@@ -21,9 +21,9 @@ from playpulse.operators import quality as q
 from playpulse.operators.enrich import enrich_events
 from playpulse.operators.staging import stage_activities, stage_parsed_events, stage_users
 from playpulse.plans.incremental import load_after_high_water, refresh_recent_days
-from playpulse.plans.ingest import (ACTIVITIES_BUCKET, EVENTS_BUCKET, USERS_BUCKET, parse_counts,
-                                    store_parsed)
-from playpulse.plans.mart import MART_VIEW, daily_engagement
+from playpulse.plans.ingest import (ACTIVITIES_BUCKET, EVENTS_BUCKET, LANDING_ACTIVITIES_SQL, LANDING_USERS_SQL,
+                                    PARSED_EVENTS_ALL_SQL, USERS_BUCKET, parse_counts, store_parsed)
+from playpulse.plans.mart import MART_VIEW, daily_engagement, engagement_mart_sql, enriched_events_sql
 from playpulse.plans.storage import read_by_date, table_exists, write_by_date
 from playpulse.schemas import ENRICHED, MART, MART_KEYS
 from playpulse.session import new_run_root
@@ -107,3 +107,12 @@ def run_engagement_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A full build from the landing objects on fresh storage."""
     return run_engagement_build(read_table(spark, tables_dir, "landing_files"),
                                 new_run_root(spark, "run_engagement_build"), full_refresh=True)
+
+
+# Reference SQL (DuckDB dialect): the mart a full build produces from the landing objects.
+_LANDING_STAGED_EVENTS_SQL = (
+    "SELECT event_id, user_id, occurred_at, activity_id, source, duration_seconds, completed_flag, collection_id, "
+    "loading_time_seconds, device_brand AS device_name, os_name, os_version, app_version, name AS event_name "
+    f"FROM ({PARSED_EVENTS_ALL_SQL}) WHERE is_good AND name = 'activity_exit'")
+RUN_ENGAGEMENT_BUILD_SQL = engagement_mart_sql(
+    enriched_events_sql(_LANDING_STAGED_EVENTS_SQL, LANDING_USERS_SQL, LANDING_ACTIVITIES_SQL))

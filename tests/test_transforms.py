@@ -4,7 +4,7 @@ import math
 import pytest
 
 from playpulse.operators import derive, reshape
-from playpulse.plans import ingest, transforms
+from playpulse.plans import ingest, pipeline, transforms
 from tests.oracle import assert_same
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     ("url_breakdown", transforms.url_breakdown_job, transforms.URL_BREAKDOWN_SQL, False),
     ("compact_landing_objects", ingest.compact_landing_objects_job, ingest.COMPACT_LANDING_OBJECTS_SQL, False),
     ("compaction_stats", ingest.compaction_stats_job, ingest.COMPACTION_STATS_SQL, False),
+    ("parse_landing_events", ingest.parse_landing_events_job, ingest.PARSE_LANDING_EVENTS_SQL, False),
+    ("run_engagement_build", pipeline.run_engagement_build_job, pipeline.RUN_ENGAGEMENT_BUILD_SQL, False),
 ]
 
 
