@@ -126,7 +126,7 @@ def _j(path: str) -> str:
     return f"json_extract_string(line, '$.{path}')"
 
 
-PARSED_EVENTS_ALL_SQL = f"""
+PARSED_EVENTS_ALL_SQL = rf"""
 WITH l AS ({landing_lines_sql(EVENTS_BUCKET)}),
 v AS (SELECT *, json_valid(line) AND json_type(line) = 'OBJECT' AS is_obj FROM l),
 f AS (SELECT *, CASE WHEN is_obj THEN {_j("occurred_at")} END AS occ,
