@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,11 +101,50 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     return spark.read.parquet(path).select(*batch.columns)
 
 
-def stored_max(spark: SparkSession, path: str, column: str):
-    """The largest value of `column` in the stored table, or None when it is missing or empty."""
+HIGH_WATER_DIR = "_high_water"
+
+
+def record_high_water(spark: SparkSession, path: str, column: str, value) -> None:
+    """Keep the stored maximum of `column` beside the table at `path`.
+
+    The record sits in a folder whose name starts with '_', which table reads
+    ignore. It is only ever raised after a successful load; if a run stops
+    before recording, the next run starts from a lower mark and re-upserts
+    rows it already has, which changes nothing.
+    """
+    if value is None:
+        return
+    (spark.createDataFrame([(str(value),)], "value string").write.mode("overwrite")
+     .parquet(f"{path}/{HIGH_WATER_DIR}/{column}"))
+
+
+def _recorded_high_water(spark: SparkSession, path: str, column: str):
+    try:
+        row = spark.read.parquet(f"{path}/{HIGH_WATER_DIR}/{column}").first()
+    except AnalysisException:
+        return None
+    return row["value"] if row is not None else None
+
+
+def stored_max(spark: SparkSession, path: str, column: str, partition_column: str = "date"):
+    """The largest value of `column` in the stored table, or None when it is missing or empty.
+
+    Read from the table's high-water record when there is one. Otherwise only
+    the newest `partition_column` partition is scanned for it (the partition
+    values themselves come from file metadata).
+    """
     if not table_exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    table = spark.read.parquet(path)
+    recorded = _recorded_high_water(spark, path, column)
+    if recorded is not None:
+        return spark.range(1).select(F.lit(recorded).cast(table.schema[column].dataType)).first()[0]
+    if column == partition_column or partition_column not in table.columns:
+        return table.agg(F.max(column)).first()[0]
+    newest = table.agg(F.max(partition_column)).first()[0]
+    if newest is None:
+        return None
+    return table.where(F.col(partition_column) == F.lit(newest)).agg(F.max(column)).first()[0]
 
 
 def select_after_high_water(batch: DataFrame, high_water, column: str = "occurred_at",
@@ -126,10 +166,21 @@ def select_after_high_water(batch: DataFrame, high_water, column: str = "occurre
 def load_after_high_water(spark: SparkSession, path: str, batch_enriched: DataFrame,
                           lookback_days: int | None = None, key: str = "event_id",
                           column: str = "occurred_at") -> DataFrame:
-    """One incremental load of enriched events: select by high water, upsert by key."""
+    """One incremental load of enriched events: select by high water, upsert by key.
+
+    The selected rows are written once first, so the enrichment that produced
+    them is not recomputed by each step of the upsert, and the new high-water
+    mark comes from those written rows.
+    """
     high = stored_max(spark, path, column)
-    selected = select_after_high_water(batch_enriched, high, column, lookback_days)
-    return upsert_by_key(spark, path, selected, [key], partition_by="date")
+    selected = _checkpointed(select_after_high_water(batch_enriched, high, column, lookback_days))
+    batch_max = selected.agg(F.max(column)).first()[0]
+    if batch_max is None and high is not None:
+        return spark.read.parquet(path).select(*selected.columns)
+    stored = upsert_by_key(spark, path, selected, [key], partition_by="date")
+    marks = [v for v in (high, batch_max) if v is not None]
+    record_high_water(spark, path, column, max(marks) if marks else None)
+    return stored
 
 
 def _date_range(first: dt.date | None, last: dt.date | None):
@@ -175,6 +226,8 @@ def refresh_recent_days(spark: SparkSession, enriched_path: str, mart_path: str,
     else:
         start = latest - dt.timedelta(days=days)
         replace_dates(spark, mart_path, daily_engagement(enriched.where(F.col("date") >= F.lit(start))), start)
+    newest = stored_max(spark, enriched_path, "occurred_at")
+    record_high_water(spark, mart_path, "date", newest.date() if newest is not None else None)
     return read_by_date(spark, mart_path, MART)
 
 

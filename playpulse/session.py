@@ -32,7 +32,9 @@ def build_session(master: str = "local[*]", app_name: str = "playpulse",
     """A session with the recommended settings; for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               # One machine lists a few thousand folders faster than a listing job starts.
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096"))
     for key, value in {**RECOMMENDED_SQL_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
