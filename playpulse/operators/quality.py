@@ -11,7 +11,7 @@ up from a small per-bucket summary.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
 
@@ -314,6 +314,9 @@ class Check:
     """One check of a suite: which model, which check and how to find violations.
 
     run: a function from the (filtered) model to its violations.
+    row_violation: for a check that judges each row on its own, the predicate
+        that marks a violating row; such checks on one model are counted
+        together in a single pass over it.
     where: optional SQL filter applied to the model first.
     measure: column to sum for the failure count (row count when None).
     warn_above / error_above: failures above these are 'warn' / 'fail'.
@@ -326,37 +329,74 @@ class Check:
     measure: str | None = None
     warn_above: int | None = None
     error_above: int = 0
-    extra: dict = field(default_factory=dict)
+    row_violation: Callable[[], Column] | None = None
+
+
+def not_null_check(model: str, column: str, **kw) -> Check:
+    """A not_null check counted in the model's shared pass."""
+    return Check(model, "not_null", column, lambda df: not_null(df, column),
+                 row_violation=lambda: F.col(column).isNull(), **kw)
+
+
+def accepted_range_check(model: str, column: str, min_value=None, max_value=None, inclusive: bool = True,
+                         **kw) -> Check:
+    """An accepted_range check counted in the model's shared pass."""
+    def violation():
+        c, bad = F.col(column), F.lit(False)
+        if min_value is not None:
+            bad = bad | ((c < F.lit(min_value)) if inclusive else (c <= F.lit(min_value)))
+        if max_value is not None:
+            bad = bad | ((c > F.lit(max_value)) if inclusive else (c >= F.lit(max_value)))
+        return F.coalesce(bad, F.lit(False))
+    return Check(model, "accepted_range", column,
+                 lambda df: accepted_range(df, column, min_value, max_value, inclusive), row_violation=violation, **kw)
+
+
+def _counts_row(ch: Check, failures: Column) -> list[Column]:
+    return [F.lit(ch.model).alias("model"), F.lit(ch.check_name).alias("check_name"),
+            F.lit(ch.column_name).alias("column_name"), failures.cast("long").alias("failures"),
+            F.lit(ch.error_above).cast("long").alias("__error_above"),
+            F.lit(ch.warn_above).cast("long").alias("__warn_above")]
 
 
 def quality_report(models: dict[str, DataFrame], checks: list[Check], store_failures_to: str | None = None
                    ) -> DataFrame:
     """Run `checks` over `models`: one row per check with its failure count and
-    status ('pass', 'warn' or 'fail'). The counts of all checks are computed in
-    one job. With `store_failures_to`, each failing check's violating rows are
-    written under that folder."""
-    rows, violations = [], []
-    for ch in checks:
-        model = models[ch.model]
-        if ch.where:
-            model = model.where(ch.where)
+    status ('pass', 'warn' or 'fail').
+
+    Row-level checks on the same model (and filter) are counted together in
+    one aggregate pass; the other checks each aggregate their violations. All
+    counts are computed in one job. With `store_failures_to`, each failing
+    check's violating rows are written under that folder.
+    """
+    rows: list[DataFrame] = []
+    fused: dict[tuple[str, str | None], list[tuple[int, Check]]] = {}
+    for i, ch in enumerate(checks):
+        if ch.row_violation is not None and ch.measure is None:
+            fused.setdefault((ch.model, ch.where), []).append((i, ch))
+            continue
+        model = models[ch.model].where(ch.where) if ch.where else models[ch.model]
         v = ch.run(model)
-        violations.append((ch, v))
-        rows.append(v.agg(failure_count(v, ch.measure).alias("failures")).select(
-            F.lit(ch.model).alias("model"), F.lit(ch.check_name).alias("check_name"),
-            F.lit(ch.column_name).alias("column_name"), F.col("failures"),
-            F.lit(ch.error_above).alias("__error_above"),
-            F.lit(ch.warn_above).cast("long").alias("__warn_above")))
+        rows.append(v.agg(failure_count(v, ch.measure).alias("failures"))
+                    .select(F.lit(i).alias("__i"), *_counts_row(ch, F.col("failures"))))
+    for (name, where), group in fused.items():
+        model = models[name].where(where) if where else models[name]
+        counts = model.agg(*[F.count_if(ch.row_violation()).alias(f"n{i}") for i, ch in group])
+        per_check = F.explode(F.array(*[F.struct(F.lit(i).alias("__i"), *_counts_row(ch, F.col(f"n{i}")))
+                                        for i, ch in group])).alias("r")
+        rows.append(counts.select(per_check).select("r.*"))
     report = reduce(DataFrame.unionByName, rows)
     status = (F.when(F.col("failures") > F.col("__error_above"), F.lit("fail"))
               .when(F.col("__warn_above").isNotNull() & (F.col("failures") > F.col("__warn_above")), F.lit("warn"))
               .otherwise(F.lit("pass")))
-    report = report.withColumn("status", status).drop("__error_above", "__warn_above")
+    report = (report.withColumn("status", status).orderBy("__i")
+              .drop("__error_above", "__warn_above", "__i"))
     if store_failures_to is not None:
         failing = {(r["model"], r["check_name"], r["column_name"])
                    for r in report.where(F.col("failures") > 0).collect()}
-        for ch, v in violations:
+        for ch in checks:
             if (ch.model, ch.check_name, ch.column_name) in failing:
+                model = models[ch.model].where(ch.where) if ch.where else models[ch.model]
                 name = f"{ch.model}__{ch.check_name}__{ch.column_name.replace(',', '_')}"
-                v.write.mode("overwrite").parquet(f"{store_failures_to}/{name}")
+                ch.run(model).write.mode("overwrite").parquet(f"{store_failures_to}/{name}")
     return report

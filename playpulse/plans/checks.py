@@ -138,14 +138,12 @@ def default_checks() -> list[q.Check]:
           ("completion_rate_by_theme", "theme"), ("completion_rate_by_theme", "completion_rate_pct"),
           ("price_tier_engagement", "price_tier"), ("price_tier_engagement", "session_count"),
           ("price_tier_engagement", "avg_duration_seconds"), ("subscription_impact", "platform")]
-    checks = [q.Check(m, "not_null", c, (lambda col: lambda df: q.not_null(df, col))(c)) for m, c in nn]
+    checks = [q.not_null_check(m, c) for m, c in nn]
     for m, c in [("stage_events", "event_id"), ("stage_users", "user_id"), ("stage_activities", "activity_id"),
                  ("enrich_events", "event_id")]:
         checks.append(q.Check(m, "unique", c, (lambda col: lambda df: q.unique(df, col))(c)))
-    checks.append(q.Check("build_engagement_mart", "accepted_range", "completion_rate",
-                          lambda df: q.accepted_range(df, "completion_rate", 0, 1)))
-    checks.append(q.Check("completion_rate_by_theme", "accepted_range", "completion_rate_pct",
-                          lambda df: q.accepted_range(df, "completion_rate_pct", 0, 100)))
+    checks.append(q.accepted_range_check("build_engagement_mart", "completion_rate", 0, 1))
+    checks.append(q.accepted_range_check("completion_rate_by_theme", "completion_rate_pct", 0, 100))
     checks.append(q.Check("build_engagement_mart", "unique_combination_of_columns", ",".join(MART_KEYS),
                           lambda df: q.unique_combination_of_columns(df, MART_KEYS)))
     return checks

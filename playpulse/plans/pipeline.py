@@ -34,7 +34,7 @@ from playpulse.sources.tables import read_table
 
 def pipeline_checks() -> list[q.Check]:
     """The default checks that apply to the pipeline's own outputs."""
-    checks = [q.Check(m, "not_null", c, (lambda col: lambda df: q.not_null(df, col))(c)) for m, c in [
+    checks = [q.not_null_check(m, c) for m, c in [
         ("stage_events", "event_id"), ("stage_events", "user_id"), ("stage_events", "occurred_at"),
         ("stage_users", "user_id"), ("stage_activities", "activity_id"),
         ("enrich_events", "event_id"), ("enrich_events", "user_id"),
@@ -44,8 +44,7 @@ def pipeline_checks() -> list[q.Check]:
     checks += [q.Check(m, "unique", c, (lambda col: lambda df: q.unique(df, col))(c)) for m, c in [
         ("stage_events", "event_id"), ("stage_users", "user_id"), ("stage_activities", "activity_id"),
         ("enrich_events", "event_id")]]
-    checks.append(q.Check("build_engagement_mart", "accepted_range", "completion_rate",
-                          lambda df: q.accepted_range(df, "completion_rate", 0, 1)))
+    checks.append(q.accepted_range_check("build_engagement_mart", "completion_rate", 0, 1))
     checks.append(q.Check("build_engagement_mart", "unique_combination_of_columns", ",".join(MART_KEYS),
                           lambda df: q.unique_combination_of_columns(df, MART_KEYS)))
     return checks
