@@ -17,7 +17,7 @@ from playpulse.operators.enrich import enrich_events
 from playpulse.operators.staging import stage_activities, stage_events, stage_users
 from playpulse.plans.storage import read_by_date, write_by_date
 from playpulse.schemas import ENRICHED, MART, MART_COLUMNS, MART_KEYS
-from playpulse.session import new_run_root
+from playpulse.session import ensure_adaptive, new_run_root
 from playpulse.sources.tables import read_table
 
 MART_VIEW = "engagement_mart"
@@ -59,6 +59,7 @@ def build_engagement_mart(raw_events: DataFrame, raw_users: DataFrame, raw_activ
     Returns the stored mart.
     """
     spark = raw_events.sparkSession
+    ensure_adaptive(spark)
     enriched_path, mart_path = f"{out_root}/enriched_events", f"{out_root}/engagement_mart"
     write_by_date(enriched_from_raw(raw_events, raw_users, raw_activities), enriched_path,
                   spread_by="event_id", replace="all")

@@ -26,7 +26,7 @@ from playpulse.plans.ingest import (ACTIVITIES_BUCKET, EVENTS_BUCKET, LANDING_AC
 from playpulse.plans.mart import MART_VIEW, daily_engagement, engagement_mart_sql, enriched_events_sql
 from playpulse.plans.storage import read_by_date, table_exists, write_by_date
 from playpulse.schemas import ENRICHED, MART, MART_KEYS
-from playpulse.session import new_run_root
+from playpulse.session import ensure_adaptive, new_run_root
 from playpulse.sources import jsonlines
 from playpulse.sources.landing import compact_landing_objects
 from playpulse.sources.tables import read_table
@@ -61,6 +61,7 @@ def run_engagement_build(landing: DataFrame, root: str, full_refresh: bool = Fal
     temporary view 'engagement_mart'.
     """
     spark = landing.sparkSession
+    ensure_adaptive(spark)
     bronze = compact_landing_objects(landing, f"{root}/bronze", f"{root}/bronze_mirror")
 
     def parse(bucket, parser):

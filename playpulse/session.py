@@ -48,6 +48,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+ADAPTIVE_KEYS = [k for k in RECOMMENDED_SQL_CONF if k.startswith("spark.sql.adaptive.")]
+
+
+def ensure_adaptive(spark: SparkSession) -> None:
+    """Turn on adaptive execution and its skew-join splitting for this session.
+
+    The build joins events to users on the account id, and one shared account
+    can hold a large share of all events: adaptive execution measures the
+    shuffle and splits that account's partition over several tasks.
+    """
+    for key in ADAPTIVE_KEYS:
+        spark.conf.set(key, RECOMMENDED_SQL_CONF[key])
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder, shared storage on a cluster."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

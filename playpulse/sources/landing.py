@@ -7,6 +7,8 @@ per bucket; its statistics say how much was read and written.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,3 +109,26 @@ def read_bronze(spark, path: str) -> DataFrame:
     """Bronze lines as (bucket, line); only line feeds end a line."""
     return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("bucket").cast("string").alias("bucket"), F.col("value").alias("line")))
+
+
+def scan_landing_objects(spark, prefix: str, bucket: str | None = None) -> DataFrame:
+    """Raw objects under a landing prefix (searched recursively) in the landing
+    table's shape: bucket, object_key (path below the prefix), last_modified
+    and body (UTF-8). Every file is read whole as one row; the suffix rule of
+    `kept_lines` then decides which count. Spark's file listing skips empty
+    files and names starting with '_' or '.', so those are never seen (an
+    empty object would add nothing but its count in `compaction_stats`)."""
+    root = prefix.rstrip("/")
+    objects = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+               .select("path", F.col("modificationTime").alias("last_modified"),
+                       F.decode(F.col("content"), "UTF-8").alias("body")))
+    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).lstrip("/")
+    key = F.regexp_replace(F.col("path"), r"^.*?\Q" + tail + r"\E/", "")
+    name = F.lit(bucket) if bucket is not None else F.lit(root.rsplit("/", 1)[-1])
+    return objects.select(name.alias("bucket"), key.alias("object_key"), "last_modified", "body")
+
+
+def scan_json_lines(spark, prefix: str) -> DataFrame:
+    """Every kept line of every '*.json' object under a prefix, recursively,
+    unparsed: (object_key, line_no, line)."""
+    return kept_lines(scan_landing_objects(spark, prefix)).select("object_key", "line_no", "line")
