@@ -12,6 +12,7 @@ from playpulse.plans import analyses
 from playpulse.plans.mart import (ENGAGEMENT_MART_SQL, ENRICHED_EVENTS_SQL, STAGED_ACTIVITIES_SQL,
                                   STAGED_EVENTS_SQL, STAGED_USERS_SQL, daily_engagement, enriched_from_raw)
 from playpulse.schemas import MART_KEYS
+from playpulse.session import new_run_root
 from playpulse.sources.tables import read_table
 
 
@@ -158,14 +159,34 @@ def default_models(spark: SparkSession, tables_dir: str, month: str = "2024-01")
         "stage_activities": _activities(spark, tables_dir),
         "enrich_events": enriched,
         "build_engagement_mart": daily_engagement(enriched),
+        **analysis_models(spark, tables_dir, month),
+    }
+
+
+def analysis_models(spark: SparkSession, tables_dir: str, month: str = "2024-01") -> dict[str, DataFrame]:
+    """The play-log analyses the default suite checks."""
+    return {
         "completion_rate_by_theme": analyses.completion_rate_by_theme_job(spark, tables_dir),
         "price_tier_engagement": analyses.price_tier_engagement_job(spark, tables_dir),
         "subscription_impact": analyses.subscription_impact_job(spark, tables_dir, month),
     }
 
 
+ANALYSIS_MODELS = ("completion_rate_by_theme", "price_tier_engagement", "subscription_impact")
+
+
+def analysis_checks() -> list[q.Check]:
+    """The default checks on the play-log analyses."""
+    return [c for c in default_checks() if c.model in ANALYSIS_MODELS]
+
+
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.quality_report(default_models(spark, tables_dir), default_checks())
+    """Run the 25 default checks, store failing rows under a run folder, return the report."""
+    root = new_run_root(spark, "quality_report")
+    report = q.quality_report(default_models(spark, tables_dir), default_checks(),
+                              store_failures_to=f"{root}/failures")
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
 
 
 # Reference SQL (DuckDB dialect) over the input tables.

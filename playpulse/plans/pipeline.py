@@ -20,6 +20,7 @@ from playpulse import schemas
 from playpulse.operators import quality as q
 from playpulse.operators.enrich import enrich_events
 from playpulse.operators.staging import stage_activities, stage_parsed_events, stage_users
+from playpulse.plans.checks import analysis_checks, analysis_models
 from playpulse.plans.incremental import load_after_high_water, refresh_recent_days
 from playpulse.plans.ingest import (ACTIVITIES_BUCKET, EVENTS_BUCKET, LANDING_ACTIVITIES_SQL, LANDING_USERS_SQL,
                                     PARSED_EVENTS_ALL_SQL, USERS_BUCKET, parse_counts, store_parsed)
@@ -104,9 +105,11 @@ def run_engagement_build(landing: DataFrame, root: str, full_refresh: bool = Fal
 
 
 def run_engagement_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A full build from the landing objects on fresh storage."""
+    """A full build from the landing objects on fresh storage; the check report
+    also covers the play-log analyses, so all 25 default checks run."""
     return run_engagement_build(read_table(spark, tables_dir, "landing_files"),
-                                new_run_root(spark, "run_engagement_build"), full_refresh=True)
+                                new_run_root(spark, "run_engagement_build"), full_refresh=True,
+                                extra_models=analysis_models(spark, tables_dir), extra_checks=analysis_checks())
 
 
 # Reference SQL (DuckDB dialect): the mart a full build produces from the landing objects.

@@ -66,16 +66,20 @@ def process_objects(objects: DataFrame, users: DataFrame, activities: DataFrame,
     """Apply one micro-batch of landing objects to the stored state and mart."""
     spark = objects.sparkSession
     state_path, mart_path = f"{root}/enriched_state", f"{root}/engagement_mart"
-    lines = kept_lines(objects.where(F.col("bucket") == EVENTS_BUCKET))
+    events = objects.where(F.col("bucket") == EVENTS_BUCKET)
+    if events.limit(1).count() == 0:
+        return
+    lines = kept_lines(events)
     # The batch's parsed lines are written once, keyed by batch id: a replay
     # after a restart overwrites the same partition, the bad lines form the
     # quarantine, and the rest of the batch reads from storage, not the source.
     parsed_path = f"{root}/parsed"
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    (jsonlines.parse_event_lines(lines).withColumn("batch_id", F.lit(batch_id)).withColumn("status", status)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    parsed = (jsonlines.parse_event_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("long"))
+              .withColumn("status", status))
+    (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "status").parquet(parsed_path))
-    parsed = spark.read.parquet(parsed_path).where(F.col("batch_id") == batch_id)
+    parsed = spark.read.schema(parsed.schema).parquet(parsed_path).where(F.col("batch_id") == batch_id)
     good = parsed.where(F.col("status") == "good")
     latest = latest_copies(good.where(F.col("name") == "activity_exit")
                            .select(*jsonlines.PARSED_EVENT_COLUMNS, "last_modified", "line_no"))
@@ -126,7 +130,8 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unreadable event lines of every micro-batch, with their object and reason."""
-    return (spark.read.parquet(f"{root}/parsed").where(F.col("status") == "bad")
+    parsed = spark.read.parquet(f"{root}/parsed")
+    return (parsed.where(F.col("status") == "bad")
             .select("batch_id", "object_key", "line_no", "line", "reason"))
 
 
