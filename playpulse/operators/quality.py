@@ -280,18 +280,46 @@ def sequential_values(model: DataFrame, column: str, interval: int = 1, datepart
 
 def mutually_exclusive_ranges(model: DataFrame, lower_bound: str, upper_bound: str,
                               partition_by: list[str] | None = None, gaps: str = "allowed",
-                              zero_length_range_allowed: bool = False) -> DataFrame:
+                              zero_length_range_allowed: bool = False, n_buckets: int = 64) -> DataFrame:
     """Ranges that are open (a null bound), inverted, empty when not allowed, or
     that do not meet the next range of the same partition as `gaps` demands:
     'allowed' needs upper <= next lower, 'not_allowed' upper = next lower,
-    'required' upper < next lower. Ranges are ordered by (lower, upper)."""
+    'required' upper < next lower. Ranges are ordered by (lower, upper).
+
+    The next range is found without sorting a whole partition in one task:
+    ranges are split into `n_buckets` buckets of their lower bound, each
+    sorted on its own, and a bucket's last range takes the smallest lower
+    bound of the partition's next non-empty bucket from a per-bucket summary.
+    So neither an unpartitioned check nor one very busy partition gathers in
+    a single task. Ranges with a null lower bound sort last; their next lower
+    bound is null, which is no overlap.
+    """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     parts = partition_by or []
     lo, hi = F.col(lower_bound), F.col(upper_bound)
-    w = Window.partitionBy(*parts).orderBy(lo.asc_nulls_last(), hi.asc_nulls_last())
-    nxt = F.lead(lower_bound).over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
+    ranges = model.select(*parts, lower_bound, upper_bound)
+    ordv = _ordinal(lo, ranges.schema[lower_bound].dataType)
+    bounds = ranges.agg(F.min(ordv).alias("lo"), F.max(ordv).alias("hi")).first()
+    if bounds["lo"] is None:
+        bucket = F.lit(None).cast("int")
+    else:
+        width = max((bounds["hi"] - bounds["lo"]) / n_buckets, 1e-9)
+        bucket = F.when(lo.isNotNull(), F.least(F.floor((ordv - F.lit(bounds["lo"])) / F.lit(width)),
+                                                F.lit(n_buckets - 1)).cast("int"))
+    b = ranges.withColumn("__bucket", bucket)
+    keys = parts + ["__bucket"]
+    w = Window.partitionBy(*keys).orderBy(lo.asc_nulls_last(), hi.asc_nulls_last())
+    summary = (b.where(F.col("__bucket").isNotNull()).groupBy(*keys)
+               .agg(F.min(lower_bound).alias("__bucket_min"))
+               .withColumn("__next_bucket_min",
+                           F.lead("__bucket_min").over(Window.partitionBy(*parts).orderBy("__bucket")))
+               .drop("__bucket_min").alias("s"))
+    inner = (b.withColumn("__inner_next", F.lead(lower_bound).over(w))
+             .withColumn("__last_in_bucket", F.lead(F.lit(1)).over(w).isNull()).alias("o"))
+    cond = reduce(lambda x, y: x & y, [F.col(f"o.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+    joined = inner.join(summary, cond, "left").select("o.*", F.col("s.__next_bucket_min"))
+    nxt = F.when(F.col("__last_in_bucket"), F.col("__next_bucket_min")).otherwise(F.col("__inner_next"))
     bad_self = lo.isNull() | hi.isNull() | ((lo >= hi) if not zero_length_range_allowed else (lo > hi))
     if gaps == "allowed":
         bad_next = hi > nxt
@@ -299,9 +327,9 @@ def mutually_exclusive_ranges(model: DataFrame, lower_bound: str, upper_bound: s
         bad_next = hi != nxt
     else:
         bad_next = hi >= nxt
-    flagged = model.select(*parts, lower_bound, upper_bound).withColumn(
-        "__bad", bad_self | (~is_last & F.coalesce(bad_next, F.lit(False))))
-    return flagged.where("__bad").drop("__bad")
+    # A range with no next range has a null next lower bound, so it only fails on its own bounds.
+    return (joined.where(bad_self | F.coalesce(bad_next, F.lit(False)))
+            .select(*parts, lower_bound, upper_bound))
 
 
 def failure_count(violations: DataFrame, measure: str | None = None) -> Column:

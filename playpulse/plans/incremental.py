@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.plans.mart import build_engagement_mart, daily_engagement
-from playpulse.plans.storage import read_by_date, table_exists
+from playpulse.plans.storage import read_by_date, table_exists, write_partitioned
 from playpulse.schemas import ENRICHED, MART
 from playpulse.session import checkpoint_root, new_run_root
 from playpulse.sources.tables import read_table
@@ -57,9 +57,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partition_by: str, dynamic: bool) -> None:
-    (df.repartition(F.col(partition_by)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy(partition_by).parquet(path))
+    write_partitioned(df, path, partition_by, "dates" if dynamic else "all")
 
 
 def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],

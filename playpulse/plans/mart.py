@@ -61,8 +61,7 @@ def build_engagement_mart(raw_events: DataFrame, raw_users: DataFrame, raw_activ
     spark = raw_events.sparkSession
     ensure_adaptive(spark)
     enriched_path, mart_path = f"{out_root}/enriched_events", f"{out_root}/engagement_mart"
-    write_by_date(enriched_from_raw(raw_events, raw_users, raw_activities), enriched_path,
-                  spread_by="event_id", replace="all")
+    write_by_date(enriched_from_raw(raw_events, raw_users, raw_activities), enriched_path, replace="all")
     enriched = read_by_date(spark, enriched_path, ENRICHED)
     write_by_date(daily_engagement(enriched), mart_path, replace="all")
     mart = read_by_date(spark, mart_path, MART)
@@ -85,7 +84,7 @@ def enrich_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_by_date(enriched_from_raw(read_table(spark, tables_dir, "app_events"),
                                     read_table(spark, tables_dir, "app_users"),
                                     read_table(spark, tables_dir, "activities")),
-                  f"{root}/enriched_events", spread_by="event_id", replace="all")
+                  f"{root}/enriched_events", replace="all")
     return read_by_date(spark, f"{root}/enriched_events", ENRICHED)
 
 

@@ -81,7 +81,7 @@ def run_engagement_build(landing: DataFrame, root: str, full_refresh: bool = Fal
 
     enriched_path, mart_path = f"{root}/enriched_events", f"{root}/engagement_mart"
     if full_refresh or not table_exists(spark, enriched_path):
-        write_by_date(batch, enriched_path, spread_by="event_id", replace="all")
+        write_by_date(batch, enriched_path, replace="all")
         enriched = read_by_date(spark, enriched_path, ENRICHED)
         write_by_date(daily_engagement(enriched), mart_path, replace="all")
     else:

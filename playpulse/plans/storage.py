@@ -13,35 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def files_per_date(spark: SparkSession) -> int:
-    """Files written per date: grows with the cluster's shuffle width, so one
-    date's rows are spread over many writer tasks on a large cluster and stay
-    in one file locally."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 64)
-
-
-def write_by_date(df: DataFrame, path: str, spread_by: str | None = None, replace: str = "dates") -> None:
-    """Write `df` partitioned by its `date` column.
-
-    replace='dates' overwrites only the dates present in `df`; replace='all'
-    replaces the whole table. Rows are first shuffled by date (plus a hash of
-    `spread_by`, when given, to split a date over several files).
+def write_partitioned(df: DataFrame, path: str, column: str = "date", replace: str = "dates") -> None:
+    """Write `df` as Parquet partitioned by `column`.
+
+    replace='dates' overwrites only the partition values present in `df`
+    (dynamic partition overwrite); replace='all' replaces the whole table.
+    Rows are shuffled by `column` with a rebalance hint: adaptive execution
+    splits a large partition value (a busy day holds hundreds of gigabytes at
+    full scale) over as many writer tasks as its measured size needs and
+    merges small ones, so neither one task writes a whole day nor a small
+    day leaves a trail of tiny files.
     """
-    spark = df.sparkSession
-    if spread_by is not None:
-        n = files_per_date(spark)
-        salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(n))
-        df = df.repartition(F.col("date"), salt)
-    else:
-        df = df.repartition(F.col("date"))
-    writer = df.write.mode("overwrite").partitionBy("date")
-    if replace == "dates":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    elif replace == "all":
-        writer = writer.option("partitionOverwriteMode", "static")
-    else:
+    if replace not in ("dates", "all"):
         raise ValueError("replace must be 'dates' or 'all'")
-    writer.parquet(path)
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if replace == "dates" else "static")
+     .partitionBy(column).parquet(path))
+
+
+def write_by_date(df: DataFrame, path: str, replace: str = "dates") -> None:
+    """Write `df` partitioned by its `date` column (see `write_partitioned`)."""
+    write_partitioned(df, path, "date", replace)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

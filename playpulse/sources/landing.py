@@ -95,7 +95,7 @@ def compact_landing_objects(landing: DataFrame, dest: str, mirror: str | None =
     _write_bronze(spread, dest)
     bronze = read_bronze(spark, dest)
     if mirror is not None:
-        _write_bronze(bronze.repartition(F.col("bucket")), mirror)
+        _write_bronze(bronze.hint("rebalance", F.col("bucket")), mirror)
     return bronze
 
 

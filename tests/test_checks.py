@@ -72,6 +72,42 @@ def test_mutually_exclusive_ranges_gap_modes(spark):
     assert ("a", 1, 3) in required
 
 
+def _ranges_brute_force(rows, gaps):
+    """Failing ranges found by sorting each partition in Python."""
+    out = []
+    for k in sorted({r[0] for r in rows}, key=repr):
+        part = sorted((r for r in rows if r[0] == k),
+                      key=lambda r: (r[1] is None, r[1] or 0, r[2] is None, r[2] or 0))
+        for i, (_, lo, hi) in enumerate(part):
+            nxt = part[i + 1][1] if i + 1 < len(part) else None
+            bad = lo is None or hi is None or lo >= hi
+            if not bad and nxt is not None:
+                bad = {"allowed": hi > nxt, "not_allowed": hi != nxt, "required": hi >= nxt}[gaps]
+            if bad:
+                out.append((k, lo, hi))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("gaps", ["allowed", "not_allowed", "required"])
+@pytest.mark.parametrize("n_buckets", [1, 2, 5])
+def test_mutually_exclusive_ranges_matches_brute_force(spark, gaps, n_buckets):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for _ in range(300):
+        lo = rng.choice([None] + list(range(40)))
+        hi = rng.choice([None] + list(range(45)))
+        rows.append((rng.choice(["a", "b", None]), lo, hi))
+    rows += [("a", 10, 12), ("a", 10, 12), ("a", 12, 14)]
+    df = spark.createDataFrame(rows, "k string, lo int, hi int")
+    got = sorted((tuple(r) for r in q.mutually_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps,
+                                                                n_buckets=n_buckets).collect()), key=repr)
+    assert got == _ranges_brute_force(rows, gaps)
+    whole = sorted((tuple(r) for r in q.mutually_exclusive_ranges(df.drop("k"), "lo", "hi", gaps=gaps,
+                                                                  n_buckets=n_buckets).collect()), key=repr)
+    assert whole == [r[1:] for r in _ranges_brute_force([(0, lo, hi) for _, lo, hi in rows], gaps)]
+
+
 def test_equality_and_failures(spark):
     a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "i int, s string")
     b = spark.createDataFrame([(1, "x"), (3, "y")], "i int, s string")
