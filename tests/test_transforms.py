@@ -129,3 +129,15 @@ def test_url_parts_edge_cases(spark):
     assert tuple(rows[1]) == ("ex.com", "", None, None)
     assert tuple(rows[2]) == ("ex.com", "", "", "x")
     assert tuple(rows[3]) == (None, None, None, None)
+
+
+def test_broadcast_only_under_row_and_byte_limits(spark):
+    from playpulse.operators.joins import broadcast_if_small
+    dim = spark.createDataFrame([(i, "x" * 100, [1, 2]) for i in range(50)], "k int, s string, a array<int>")
+
+    def broadcasts(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+    assert broadcasts(broadcast_if_small(dim))
+    assert not broadcasts(broadcast_if_small(dim, max_rows=49))
+    assert not broadcasts(broadcast_if_small(dim, max_bytes=50 * 100))
+    assert broadcasts(broadcast_if_small(dim, max_bytes=50 * (4 + 100 + 5)))
