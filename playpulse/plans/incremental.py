@@ -102,26 +102,27 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
 HIGH_WATER_DIR = "_high_water"
 
 
-def record_high_water(spark: SparkSession, path: str, column: str, value) -> None:
-    """Keep the stored maximum of `column` beside the table at `path`.
+def record_high_water(spark: SparkSession, path: str, column: str, value, dtype: T.DataType) -> None:
+    """Keep the stored maximum of `column` (of type `dtype`) beside the table at `path`.
 
     The record sits in a folder whose name starts with '_', which table reads
-    ignore. It is only ever raised after a successful load; if a run stops
+    ignore, and keeps the value's own type, so reading it back is one small
+    read. It is only ever raised after a successful load; if a run stops
     before recording, the next run starts from a lower mark and re-upserts
     rows it already has, which changes nothing.
     """
     if value is None:
         return
-    (spark.createDataFrame([(str(value),)], "value string").write.mode("overwrite")
-     .parquet(f"{path}/{HIGH_WATER_DIR}/{column}"))
+    record = spark.createDataFrame([(value,)], T.StructType([T.StructField("value", dtype)]))
+    record.write.mode("overwrite").parquet(f"{path}/{HIGH_WATER_DIR}/{column}")
 
 
 def _recorded_high_water(spark: SparkSession, path: str, column: str):
     try:
-        row = spark.read.parquet(f"{path}/{HIGH_WATER_DIR}/{column}").first()
+        rows = spark.read.parquet(f"{path}/{HIGH_WATER_DIR}/{column}").collect()
     except AnalysisException:
         return None
-    return row["value"] if row is not None else None
+    return rows[0]["value"] if rows else None
 
 
 def stored_max(spark: SparkSession, path: str, column: str, partition_column: str = "date"):
@@ -131,12 +132,12 @@ def stored_max(spark: SparkSession, path: str, column: str, partition_column: st
     the newest `partition_column` partition is scanned for it (the partition
     values themselves come from file metadata).
     """
+    recorded = _recorded_high_water(spark, path, column)
+    if recorded is not None:
+        return recorded
     if not table_exists(spark, path):
         return None
     table = spark.read.parquet(path)
-    recorded = _recorded_high_water(spark, path, column)
-    if recorded is not None:
-        return spark.range(1).select(F.lit(recorded).cast(table.schema[column].dataType)).first()[0]
     if column == partition_column or partition_column not in table.columns:
         return table.agg(F.max(column)).first()[0]
     newest = table.agg(F.max(partition_column)).first()[0]
@@ -177,7 +178,7 @@ def load_after_high_water(spark: SparkSession, path: str, batch_enriched: DataFr
         return spark.read.parquet(path).select(*selected.columns)
     stored = upsert_by_key(spark, path, selected, [key], partition_by="date")
     marks = [v for v in (high, batch_max) if v is not None]
-    record_high_water(spark, path, column, max(marks) if marks else None)
+    record_high_water(spark, path, column, max(marks) if marks else None, selected.schema[column].dataType)
     return stored
 
 
@@ -225,7 +226,7 @@ def refresh_recent_days(spark: SparkSession, enriched_path: str, mart_path: str,
         start = latest - dt.timedelta(days=days)
         replace_dates(spark, mart_path, daily_engagement(enriched.where(F.col("date") >= F.lit(start))), start)
     newest = stored_max(spark, enriched_path, "occurred_at")
-    record_high_water(spark, mart_path, "date", newest.date() if newest is not None else None)
+    record_high_water(spark, mart_path, "date", newest.date() if newest is not None else None, T.DateType())
     return read_by_date(spark, mart_path, MART)
 
 
