@@ -122,6 +122,46 @@ def subscription_impact_per_user(subscriptions: DataFrame, events: DataFrame, mo
             .orderBy(F.col("platform").asc_nulls_last()))
 
 
+RETENTION_DAYS = (7, 14, 30)
+
+
+def subscription_retention(subscriptions: DataFrame, events: DataFrame,
+                           days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per subscription month and platform: how many subscriptions are still
+    followed by play N days later, for each N in `days`.
+
+    A subscription is a distinct (user, date, platform) with the platform
+    trimmed and lower-cased, so store rows repeated or differing only in case
+    or padding count once. It is observable at N when its date plus N days is
+    on or before the play log's last day, and retained at N when its user has
+    any play-log event on or after that day. retention_<N>d is retained over
+    observable, half-up to 3 places (null when nothing is observable yet), so
+    a recent cohort is not counted as lost before the log could show it.
+
+    The play log is reduced to one last-play date per user by an aggregate
+    with a map-side partial step (a heavy account is one row per task before
+    the shuffle); only that per-user table meets the subscriptions.
+    """
+    subs = subscriptions.select("user_id", "subscription_date",
+                                F.lower(F.trim(F.col("platform"))).alias("platform")).distinct()
+    last_play = (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                 .agg(F.max(F.to_date("created_at")).alias("last_play_date")))
+    log_end = events.agg(F.max(F.to_date("created_at"))).first()[0]
+    counts = [F.count(F.lit(1)).alias("subscribers")]
+    for n in days:
+        due = F.date_add(F.col("subscription_date"), n)
+        observable = (due <= F.lit(log_end)) if log_end is not None else F.lit(False)
+        counts += [count_true(observable).alias(f"observable_{n}d"),
+                   count_true(F.col("last_play_date") >= due).alias(f"retained_{n}d")]
+    rates = [ratio_half_up(F.col(f"retained_{n}d"), F.col(f"observable_{n}d"), 3).alias(f"retention_{n}d")
+             for n in days]
+    return (subs.join(last_play, "user_id", "left")
+            .groupBy(F.trunc("subscription_date", "month").alias("subscription_month"), "platform")
+            .agg(*counts)
+            .select("*", *rates)
+            .orderBy(F.col("subscription_month").asc_nulls_last(), F.col("platform").asc_nulls_last()))
+
+
 def _play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "activity_events")
 
@@ -155,6 +195,10 @@ def subscription_impact_per_user_job(spark: SparkSession, tables_dir: str, month
                                         _play_log(spark, tables_dir), month)
 
 
+def subscription_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscription_retention(read_table(spark, tables_dir, "subscriptions"), _play_log(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over the input tables.
 ATTEMPTS_WITH_CATALOG_SQL = """
 SELECT e.event_id, e.user_id, e.activity_id, e.created_at, e.duration_seconds, e.completed, c.theme, c.price_tier
@@ -202,3 +246,27 @@ SELECT platform, {round_ratio_sql("SUM(before)", "COUNT(*)", 2)} AS avg_complete
        {round_ratio_sql("SUM(after)", "COUNT(*)", 2)} AS avg_completed_after
 FROM per_sub GROUP BY platform ORDER BY platform ASC NULLS LAST
 """
+
+
+def _subscription_retention_sql(days: tuple[int, ...] = RETENTION_DAYS) -> str:
+    counts = ",\n       ".join(
+        f"CAST(SUM(CASE WHEN subscription_date + {n} <= log_end THEN 1 ELSE 0 END) AS BIGINT) AS observable_{n}d, "
+        f"CAST(SUM(CASE WHEN last_play_date >= subscription_date + {n} THEN 1 ELSE 0 END) AS BIGINT) AS retained_{n}d"
+        for n in days)
+    rates = ", ".join(f"{round_ratio_sql(f'retained_{n}d', f'observable_{n}d', 3)} AS retention_{n}d" for n in days)
+    return f"""
+WITH subs AS (SELECT DISTINCT user_id, subscription_date, lower(trim(platform)) AS platform FROM subscriptions),
+last_play AS (SELECT user_id, max(CAST(created_at AS DATE)) AS last_play_date FROM activity_events
+              WHERE user_id IS NOT NULL GROUP BY user_id),
+bound AS (SELECT max(CAST(created_at AS DATE)) AS log_end FROM activity_events),
+joined AS (SELECT s.*, l.last_play_date, b.log_end FROM subs s LEFT JOIN last_play l ON s.user_id = l.user_id, bound b),
+counted AS (
+SELECT CAST(date_trunc('month', subscription_date) AS DATE) AS subscription_month, platform,
+       CAST(COUNT(*) AS BIGINT) AS subscribers,
+       {counts}
+FROM joined GROUP BY 1, 2)
+SELECT *, {rates} FROM counted ORDER BY subscription_month ASC NULLS LAST, platform ASC NULLS LAST
+"""
+
+
+SUBSCRIPTION_RETENTION_SQL = _subscription_retention_sql()

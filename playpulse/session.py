@@ -68,10 +68,18 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder the cluster names; set under the warehouse only when unset."""
+    """The checkpoint folder the cluster names; set under the warehouse only when unset.
+
+    The folder comes from the context's checkpoint directory or, failing that,
+    from the session's `spark.checkpoint.dir` setting.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     fallback = f"{warehouse_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

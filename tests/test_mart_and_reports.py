@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from playpulse.plans import analyses, mart, reports
@@ -36,6 +38,7 @@ REPORTS = [
     ("subscription_impact", analyses.subscription_impact_job, analyses.SUBSCRIPTION_IMPACT_SQL, True),
     ("subscription_impact_per_user", analyses.subscription_impact_per_user_job,
      analyses.SUBSCRIPTION_IMPACT_PER_USER_SQL, True),
+    ("subscription_retention", analyses.subscription_retention_job, analyses.SUBSCRIPTION_RETENTION_SQL, True),
 ]
 
 
@@ -54,3 +57,27 @@ def test_mart_laws_on_odd_rows(spark, data_root, folder):
     assert total == enriched.count()
     assert m.where("completion_rate < 0 or completion_rate > 1").count() == 0
     assert_same(m, tables, mart.ENGAGEMENT_MART_SQL)
+
+
+def test_subscription_retention_counts_observable_subscriptions(spark):
+    D, TS = dt.date, dt.datetime
+    subs = spark.createDataFrame([
+        (1, D(2024, 1, 1), "apple", None), (1, D(2024, 1, 1), " Apple ", None),  # same purchase twice
+        (2, D(2024, 1, 10), "google", None),                                     # never plays
+        (3, D(2024, 1, 20), None, None),                                         # platform unknown
+        (4, D(2024, 3, 25), "apple", None),                                      # too recent for 7 days
+    ], "user_id long, subscription_date date, platform string, price_usd decimal(10,2)")
+    log = spark.createDataFrame([
+        (1, TS(2024, 1, 8, 9)), (1, TS(2024, 1, 20, 9)), (3, TS(2024, 1, 26, 9)), (4, TS(2024, 3, 26, 9)),
+        (None, TS(2024, 3, 30, 9)),
+    ], "user_id long, created_at timestamp_ntz")
+    rows = {(r.subscription_month, r.platform): r
+            for r in analyses.subscription_retention(subs, log).collect()}
+    jan_apple = rows[(D(2024, 1, 1), "apple")]
+    assert (jan_apple.subscribers, jan_apple.retained_7d, jan_apple.retained_14d, jan_apple.retained_30d) == (1, 1, 1, 0)
+    assert jan_apple.retention_7d == 1.0 and jan_apple.retention_30d == 0.0
+    assert rows[(D(2024, 1, 1), "google")].retained_7d == 0
+    unknown = rows[(D(2024, 1, 1), None)]
+    assert (unknown.retained_7d, unknown.retained_14d) == (0, 0)
+    march = rows[(D(2024, 3, 1), "apple")]
+    assert (march.observable_7d, march.retained_7d, march.retention_7d) == (0, 0, None)
