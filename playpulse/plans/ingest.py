@@ -52,6 +52,30 @@ def parse_landing_events(landing: DataFrame, out_root: str) -> tuple[DataFrame,
             jsonlines.bad(quarantine), parse_counts(stored))
 
 
+LINE_PARSERS = {EVENTS_BUCKET: jsonlines.parse_event_lines, USERS_BUCKET: jsonlines.parse_user_lines,
+                ACTIVITIES_BUCKET: jsonlines.parse_activity_lines}
+
+
+def quarantine_summary(landing: DataFrame) -> DataFrame:
+    """Per bucket and reason: how many landing lines parsing set aside, and
+    from how many objects.
+
+    Each bucket's kept lines are parsed with that bucket's declared shape, as
+    the build parses them; only the rejected lines are counted, by a grouped
+    count that reduces inside each task before the shuffle. Buckets without a
+    parser, and buckets with no bad line, give no rows.
+    """
+    rejected = [jsonlines.bad(parse(kept_lines(landing.where(F.col("bucket") == F.lit(bucket)))))
+                .select(F.lit(bucket).alias("bucket"), "object_key", "reason")
+                for bucket, parse in LINE_PARSERS.items()]
+    union = rejected[0]
+    for part in rejected[1:]:
+        union = union.unionByName(part)
+    return (union.groupBy("bucket", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("object_key").alias("objects"))
+            .orderBy("bucket", "reason"))
+
+
 def compact_landing_objects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_root(spark, "compact_landing_objects")
     return compact_landing_objects(read_table(spark, tables_dir, "landing_files"),
@@ -68,6 +92,10 @@ def parse_landing_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
+def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_summary(read_table(spark, tables_dir, "landing_files"))
+
+
 def land_raw_json_job(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
     """Export app_users as raw JSON lines and read the export back."""
     path = f"{new_run_root(spark, 'land_raw_json')}/landing/{USERS_BUCKET}"
@@ -166,3 +194,40 @@ SELECT {_j("activity_id")} AS activity_id, {_j("name")} AS activity_name, {_j("t
        {_j("subtype")} AS activity_subtype
 FROM v WHERE {_j("activity_id")} IS NOT NULL
 """
+
+_USER_TIMES = ("registration_at", "trial_start_at", "trial_end_at", "subscription_start_at", "subscription_expire_at")
+QUARANTINE_SUMMARY_SQL = rf"""
+WITH ev_v AS MATERIALIZED (SELECT object_key, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj
+                           FROM ({landing_lines_sql(EVENTS_BUCKET)})),
+ev_f AS MATERIALIZED (SELECT object_key, is_obj, CASE WHEN is_obj THEN {_j("occurred_at")} END AS occ,
+                             CASE WHEN is_obj THEN lower({_j("data.completed")}) END AS comp FROM ev_v),
+ev AS (
+  SELECT 'raw-events' AS bucket, object_key,
+         CASE WHEN NOT is_obj THEN 'malformed_json'
+              WHEN occ IS NULL OR NOT regexp_full_match(occ, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?')
+                   OR TRY_CAST(occ AS TIMESTAMP) IS NULL THEN 'bad_occurred_at'
+              WHEN comp IS NOT NULL AND comp NOT IN ('true', 'false') THEN 'bad_completed' END AS reason
+  FROM ev_f),
+us_v AS MATERIALIZED (SELECT object_key, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj
+                      FROM ({landing_lines_sql(USERS_BUCKET)})),
+us_f AS MATERIALIZED (SELECT object_key, is_obj, CASE WHEN is_obj THEN {_j("user_id")} END AS uid,
+                             {", ".join(f"CASE WHEN is_obj THEN {_j(t)} END AS {t}" for t in _USER_TIMES)}
+                      FROM us_v),
+us AS (
+  SELECT 'raw-users' AS bucket, object_key,
+         CASE WHEN NOT is_obj THEN 'malformed_json'
+              WHEN uid IS NULL THEN 'missing_user_id'
+              WHEN {" OR ".join(f"({t} IS NOT NULL AND TRY_CAST({t} AS TIMESTAMP) IS NULL)" for t in _USER_TIMES)}
+                THEN 'bad_timestamp' END AS reason
+  FROM us_f),
+ac_v AS MATERIALIZED (SELECT object_key, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj
+                      FROM ({landing_lines_sql(ACTIVITIES_BUCKET)})),
+ac_f AS MATERIALIZED (SELECT object_key, is_obj, CASE WHEN is_obj THEN {_j("activity_id")} END AS aid FROM ac_v),
+ac AS (
+  SELECT 'raw-activities' AS bucket, object_key,
+         CASE WHEN NOT is_obj THEN 'malformed_json' WHEN aid IS NULL THEN 'missing_activity_id' END AS reason
+  FROM ac_f),
+bad AS (SELECT * FROM ev UNION ALL SELECT * FROM us UNION ALL SELECT * FROM ac)
+SELECT bucket, reason, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT object_key) AS BIGINT) AS objects
+FROM bad WHERE reason IS NOT NULL GROUP BY bucket, reason ORDER BY bucket, reason
+"""

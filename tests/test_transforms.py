@@ -22,6 +22,7 @@ CASES = [
     ("compact_landing_objects", ingest.compact_landing_objects_job, ingest.COMPACT_LANDING_OBJECTS_SQL, False),
     ("compaction_stats", ingest.compaction_stats_job, ingest.COMPACTION_STATS_SQL, False),
     ("parse_landing_events", ingest.parse_landing_events_job, ingest.PARSE_LANDING_EVENTS_SQL, False),
+    ("quarantine_summary", ingest.quarantine_summary_job, ingest.QUARANTINE_SUMMARY_SQL, True),
     ("run_engagement_build", pipeline.run_engagement_build_job, pipeline.RUN_ENGAGEMENT_BUILD_SQL, False),
 ]
 
@@ -141,3 +142,24 @@ def test_broadcast_only_under_row_and_byte_limits(spark):
     assert not broadcasts(broadcast_if_small(dim, max_rows=49))
     assert not broadcasts(broadcast_if_small(dim, max_bytes=50 * 100))
     assert broadcasts(broadcast_if_small(dim, max_bytes=50 * (4 + 100 + 5)))
+
+
+def test_quarantine_summary_counts_each_reason(spark):
+    from playpulse.streaming.refresh import LANDING_SCHEMA
+    at = dt.datetime(2024, 1, 2, 3, 4, 5)
+    good_event = '{"event_id": "e1", "name": "app_open", "occurred_at": "2024-01-01 10:00:00.000"}'
+    # Made-up landing objects: one good line and one line for each way a line can be rejected.
+    objects = [
+        ("raw-events", "a.json", at, good_event + "\n" + '{"event_id": "e2", "occurred_at": "soon"}\n{"event_id": "e3'),
+        ("raw-events", "b.json", at, '{"event_id": "e4", "occurred_at": "2024-01-01 10:00:00", '
+                                     '"data": {"completed": "maybe"}}\n[1, 2]'),
+        ("raw-events", "c.txt", at, '{"not": "read"'),
+        ("raw-users", "u.json", at, '{"country_code": "es"}\n{"user_id": "u1", "trial_start_at": "someday"}'),
+        ("raw-activities", "x.json", at, '{"name": "no id"}\n{"activity_id": "a1", "name": "ok"}'),
+        ("raw-other", "o.json", at, "{broken"),
+    ]
+    got = [tuple(r) for r in ingest.quarantine_summary(spark.createDataFrame(objects, LANDING_SCHEMA)).collect()]
+    assert got == [("raw-activities", "missing_activity_id", 1, 1),
+                   ("raw-events", "bad_completed", 1, 1), ("raw-events", "bad_occurred_at", 1, 1),
+                   ("raw-events", "malformed_json", 2, 2),
+                   ("raw-users", "bad_timestamp", 1, 1), ("raw-users", "missing_user_id", 1, 1)]
