@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.expressions import SECONDS_DECIMAL, ratio_half_up
 from playpulse.functions.sqltext import round_ratio_sql
-from playpulse.plans.mart import ENGAGEMENT_MART_SQL, mart_from_tables
+from playpulse.operators.staging import stage_events
+from playpulse.plans.mart import ENGAGEMENT_MART_SQL, STAGED_EVENTS_SQL, mart_from_tables
+from playpulse.sources.tables import read_table
 from playpulse.schemas import MART_KEYS
 
 # Periods a report can roll dates up to; the key column is named after it.
@@ -189,7 +191,37 @@ def daily_plays_gap_filled(mart: DataFrame) -> DataFrame:
             .orderBy("date_day"))
 
 
+def hot_account_share(staged_events: DataFrame) -> DataFrame:
+    """Per day: plays, distinct accounts, the account with the most plays and
+    its share of the day's plays, half-up to 3 places.
+
+    Plays are staged exit events (repeats count each time, as in the mart);
+    events without an account count towards the day's plays but never as the
+    busiest account. Ties go to the smallest account id. This watches the
+    shared-account skew that the build's joins must absorb. Plays per
+    (day, account) reduce inside each task before the shuffle, so the busiest
+    account itself never gathers in one place, and each day then keeps one
+    running best.
+    """
+    e = staged_events.select("user_id", F.to_date("occurred_at").alias("date"))
+    per_account = (e.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    ranked = F.struct((-F.col("n")).alias("neg_n"), F.col("user_id"))
+    known = F.col("user_id").isNotNull()
+    return (per_account.groupBy("date")
+            .agg(F.sum("n").alias("plays"),
+                 F.count(F.when(known, F.lit(1))).alias("accounts"),
+                 F.min_by(F.when(known, F.struct("user_id", "n")), F.when(known, ranked)).alias("top"))
+            .select("date", "plays", "accounts", F.col("top.user_id").alias("busiest_user_id"),
+                    F.col("top.n").alias("busiest_plays"),
+                    ratio_half_up(F.col("top.n"), F.col("plays"), 3).alias("busiest_share"))
+            .orderBy("date"))
+
+
 # Jobs over the input tables. Trailing windows end at `as_of`.
+def hot_account_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_account_share(stage_events(read_table(spark, tables_dir, "app_events")))
+
+
 def plays_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays_by_period(mart_from_tables(spark, tables_dir), "day")
 
@@ -330,3 +362,14 @@ DAILY_PLAYS_GAP_FILLED_SQL = (
     "generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)) "
     "SELECT date_day, CAST(coalesce(n, 0) AS BIGINT) AS total_activities FROM spine "
     "LEFT JOIN daily ON daily.date = spine.date_day ORDER BY date_day")
+
+HOT_ACCOUNT_SHARE_SQL = f"""
+WITH e AS (SELECT user_id, CAST(occurred_at AS DATE) AS date FROM ({STAGED_EVENTS_SQL})),
+per AS (SELECT date, user_id, COUNT(*) AS n FROM e GROUP BY 1, 2),
+day AS (SELECT date, CAST(SUM(n) AS BIGINT) AS plays, CAST(COUNT(user_id) AS BIGINT) AS accounts FROM per GROUP BY 1),
+top AS (SELECT date, user_id, n FROM per WHERE user_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY date ORDER BY n DESC, user_id) = 1)
+SELECT day.date, day.plays, day.accounts, top.user_id AS busiest_user_id, CAST(top.n AS BIGINT) AS busiest_plays,
+       {round_ratio_sql('top.n', 'day.plays', 3)} AS busiest_share
+FROM day LEFT JOIN top ON day.date = top.date ORDER BY day.date
+"""

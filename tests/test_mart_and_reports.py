@@ -25,6 +25,7 @@ REPORTS = [
     ("slice_app_type", reports.slice_app_type_job, reports.SLICE_APP_TYPE_SQL, False),
     ("top_combinations", reports.top_combinations_job, reports.TOP_COMBINATIONS_SQL, True),
     ("daily_plays_gap_filled", reports.daily_plays_gap_filled_job, reports.DAILY_PLAYS_GAP_FILLED_SQL, True),
+    ("hot_account_share", reports.hot_account_share_job, reports.HOT_ACCOUNT_SHARE_SQL, True),
     ("stage_events", mart.stage_events_job, mart.STAGED_EVENTS_SQL, False),
     ("stage_users", mart.stage_users_job, mart.STAGED_USERS_SQL, False),
     ("stage_activities", mart.stage_activities_job, mart.STAGED_ACTIVITIES_SQL, False),
@@ -81,3 +82,14 @@ def test_subscription_retention_counts_observable_subscriptions(spark):
     assert (unknown.retained_7d, unknown.retained_14d) == (0, 0)
     march = rows[(D(2024, 3, 1), "apple")]
     assert (march.observable_7d, march.retained_7d, march.retention_7d) == (0, 0, None)
+
+
+def test_hot_account_share_ties_and_anonymous_plays(spark):
+    TS = dt.datetime
+    events = spark.createDataFrame([
+        ("b", TS(2024, 1, 1, 8)), ("a", TS(2024, 1, 1, 9)), ("b", TS(2024, 1, 1, 10)), ("a", TS(2024, 1, 1, 11)),
+        (None, TS(2024, 1, 1, 12)), (None, TS(2024, 1, 1, 13)), (None, TS(2024, 1, 1, 14)),
+        (None, TS(2024, 1, 2, 8)),
+    ], "user_id string, occurred_at timestamp_ntz")
+    got = [tuple(r) for r in reports.hot_account_share(events).collect()]
+    assert got == [(dt.date(2024, 1, 1), 7, 2, "a", 2, 0.286), (dt.date(2024, 1, 2), 1, 0, None, None, None)]
