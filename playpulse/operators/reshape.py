@@ -7,7 +7,7 @@ import datetime as dt
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,27 +99,51 @@ def unpivot(df: DataFrame, exclude: list[str] | None = None, remove: list[str] |
     return cast.unpivot(ids, fields, field_name, value_name)
 
 
+def _ascending_form(key: Column, dtype: T.DataType) -> Column | None:
+    """A value that sorts ascending (nulls first) the way `key` sorts descending
+    with nulls last, or None when the type has no such form here (text)."""
+    if isinstance(dtype, T.BooleanType):
+        flipped = ~key
+    elif isinstance(dtype, T.DateType):
+        flipped = -F.unix_date(key)
+    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        flipped = -F.unix_micros(key.cast("timestamp"))
+    elif isinstance(dtype, T.NumericType):
+        flipped = -key
+    else:
+        return None
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # NaN sorts above every number, so descending puts it first.
+        return F.struct(key.isNull().alias("is_null"), (~F.isnan(key)).alias("is_number"), flipped.alias("value"))
+    return F.struct(key.isNull().alias("is_null"), flipped.alias("value"))
+
+
 def deduplicate(df: DataFrame, partition_by: list[str], order_by: list) -> DataFrame:
     """The first row per key under `order_by`; a chosen row with nulls is kept.
 
     order_by items are a column name or Column (ascending) or a pair
     (column, 'asc' | 'desc'). Ascending puts nulls first, descending last.
-    When every item has the same direction the winner is found with
-    max_by/min_by on a struct of the ordering values: an aggregate that
-    reduces inside each task before the shuffle, so a key with very many rows
-    never gathers in one place. Mixed directions use a ranking window.
+    The winner is found with min_by on a struct of the ordering values: an
+    aggregate that reduces inside each task before the shuffle, so a key with
+    very many rows never gathers in one place. Descending numbers, dates,
+    times and flags join that struct in a flipped form; only a descending
+    text key mixed with ascending ones falls back to a ranking window.
     """
-    keys, dirs = [], set()
+    keys, dirs = [], []
     for item in order_by:
         col, direction = (item if isinstance(item, tuple) else (item, "asc"))
         keys.append(F.col(col) if isinstance(col, str) else col)
-        dirs.add(direction.lower())
-    if len(dirs) == 1:
-        payload = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-        pick = (F.max_by if dirs == {"desc"} else F.min_by)(payload, F.struct(*keys))
+        dirs.append(direction.lower())
+    payload = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    if set(dirs) == {"desc"}:
+        pick = F.max_by(payload, F.struct(*keys))
+        return df.groupBy(*partition_by).agg(pick.alias("__row")).select("__row.*")
+    types = df.select(*keys).schema.fields
+    forms = [k if d == "asc" else _ascending_form(k, f.dataType) for k, d, f in zip(keys, dirs, types)]
+    if all(f is not None for f in forms):
+        pick = F.min_by(payload, F.struct(*[f.alias(f"k{i}") for i, f in enumerate(forms)]))
         return df.groupBy(*partition_by).agg(pick.alias("__row")).select("__row.*")
-    ordering = [k.desc_nulls_last() if (i if isinstance(i, tuple) else (i, "asc"))[1].lower() == "desc"
-                else k.asc_nulls_first() for k, i in zip(keys, order_by)]
+    ordering = [k.desc_nulls_last() if d == "desc" else k.asc_nulls_first() for k, d in zip(keys, dirs)]
     w = Window.partitionBy(*partition_by).orderBy(*ordering)
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 

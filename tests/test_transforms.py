@@ -55,6 +55,33 @@ def test_deduplicate_mixed_directions_and_nulls(spark):
     assert mixed == {1: "a", 2: None}
 
 
+def test_deduplicate_mixed_directions_match_a_sort(spark):
+    import random
+    rng = random.Random(3)
+    days = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(rng.randint(0, 5), rng.choice([None, 1, 2, 3]), rng.choice([None, 0.5, 1.5, float("nan")]),
+             rng.choice([None, True, False]), rng.choice(days), rng.choice([None, "x", "y"]), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, a int, f double, b boolean, d date, s string, id int")
+    order = [("a", "desc"), ("s", "asc"), ("f", "desc"), ("b", "desc"), ("d", "desc"), ("id", "asc")]
+
+    def sort_key(value, direction):
+        is_nan = isinstance(value, float) and math.isnan(value)
+        if direction == "asc":
+            return (0, 0) if value is None else (2, 0) if is_nan else (1, value)
+        if value is None:
+            return (2, 0)
+        if is_nan:
+            return (0, 0)
+        number = value.toordinal() if isinstance(value, dt.date) else int(value) if isinstance(value, bool) else value
+        return (1, -number)
+
+    expected = {}
+    for r in sorted(rows, key=lambda r: tuple(sort_key(r[df.columns.index(c)], d) for c, d in order)):
+        expected.setdefault(r[0], r[-1])
+    got = {r.k: r.id for r in reshape.deduplicate(df, ["k"], order).collect()}
+    assert got == expected
+
+
 def test_star_pivot_unpivot_small(spark):
     df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red")], "size string, color string")
     p = reshape.pivot(df, ["size"], "color", ["red", "blue's"])
