@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playpulse.operators.enrich import enrich_events
+from playpulse.operators.joins import broadcast_if_small
 from playpulse.operators.staging import stage_parsed_events
 from playpulse.plans.incremental import _checkpointed, _write, upsert_by_key
 from playpulse.plans.mart import daily_engagement
@@ -83,16 +84,21 @@ def process_objects(objects: DataFrame, users: DataFrame, activities: DataFrame,
     good = parsed.where(F.col("status") == "good")
     latest = latest_copies(good.where(F.col("name") == "activity_exit")
                            .select(*jsonlines.PARSED_EVENT_COLUMNS, "last_modified", "line_no"))
-    enriched = enrich_events(stage_parsed_events(latest, carry=tuple(VERSION)), users, activities,
-                             carry=tuple(VERSION))
+    enriched = _checkpointed(enrich_events(stage_parsed_events(latest, carry=tuple(VERSION)), users, activities,
+                                           carry=tuple(VERSION)))
     if table_exists(spark, state_path):
-        stored = spark.read.parquet(state_path)
-        versions = stored.select("event_id", _version().alias("v")).distinct().alias("s")
+        # Only the stored copies of this batch's ids matter. A semi join against
+        # the batch's size-checked id set reads the state's key columns without
+        # shuffling them; the few copies it finds are written once and give both
+        # the newest stored version per id and the dates a replaced copy leaves.
+        ids = broadcast_if_small(enriched.select("event_id").distinct())
+        held = _checkpointed(spark.read.parquet(state_path).select("event_id", "date", _version().alias("v"))
+                             .join(ids, "event_id", "left_semi"))
+        newest = held.groupBy("event_id").agg(F.max("v").alias("v")).alias("s")
         incoming = enriched.alias("i")
-        winners = (incoming.join(versions, F.col("i.event_id") == F.col("s.event_id"), "left")
+        winners = (incoming.join(newest, F.col("i.event_id") == F.col("s.event_id"), "left")
                    .where(F.col("s.v").isNull() | (_version("i.") > F.col("s.v"))).select("i.*"))
-        old_dates = (stored.join(winners.select("event_id").distinct(), "event_id", "left_semi")
-                     .select("date"))
+        old_dates = held.join(winners.select("event_id").distinct(), "event_id", "left_semi").select("date")
     else:
         winners, old_dates = enriched, None
     winners = _checkpointed(winners.select(*ENRICHED.fieldNames(), *VERSION))
