@@ -105,3 +105,23 @@ def test_backfill_removes_vanished_groups(spark, scratch_dir):
     only_day_two = read_by_date(spark, epath, ENRICHED).where(F.col("date") == D(2024, 1, 2))
     inc.backfill_mart_dates(spark, only_day_two, mpath, "2024-01-01", "2024-01-02")
     assert [r.date for r in read_by_date(spark, mpath, MART).collect()] == [D(2024, 1, 2)]
+
+
+def test_in_order_monthly_loads_equal_a_full_build(spark, data_root, scratch_dir):
+    from playpulse.plans.mart import enriched_from_raw
+    tables = f"{data_root}/sf0.001"
+    full = enriched_from_raw(*(spark.read.parquet(f"{tables}/{t}.parquet")
+                               for t in ("app_events", "app_users", "activities")))
+    month = F.date_format("occurred_at", "yyyy-MM")
+    # A later copy of an id replaces the earlier one in an upsert while a full
+    # build keeps both, so the law holds for ids whose copies share one month.
+    one_month = full.groupBy("event_id").agg(F.countDistinct(month).alias("m")).where("m = 1").select("event_id")
+    events = full.join(one_month, "event_id", "left_semi").withColumn("__month", month).cache()
+    epath, mpath = f"{scratch_dir}/enriched", f"{scratch_dir}/mart"
+    for (m,) in sorted(events.select("__month").distinct().collect()):
+        inc.load_after_high_water(spark, epath, events.where(F.col("__month") == m).drop("__month"))
+        inc.refresh_recent_days(spark, epath, mpath, days=3)
+    expected = events.drop("__month").select(*ENRICHED.fieldNames())
+    assert _sorted(read_by_date(spark, epath, ENRICHED)) == _sorted(expected)
+    assert _sorted(read_by_date(spark, mpath, MART)) == _sorted(daily_engagement(expected))
+    events.unpersist()

@@ -93,3 +93,15 @@ def test_hot_account_share_ties_and_anonymous_plays(spark):
     ], "user_id string, occurred_at timestamp_ntz")
     got = [tuple(r) for r in reports.hot_account_share(events).collect()]
     assert got == [(dt.date(2024, 1, 1), 7, 2, "a", 2, 0.286), (dt.date(2024, 1, 2), 1, 0, None, None, None)]
+
+
+def test_plays_sum_to_enriched_rows_at_every_grain(spark, data_root):
+    tables = f"{data_root}/odd"
+    # Enrichment repeats an event for a repeated user or activity row, so the
+    # enriched rows, not the staged exits, are what every grain must add up to.
+    enriched = mart.enriched_from_raw(*(spark.read.parquet(f"{tables}/{t}.parquet")
+                                        for t in ("app_events", "app_users", "activities"))).count()
+    m = mart.mart_from_tables(spark, tables).cache()
+    for period in ("day", "week", "month", "year"):
+        assert reports.plays_by_period(m, period).agg({"total_activities": "sum"}).first()[0] == enriched, period
+    m.unpersist()
