@@ -47,6 +47,13 @@ def without_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return t.join(b, _null_safe_match(t, b, keys), "left_anti").select(*[F.col(f"t.{c}") for c in target.columns])
 
 
+def _in_values(col: F.Column, values: set) -> F.Column:
+    """`col` is one of `values`, a null value matching a null."""
+    present = [v for v in values if v is not None]
+    cond = col.isin(present) if present else F.lit(False)
+    return cond | col.isNull() if None in values else cond
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """`df` computed once and written as Parquet under the session's checkpoint
     folder, then read back: later steps read the written rows, not the lineage."""
@@ -87,11 +94,14 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     b = batch.select(*keys).distinct().alias("b")
     t = target.alias("t")
     old_parts = (t.join(b, _null_safe_match(t, b, keys), "left_semi").select(partition_by).distinct())
-    touched = old_parts.unionByName(batch.select(partition_by).distinct()).distinct()
-    in_touched = target.join(touched, partition_by, "left_semi").select(*batch.columns)
+    # The touched partition values are at most the table's partition folders
+    # plus the batch's, so they are collected: the target's keys are scanned
+    # once, and the rewrite reads only those partitions (static pruning).
+    touched = {r[0] for r in old_parts.unionByName(batch.select(partition_by)).distinct().collect()}
+    in_touched = target.where(_in_values(F.col(partition_by), touched))
     content = _checkpointed(without_keys(in_touched, batch, keys).unionByName(batch))
-    emptied = touched.join(content.select(partition_by).distinct(), partition_by, "left_anti")
-    if emptied.limit(1).count() > 0:
+    kept = {r[0] for r in content.select(partition_by).distinct().collect()}
+    if touched - kept:
         rest = without_keys(target, batch, keys)
         _write(_checkpointed(rest.unionByName(batch)), path, partition_by, dynamic=False)
     else:
