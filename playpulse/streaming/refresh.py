@@ -84,7 +84,12 @@ def process_objects(objects: DataFrame, users: DataFrame, activities: DataFrame,
     good = parsed.where(F.col("status") == "good")
     latest = latest_copies(good.where(F.col("name") == "activity_exit")
                            .select(*jsonlines.PARSED_EVENT_COLUMNS, "last_modified", "line_no"))
-    enriched = _checkpointed(enrich_events(stage_parsed_events(latest, carry=tuple(VERSION)), users, activities,
+    staged = _checkpointed(stage_parsed_events(latest, carry=tuple(VERSION)))
+    # A micro-batch names few accounts: the users table is first cut to them by
+    # a semi join against the batch's size-checked id set, so the enrichment
+    # join never shuffles the whole users table for one batch.
+    batch_users = broadcast_if_small(staged.where(F.col("user_id").isNotNull()).select("user_id").distinct())
+    enriched = _checkpointed(enrich_events(staged, users.join(batch_users, "user_id", "left_semi"), activities,
                                            carry=tuple(VERSION)))
     if table_exists(spark, state_path):
         # Only the stored copies of this batch's ids matter. A semi join against
