@@ -190,3 +190,13 @@ def test_quarantine_summary_counts_each_reason(spark):
                    ("raw-events", "bad_completed", 1, 1), ("raw-events", "bad_occurred_at", 1, 1),
                    ("raw-events", "malformed_json", 2, 2),
                    ("raw-users", "bad_timestamp", 1, 1), ("raw-users", "missing_user_id", 1, 1)]
+
+
+def test_raw_json_export_sized_by_data_round_trips(spark, data_root, scratch_dir):
+    from playpulse import schemas
+    from playpulse.sources.files import land_raw_json, read_json_lines
+    users = spark.read.parquet(f"{data_root}/odd/app_users.parquet")
+    land_raw_json(users, f"{scratch_dir}/raw-users")
+    back = read_json_lines(spark, f"{scratch_dir}/raw-users", schemas.APP_USERS)
+    assert back.count() == users.count()
+    assert users.exceptAll(back).count() == 0 and back.exceptAll(users).count() == 0
