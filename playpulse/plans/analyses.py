@@ -89,7 +89,7 @@ def _window_mean(lo: int, hi: int) -> F.Column:
 
 
 def subscription_impact(aligned: DataFrame) -> DataFrame:
-    """Per platform, mean completions per active user-day, as the project reports it.
+    """Per platform, mean completions per active user-day, as the established report defines it.
 
     'before' averages diff_days -7..-1 and 'after' 1..7. Because diff_days is
     subscription date minus event date, 'before' actually covers the days

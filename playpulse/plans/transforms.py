@@ -1,4 +1,4 @@
-"""Reshaping and derived-column jobs over the project's tables."""
+"""Reshaping and derived-column jobs over the input tables."""
 
 from __future__ import annotations
 
