@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.plans.mart import build_engagement_mart, daily_engagement
-from playpulse.plans.storage import read_by_date, table_exists, write_partitioned
+from playpulse.plans.storage import (clear_partitions, partition_folders, read_by_date, table_exists,
+                                     write_partitioned)
 from playpulse.schemas import ENRICHED, MART
 from playpulse.session import checkpoint_root, new_run_root
 from playpulse.sources.tables import read_table
@@ -83,6 +84,7 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
         _write(batch, path, partition_by, dynamic=False)
         return spark.read.parquet(path).select(*batch.columns)
     target = spark.read.parquet(path)
+    data_schema = target.drop(partition_by).schema
     same_shape = ([(f.name, f.dataType) for f in target.select(*batch.columns).schema.fields]
                   == [(f.name, f.dataType) for f in batch.schema.fields]
                   if set(target.columns) == set(batch.columns) else False)
@@ -101,15 +103,22 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     in_touched = target.where(_in_values(F.col(partition_by), touched))
     content = _checkpointed(without_keys(in_touched, batch, keys).unionByName(batch))
     kept = {r[0] for r in content.select(partition_by).distinct().collect()}
-    if touched - kept:
+    emptied = partition_folders(touched - kept)
+    if emptied is None:
+        # A partition value without a plain folder name (such as null) cannot be
+        # cleared on its own; the table is rewritten whole instead.
         rest = without_keys(target, batch, keys)
         _write(_checkpointed(rest.unionByName(batch)), path, partition_by, dynamic=False)
     else:
-        _write(content, path, partition_by, dynamic=True)
+        if kept:
+            _write(content, path, partition_by, dynamic=True)
+        clear_partitions(spark, path, partition_by, emptied, data_schema)
     return spark.read.parquet(path).select(*batch.columns)
 
 
 HIGH_WATER_DIR = "_high_water"
+# The stored mart's data columns: everything but the date it is partitioned by.
+MART_DATA = T.StructType([f for f in MART.fields if f.name != "date"])
 
 
 def record_high_water(spark: SparkSession, path: str, column: str, value, dtype: T.DataType) -> None:
@@ -213,13 +222,16 @@ def replace_dates(spark: SparkSession, mart_path: str, fresh: DataFrame, first:
         return
     stored = read_by_date(spark, mart_path, MART)
     content = _checkpointed(new_rows)
-    vanished = (stored.where(in_range).select("date").distinct()
-                .join(content.select("date").distinct(), "date", "left_anti"))
-    if vanished.limit(1).count() > 0:
+    fresh_dates = {r[0] for r in content.select("date").distinct().collect()}
+    vanished = {r[0] for r in stored.where(in_range).select("date").distinct().collect()} - fresh_dates
+    folders = partition_folders(vanished)
+    if folders is None:
         outside = stored.where(~in_range)
         _write(_checkpointed(outside.unionByName(content)), mart_path, "date", dynamic=False)
-    else:
+        return
+    if fresh_dates:
         _write(content, mart_path, "date", dynamic=True)
+    clear_partitions(spark, mart_path, "date", folders, MART_DATA)
 
 
 def refresh_recent_days(spark: SparkSession, enriched_path: str, mart_path: str, days: int = 3) -> DataFrame:

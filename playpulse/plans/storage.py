@@ -7,6 +7,9 @@ own tasks. Readers get columns back in the declared order.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,40 @@ def write_by_date(df: DataFrame, path: str, replace: str = "dates") -> None:
     write_partitioned(df, path, "date", replace)
 
 
+_PLAIN_FOLDER_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
+
+
+def partition_folders(values) -> list[str] | None:
+    """Folder names of partition values that Spark stores without escaping
+    (dates, whole numbers, plain text), or None when any value needs escaping
+    or is null."""
+    folders = []
+    for v in values:
+        if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+            folders.append(v.isoformat())
+        elif isinstance(v, int) and not isinstance(v, bool):
+            folders.append(str(v))
+        elif isinstance(v, str) and _PLAIN_FOLDER_VALUE.match(v):
+            folders.append(v)
+        else:
+            return None
+    return sorted(folders)
+
+
+def clear_partitions(spark: SparkSession, path: str, column: str, folders: list[str],
+                     data_schema: T.StructType) -> None:
+    """Leave each listed partition of the table at `path` holding no rows.
+
+    Each partition folder is overwritten with a zero-row file of the table's
+    data columns: the same replacement a dynamic partition overwrite makes for
+    a partition that receives rows, for one that receives none. Only the
+    listed partitions change, so emptying a day never rewrites the table.
+    """
+    empty = spark.createDataFrame([], data_schema)
+    for folder in folders:
+        empty.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table has at least one data file at `path`."""
     try:

@@ -22,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playpulse.operators.enrich import enrich_events
 from playpulse.operators.joins import broadcast_if_small
 from playpulse.operators.staging import stage_parsed_events
-from playpulse.plans.incremental import _checkpointed, _write, upsert_by_key
+from playpulse.plans.incremental import MART_DATA, _checkpointed, _write, upsert_by_key
 from playpulse.plans.mart import daily_engagement
-from playpulse.plans.storage import read_by_date, table_exists
+from playpulse.plans.storage import clear_partitions, partition_folders, read_by_date, table_exists
 from playpulse.schemas import ENRICHED, MART
 from playpulse.sources import jsonlines
 from playpulse.sources.landing import kept_lines
@@ -53,13 +53,17 @@ def replace_date_set(spark: SparkSession, mart_path: str, fresh: DataFrame, date
     if not table_exists(spark, mart_path):
         _write(new_rows, mart_path, "date", dynamic=False)
         return
-    emptied = dates.join(new_rows.select("date").distinct(), "date", "left_anti")
-    if emptied.limit(1).count() > 0:
-        stored = read_by_date(spark, mart_path, MART)
+    stored = read_by_date(spark, mart_path, MART)
+    fresh_dates = {r[0] for r in new_rows.select("date").distinct().collect()}
+    held_dates = {r[0] for r in stored.join(dates, "date", "left_semi").select("date").distinct().collect()}
+    folders = partition_folders(held_dates - fresh_dates)
+    if folders is None:
         outside = stored.join(dates, "date", "left_anti")
         _write(_checkpointed(outside.unionByName(new_rows)), mart_path, "date", dynamic=False)
-    else:
+        return
+    if fresh_dates:
         _write(new_rows, mart_path, "date", dynamic=True)
+    clear_partitions(spark, mart_path, "date", folders, MART_DATA)
 
 
 def process_objects(objects: DataFrame, users: DataFrame, activities: DataFrame, root: str,

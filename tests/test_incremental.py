@@ -125,3 +125,37 @@ def test_in_order_monthly_loads_equal_a_full_build(spark, data_root, scratch_dir
     assert _sorted(read_by_date(spark, epath, ENRICHED)) == _sorted(expected)
     assert _sorted(read_by_date(spark, mpath, MART)) == _sorted(daily_engagement(expected))
     events.unpersist()
+
+
+def _data_files(path, folder):
+    import os
+    return sorted(f for f in os.listdir(f"{path}/{folder}") if f.endswith(".parquet"))
+
+
+def test_emptied_date_is_cleared_without_rewriting_other_dates(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    inc.upsert_by_key(spark, path, _rows(spark, [("a", 1, D(2024, 1, 1)), ("b", 2, D(2024, 1, 2)),
+                                                 ("c", 3, D(2024, 1, 3))]), ["k"])
+    untouched = _data_files(path, "date=2024-01-03")
+    out = inc.upsert_by_key(spark, path, _rows(spark, [("a", 5, D(2024, 1, 2))]), ["k"])
+    assert _sorted(out) == [("a", 5, D(2024, 1, 2)), ("b", 2, D(2024, 1, 2)), ("c", 3, D(2024, 1, 3))]
+    assert _data_files(path, "date=2024-01-03") == untouched
+    # A null partition value has no plain folder, so that case rewrites the table and stays correct.
+    nulls = f"{scratch_dir}/n"
+    inc.upsert_by_key(spark, nulls, _rows(spark, [("a", 1, None), ("b", 2, D(2024, 1, 2))]), ["k"])
+    moved = inc.upsert_by_key(spark, nulls, _rows(spark, [("a", 7, D(2024, 1, 2))]), ["k"])
+    assert _sorted(moved) == [("a", 7, D(2024, 1, 2)), ("b", 2, D(2024, 1, 2))]
+
+
+def test_mart_dates_that_vanish_are_cleared_alone(spark, scratch_dir):
+    mpath = f"{scratch_dir}/mart"
+    first = _enriched(spark, [("e1", T(2024, 1, 1, 8), 1.0, True), ("e2", T(2024, 1, 2, 8), 2.0, True),
+                              ("e3", T(2024, 1, 3, 8), 3.0, False)])
+    inc.replace_dates(spark, mpath, daily_engagement(first), None)
+    untouched = _data_files(mpath, "date=2024-01-01")
+    later = _enriched(spark, [("e3", T(2024, 1, 3, 9), 4.0, True)])
+    inc.replace_dates(spark, mpath, daily_engagement(later), D(2024, 1, 2))
+    stored = read_by_date(spark, mpath, MART)
+    assert sorted(r.date for r in stored.collect()) == [D(2024, 1, 1), D(2024, 1, 3)]
+    assert stored.where("date = '2024-01-03'").first().total_time_spent == 4.0
+    assert _data_files(mpath, "date=2024-01-01") == untouched
