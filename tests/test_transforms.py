@@ -200,3 +200,18 @@ def test_raw_json_export_sized_by_data_round_trips(spark, data_root, scratch_dir
     back = read_json_lines(spark, f"{scratch_dir}/raw-users", schemas.APP_USERS)
     assert back.count() == users.count()
     assert users.exceptAll(back).count() == 0 and back.exceptAll(users).count() == 0
+
+
+def test_materialize_view_and_stored_table(spark, scratch_dir):
+    from playpulse.sources.tables import materialize
+    df = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1)), (2, None, dt.date(2024, 1, 2))],
+                               "id int, s string, date date")
+    materialize(df, "materialized_view_case")
+    assert spark.sql("SELECT count(*) FROM materialized_view_case").first()[0] == 2
+    stored = materialize(df, "materialized_table_case", kind="table", path=f"{scratch_dir}/t", partition_by=["date"])
+    assert stored.columns == df.columns
+    rows = sorted(tuple(r) for r in spark.sql("SELECT * FROM materialized_table_case").collect())
+    assert rows == sorted(tuple(r) for r in df.collect())
+    assert "FileScan parquet" in stored._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError):
+        materialize(df, "x", kind="table")
