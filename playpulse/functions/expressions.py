@@ -21,11 +21,6 @@ def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column
     return F.round(q, digits).cast("double")
 
 
-def decimal_half_up(value: Column, digits: int) -> Column:
-    """Round an exact decimal value half away from zero, returned as a double."""
-    return F.round(value, digits).cast("double")
-
-
 def seconds_sum(col: Column) -> Column:
     """Exact sum of seconds; null when every input is null."""
     return F.sum(col.cast(SECONDS_DECIMAL))

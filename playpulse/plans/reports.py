@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.functions.expressions import SECONDS_DECIMAL, ratio_half_up
+from playpulse.functions.expressions import SECONDS_DECIMAL, ratio_half_up, seconds_sum, seconds_to_hours
 from playpulse.functions.sqltext import round_ratio_sql
 from playpulse.operators.staging import stage_events
 from playpulse.plans.mart import ENGAGEMENT_MART_SQL, STAGED_EVENTS_SQL, mart_from_tables
@@ -42,7 +42,7 @@ def plays() -> Column:
 
 def hours() -> Column:
     """Sum of seconds as hours, half-up to 2 places; null when all are null."""
-    return ratio_half_up(F.sum(F.col("total_time_spent").cast(SECONDS_DECIMAL)), F.lit(3600), 2)
+    return seconds_to_hours(seconds_sum(F.col("total_time_spent")))
 
 
 def weighted_rate() -> Column:
