@@ -11,7 +11,6 @@ the documents' full sets, and confirmed links joined to groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from playpulse.llm.words import NOT_SPACE, chunks, distinct_runs, find_words, mi
 
 VALUES = 64  # minwise values of a set
 TREES = 12
-NODE_SIZE = 1000  # sets of one node that a task compares with each other
+NODE_SIZE = 500  # sets of one node that a task compares with each other
 MAX_DEPTH = 5
 SURE = 0.2  # how far below the threshold an estimate may lie (four standard deviations)
 
@@ -65,7 +64,7 @@ def sketch_sets(text: Column, size: int) -> Column:
     return F.arrow_udf(sketch, "struct<n_shingles:long,set_a:long,set_b:long,minima:binary>")(text)
 
 
-def _minima(column: pa.Array) -> np.ndarray:
+def _minima(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, VALUES)
 
 
@@ -100,7 +99,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             continue
         keys = np.asarray(batch[key])
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-        if held and held[0][key][0].as_py() != keys[0]:
+        if held and held[0][key][0].as_py() != keys[0]:  # the last run ended with its batch
             yield pa.Table.from_batches(held)
             held = []
         for a, b in zip(cuts[:-2], cuts[1:-1]):
@@ -111,56 +110,82 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _spanning_links(minima: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links of a maximum spanning forest by estimated similarity: as few as the sets, and they connect what any links would."""
-    best, source = np.full(len(minima), -1.0), np.zeros(len(minima), dtype=np.int64)
-    best[0], waiting, out = -1, np.ones(len(minima), dtype=bool), []
-    at = 0
-    for _ in range(len(minima) - 1):
-        waiting[at] = False
-        rest = np.flatnonzero(waiting)
-        alike = (minima[rest] == minima[at]).mean(axis=1)
-        better = alike > best[rest]
-        best[rest[better]], source[rest[better]] = alike[better], at
-        at = rest[np.argmax(best[rest])]
-        if best[at] >= least:
-            out.append((int(source[at]), int(at)))
-    return out
+def _column(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().to_numpy(zero_copy_only=False)
+
 
+def _likely(least: float):
+    """Of each cell, the sets whose minwise values say that another one may be similar enough.
 
-def _record(pairs: list[np.ndarray]) -> pa.RecordBatch:
-    both = np.concatenate(pairs) if pairs else np.zeros((0, 2), dtype=np.int64)
-    return pa.record_batch({"a": np.ascontiguousarray(both.min(axis=1, initial=2**63 - 1)) if len(both) else both[:, 0],
-                            "b": both.max(axis=1) if len(both) else both[:, 1]})
-
-
-def _node_links(least: float):
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: list[np.ndarray] = []
-        for group in _groups(batches, "node"):
-            ids, minima = np.asarray(group["id"]), _minima(group["minima"].combine_chunks())
-            found = _spanning_links(minima, least)
-            if found:
-                pairs.append(ids[np.array(found)])
-            if len(pairs) > 5000:
-                yield _record(pairs)
-                pairs = []
-        yield _record(pairs)
-    return links
-
-
-def _cross_links(least: float):
-    """All pairs of one task's node that may be similar but lie in different components so far."""
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "cell"):
-            ids, part = np.asarray(group["id"]), np.asarray(group["component"])
-            minima, asks = _minima(group["minima"].combine_chunks()), np.asarray(group["asks"])
-            pairs = []
+    The cell is renamed after its content, so that equal cells of several trees become one.
+    """
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _groups(batches, "cell"):
+            ids, part, asks = (_column(cell, name) for name in ("id", "part", "asks"))
+            minima, near = _minima(cell["minima"]), np.zeros(len(ids), dtype=bool)
             for i in np.flatnonzero(asks):
-                near = np.flatnonzero((part != part[i]) & ((minima == minima[i]).mean(axis=1) >= least))
-                pairs.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
-            yield _record(pairs)
-    return links
+                alike = (part != part[i]) & ((minima == minima[i]).mean(axis=1) >= least)
+                if alike.any():
+                    near |= alike
+                    near[i] = True
+            if near.any():
+                content = mix(ids[near].view(np.uint64)).sum(keepdims=True, dtype=np.uint64).view(np.int64)
+                yield pa.record_batch({"cell": np.repeat(content, near.sum()), "id": ids[near], "part": part[near], "asks": asks[near]})
+    return likely
+
+
+def _connecting_links(sets: list[np.ndarray], part: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between full sets that connect different parts: enough to join all that any link would join."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    if not len(flat):
+        return []
+    part, out = part.copy(), []
+    own = np.zeros(flat.max() + 1, dtype=np.int64)
+    for i in np.flatnonzero(asks):
+        # Sets of too different sizes can't share enough.
+        rest = np.flatnonzero((part != part[i]) & (100 * sizes >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes))
+        if not len(rest):
+            continue
+        own[flat[starts[i]: starts[i] + sizes[i]]] = 1
+        shared = np.array([own[flat[starts[j]: starts[j] + sizes[j]]].sum() for j in rest])
+        own[flat[starts[i]: starts[i] + sizes[i]]] = 0
+        for j in rest[100 * shared >= percent * (sizes[rest] + sizes[i] - shared)]:
+            if part[j] != part[i]:
+                out.append((i, j))
+                part[part == part[j]] = part[i]
+    return out
+
+
+def _confirmed(size: int, percent: int):
+    """Connecting links of each cell's documents, by their full sets."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def with_sets() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets = [v[a:b].tobytes() for v, bounds in document_sets(batch["text"], size) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.record_batch([*(batch[n] for n in ("cell", "id", "part", "asks")), pa.array(sets, pa.large_binary())],
+                                      names=["cell", "id", "part", "asks", "set"])
+
+        for cell in _groups(with_sets(), "cell"):
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in cell["set"].to_pylist()]
+            ids = _column(cell, "id")
+            links = _connecting_links(sets, _column(cell, "part"), _column(cell, "asks"), percent)
+            if links:
+                both = ids[np.array(links)]
+                yield pa.record_batch({"a": both[:, 0].copy(), "b": both[:, 1].copy()})
+    return confirm
+
+
+def link_cells(cells: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) links in cells: rows (cell, id, part, asks) are compared where at least one asks and their parts differ."""
+    kind = "cell long, id long, part long, asks boolean"
+    likely = (cells.join(sets, "id").select("cell", "id", "part", "asks", "minima")
+              .repartition("cell").sortWithinPartitions("cell", "id")
+              .mapInArrow(_likely(percent / 100 - SURE), kind).distinct())
+    return stored(stored(likely, "cells").join(docs, "id").select("cell", "id", "part", "asks", "text")
+                  .repartition("cell").sortWithinPartitions("cell", "id")
+                  .mapInArrow(_confirmed(size, percent), "a long, b long"), "links")
 
 
 def candidate_nodes(sets: DataFrame) -> DataFrame:
@@ -188,23 +213,34 @@ def candidate_nodes(sets: DataFrame) -> DataFrame:
     return nodes
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least `percent` of their union."""
-    def confirm(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        # Both sides are cut to short runs of rows, so that long texts don't add up.
-        for at in range(0, len(a), 64):
-            sides = [chain.from_iterable((v[p:q] for p, q in zip(s[:-1], s[1:]))
-                                         for v, s in document_sets(x.slice(at, 64), size)) for x in (a, b)]
-            for x, y in zip(*sides):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(bool(shared) and 100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
+def _blocks_of_nodes(nodes: DataFrame) -> DataFrame:
+    """Cells of at most about NODE_SIZE sets: a larger node is cut into blocks, which meet in its first set."""
+    blocks = F.ceil(F.col("n") / NODE_SIZE)
+    block = F.when(F.col("id") == F.col("low"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id"), blocks)))
+    return (nodes.select("id", "node", F.explode(block).alias("block"))
+            .select(F.xxhash64("node", "block").alias("cell"), "id", F.col("id").alias("part"), F.lit(True).alias("asks")))
+
 
-    texts = docs.select("id", "text")
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.where(F.arrow_udf(confirm, "boolean")("text_a", "text_b")).select("a", "b")
+def _across_blocks(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cells that compare what is still apart in nodes of several blocks.
+
+    Sets outside a node's largest component ask, block by block, all its blocks; few do, as
+    similar sets are mostly connected by now.
+    """
+    nodes = (nodes.where(F.col("n") > NODE_SIZE).join(groups, "id", "left")
+             .withColumn("part", F.coalesce("component", "id")))
+    parts = nodes.groupBy("node", "part").agg(F.count(F.lit(1)).alias("size"))
+    main = parts.groupBy("node").agg(F.max_by("part", F.struct("size", "part")).alias("main"),
+                                     (F.sum("size") - F.max("size")).alias("askers")).where("askers > 0")
+    rows = nodes.join(main, "node").withColumn("asks", F.col("part") != F.col("main"))
+    all_asking, all_blocks = F.ceil(F.col("askers") / NODE_SIZE), F.ceil(F.col("n") / NODE_SIZE)
+    answers = rows.select("node", "id", "part", F.explode(F.sequence(F.lit(0), all_asking - 1)).alias("q"),
+                          F.pmod(F.xxhash64(F.lit(1), "id"), all_blocks).alias("r"), F.lit(False).alias("asks"))
+    queries = rows.where("asks").select("node", "id", "part", F.pmod(F.xxhash64("id"), all_asking).alias("q"),
+                                        F.explode(F.sequence(F.lit(0), all_blocks - 1)).alias("r"), F.lit(True).alias("asks"))
+    return (answers.unionByName(queries).groupBy("node", "q", "r", "id", "part").agg(F.max("asks").alias("asks"))
+            .select(F.xxhash64("node", "q", "r").alias("cell"), "id", "part", "asks"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -218,7 +254,6 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     integers; rows that repeat an id are judged by their own text; a row without an id
     is its own component and kept. An empty table gives an empty result.
     """
-    least = percent / 100 - SURE
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(docs.select("id", sketch_sets(F.col("text"), size).alias("s")).select("id", "s.*"), "sketches")
     digest = ["set_a", "set_b", "n_shingles"]
@@ -227,40 +262,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     sets = stored(members.join(same, digest).where("id = owner").select("id", "minima").dropDuplicates(["id"]), "set-values")
 
     nodes = stored(candidate_nodes(sets), "nodes")
-    # A large node is cut into blocks, which meet in the node's first set.
-    blocks = F.ceil(F.col("n") / NODE_SIZE)
-    in_block = F.when(F.col("id") == F.col("low"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("id"), blocks)))
-    spread = nodes.select("id", F.explode(in_block).alias("block"), "node").select(
-        "id", F.xxhash64("node", "block").alias("node"))
-    pairs = stored(spread.join(sets, "id").repartition("node").sortWithinPartitions("node", "id")
-                   .mapInArrow(_node_links(least), "a long, b long").distinct(), "candidates")
-    links = stored(_confirmed(pairs, docs, size, percent), "links")
+    links = link_cells(_blocks_of_nodes(nodes), sets, docs, size, percent)
     groups = stored(connected_components(links), "components")
-
-    # What those links left apart in a node is compared pair by pair: few sets, as most are connected by now.
-    apart = (nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    parts = apart.groupBy("node", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = (parts.groupBy("node").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
-            .where("n > main.size AND n > 2").select("node", F.col("main.component").alias("main")))
-    asking = apart.join(main, "node").withColumn("asks", F.col("component") != F.col("main"))
-    query_blocks = F.ceil(F.col("askers") / NODE_SIZE)
-    counts = asking.groupBy("node").agg(F.count_if("asks").alias("askers"))
-    cells = asking.join(counts, "node")
-    own_block = F.pmod(F.xxhash64("id"), query_blocks)
-    answer_block = F.pmod(F.xxhash64(F.lit(1), "id"), F.ceil(F.col("n") / NODE_SIZE))
-    as_answer = cells.select("node", "id", "component", F.explode(F.sequence(F.lit(0), query_blocks - 1)).alias("q"),
-                             answer_block.alias("r"), F.lit(False).alias("asks"))
-    as_query = cells.where("asks").select("node", "id", "component", own_block.alias("q"), F.explode(
-        F.sequence(F.lit(0), F.ceil(F.col("n") / NODE_SIZE) - 1)).alias("r"), F.lit(True).alias("asks"))
-    more = (as_answer.unionByName(as_query).join(sets, "id")
-            .select(F.xxhash64("node", "q", "r").alias("cell"), "id", "component", "asks", "minima")
-            .repartition("cell").sortWithinPartitions("cell", "id")
-            .mapInArrow(_cross_links(least), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(more, "more-candidates")
-    if not more.isEmpty():
-        links = links.unionByName(stored(_confirmed(more, docs, size, percent), "links"))
-        groups = stored(connected_components(links), "components")
+    if not nodes.where(F.col("n") > NODE_SIZE).isEmpty():
+        more = link_cells(_across_blocks(nodes, groups), sets, docs, size, percent)
+        groups = stored(connected_components(links.unionByName(more)), "components")
 
     component = F.coalesce("component", "owner", "id")
     return (sketches.join(same, digest, "left").join(groups.withColumnRenamed("id", "owner"), "owner", "left")
