@@ -8,6 +8,7 @@ the spans a model is trained on. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +62,11 @@ def fingerprint(paths: Column) -> Column:
     return F.sha2(F.array_join(paths, "\n"), 256)
 
 
+def _message_turn(layout: Layout) -> Callable[[Column], Column]:
+    return lambda message: F.struct(message[layout.role_field].cast("string").alias("role"),
+                                    message[layout.text_field].cast("string").alias("text"))
+
+
 def to_turns(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """(conv_id, turn, role, text) from rows that fill the fields of any declared layout.
 
@@ -77,8 +83,7 @@ def to_turns(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
         if not set(layout.paths) <= set(present):
             continue
         if layout.list_field:
-            turns = F.transform(F.col(layout.list_field), lambda m, x=layout: F.struct(
-                m[x.role_field].cast("string").alias("role"), m[x.text_field].cast("string").alias("text")))
+            turns = F.transform(F.col(layout.list_field), _message_turn(layout))
         else:
             turns = F.array(*[F.struct(F.lit(role).alias("role"),
                                        F.array_join(F.filter(F.array(*[F.col(f).cast("string") for f in fields]),

@@ -159,7 +159,8 @@ def pack(pieces: DataFrame, size: int, id_col: str = "doc_id") -> DataFrame:
             offset += n
         next_id += repeats
     table = spark.createDataFrame(pd.DataFrame(np.array(places, dtype=np.int64).reshape(-1, 5),
-                                               columns=["length", "low", "high", "shift", "offset"]))
+                                               columns=["length", "low", "high", "shift", "offset"]),
+                                  "length long, low long, high long, shift long, offset long")
 
     # Number the pieces of each length: within a chunk by a window, across chunks by the chunks' sizes.
     chunks = 16 + int(counts.sum()) // CHUNK_ROWS

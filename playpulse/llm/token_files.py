@@ -38,7 +38,7 @@ SHARD_DDL = "path string, first_key long, last_key long, n_documents long, n_ids
 
 
 def _spot(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return (mix(keys.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15) * np.uint64(level + 1)) % np.uint64(size)).astype(np.int64)
+    return (mix(keys.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (level + 1) % 2**64)) % np.uint64(size)).astype(np.int64)
 
 
 def _fingerprint(keys: np.ndarray) -> np.ndarray:
