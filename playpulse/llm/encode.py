@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 
-MEMORY = 2_500_000  # pieces remembered by one worker, some 400 MB; beyond it the memory starts anew
+MEMORY = 1_200_000  # pieces remembered by one worker, some 300 MB; beyond it the memory starts anew
 
 _UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
