@@ -116,44 +116,17 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     return spark.read.parquet(path).select(*batch.columns)
 
 
-HIGH_WATER_DIR = "_high_water"
 # The stored mart's data columns: everything but the date it is partitioned by.
 MART_DATA = T.StructType([f for f in MART.fields if f.name != "date"])
 
 
-def record_high_water(spark: SparkSession, path: str, column: str, value, dtype: T.DataType) -> None:
-    """Keep the stored maximum of `column` (of type `dtype`) beside the table at `path`.
-
-    The record sits in a folder whose name starts with '_', which table reads
-    ignore, and keeps the value's own type, so reading it back is one small
-    read. It is only ever raised after a successful load; if a run stops
-    before recording, the next run starts from a lower mark and re-upserts
-    rows it already has, which changes nothing.
-    """
-    if value is None:
-        return
-    record = spark.createDataFrame([(value,)], T.StructType([T.StructField("value", dtype)]))
-    record.write.mode("overwrite").parquet(f"{path}/{HIGH_WATER_DIR}/{column}")
-
-
-def _recorded_high_water(spark: SparkSession, path: str, column: str):
-    try:
-        rows = spark.read.parquet(f"{path}/{HIGH_WATER_DIR}/{column}").collect()
-    except AnalysisException:
-        return None
-    return rows[0]["value"] if rows else None
-
-
 def stored_max(spark: SparkSession, path: str, column: str, partition_column: str = "date"):
     """The largest value of `column` in the stored table, or None when it is missing or empty.
 
-    Read from the table's high-water record when there is one. Otherwise only
-    the newest `partition_column` partition is scanned for it (the partition
-    values themselves come from file metadata).
+    Always taken from the stored rows, so it stays right whatever emptied, moved or
+    backfilled them. Only the newest `partition_column` value that holds rows is
+    scanned for another column; finding that value reads no column data.
     """
-    recorded = _recorded_high_water(spark, path, column)
-    if recorded is not None:
-        return recorded
     if not table_exists(spark, path):
         return None
     table = spark.read.parquet(path)
@@ -187,18 +160,13 @@ def load_after_high_water(spark: SparkSession, path: str, batch_enriched: DataFr
     """One incremental load of enriched events: select by high water, upsert by key.
 
     The selected rows are written once first, so the enrichment that produced
-    them is not recomputed by each step of the upsert, and the new high-water
-    mark comes from those written rows.
+    them is not recomputed by each step of the upsert.
     """
     high = stored_max(spark, path, column)
     selected = _checkpointed(select_after_high_water(batch_enriched, high, column, lookback_days))
-    batch_max = selected.agg(F.max(column)).first()[0]
-    if batch_max is None and high is not None:
+    if high is not None and selected.isEmpty():
         return spark.read.parquet(path).select(*selected.columns)
-    stored = upsert_by_key(spark, path, selected, [key], partition_by="date")
-    marks = [v for v in (high, batch_max) if v is not None]
-    record_high_water(spark, path, column, max(marks) if marks else None, selected.schema[column].dataType)
-    return stored
+    return upsert_by_key(spark, path, selected, [key], partition_by="date")
 
 
 def _date_range(first: dt.date | None, last: dt.date | None):
@@ -247,8 +215,6 @@ def refresh_recent_days(spark: SparkSession, enriched_path: str, mart_path: str,
     else:
         start = latest - dt.timedelta(days=days)
         replace_dates(spark, mart_path, daily_engagement(enriched.where(F.col("date") >= F.lit(start))), start)
-    newest = stored_max(spark, enriched_path, "occurred_at")
-    record_high_water(spark, mart_path, "date", newest.date() if newest is not None else None, T.DateType())
     return read_by_date(spark, mart_path, MART)
 
 

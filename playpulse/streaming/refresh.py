@@ -3,11 +3,12 @@
 Each micro-batch parses its objects' lines (bad lines to the quarantine),
 keeps the exit events, enriches them against static users and activities,
 and upserts them into the stored enriched state by event_id. A stored copy is
-replaced only by a newer copy, ordered by (last_modified, object_key,
+never replaced by an older one, ordered by (last_modified, object_key,
 line_no), so the final state does not depend on how arrivals were grouped
-into micro-batches, and replaying a batch after a restart changes nothing.
-Every mart date the batch touched (new dates and the old dates of replaced
-copies) is then recomputed from the state. Lateness of any size reaches the
+into micro-batches. Every mart date the batch touches (new dates and the old
+dates of replaced copies) is saved under the batch's number before the state
+changes, and then recomputed from the state. A batch replayed after a stop
+finds these dates again, so a stop at any point loses nothing. Lateness of any size reaches the
 mart, with no watermark, because the state lives in the stored tables and
 progress in the stream checkpoint.
 """
@@ -106,17 +107,21 @@ def process_objects(objects: DataFrame, users: DataFrame, activities: DataFrame,
         newest = held.groupBy("event_id").agg(F.max("v").alias("v")).alias("s")
         incoming = enriched.alias("i")
         winners = (incoming.join(newest, F.col("i.event_id") == F.col("s.event_id"), "left")
-                   .where(F.col("s.v").isNull() | (_version("i.") > F.col("s.v"))).select("i.*"))
+                   # An equal copy comes from a stopped run of this batch; storing it again mends what that left.
+                   .where(F.col("s.v").isNull() | (_version("i.") >= F.col("s.v"))).select("i.*"))
         old_dates = held.join(winners.select("event_id").distinct(), "event_id", "left_semi").select("date")
     else:
         winners, old_dates = enriched, None
     winners = _checkpointed(winners.select(*ENRICHED.fieldNames(), *VERSION))
-    if winners.limit(1).count() == 0:
-        return
     touched = winners.select("date")
     touched = (touched.unionByName(old_dates) if old_dates is not None else touched).distinct()
-    touched = _checkpointed(touched)
-    upsert_by_key(spark, state_path, winners, ["event_id"], partition_by="date")
+    touched_path = f"{root}/touched_dates/{batch_id}"
+    touched.write.mode("append").parquet(touched_path)  # beside those of a stopped run
+    touched = spark.read.schema(touched.schema).parquet(touched_path).distinct()
+    if touched.isEmpty():
+        return
+    if not winners.isEmpty():
+        upsert_by_key(spark, state_path, winners, ["event_id"], partition_by="date")
     state = read_by_date(spark, state_path, ENRICHED)
     replace_date_set(spark, mart_path, daily_engagement(state.join(touched, "date", "left_semi")), touched)
 

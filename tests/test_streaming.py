@@ -3,7 +3,11 @@
 import datetime as dt
 import json
 
+import pytest
+
+from playpulse import schemas
 from playpulse.operators.staging import stage_activities, stage_users
+from playpulse.plans import incremental
 from playpulse.streaming import refresh
 
 T = dt.datetime
@@ -51,3 +55,34 @@ def test_stream_waves_restarts_and_late_copies(spark, scratch_dir):
                                       ).awaitTermination()
     again = {r.date: (r.activities_played, r.total_time_spent) for r in refresh.stored_mart(spark, out).collect()}
     assert again == final
+
+
+@pytest.mark.parametrize("stop", ["after state", "before old date is cleared", "before mart"])
+def test_replay_after_a_stop_equals_an_uninterrupted_run(spark, scratch_dir, monkeypatch, stop):
+    users = stage_users(spark.createDataFrame([], schemas.APP_USERS))
+    acts = stage_activities(spark.createDataFrame([], schemas.ACTIVITIES))
+    first = _objects(spark, [("raw-events", "o1.json", T(2024, 1, 2), _event("e1", "2024-01-01 10:00:00.000", 10))])
+    second = _objects(spark, [("raw-events", "o2.json", T(2024, 1, 5), "\n".join([
+        _event("e1", "2024-01-03 09:00:00.000", 50), _event("e2", "2024-01-04 09:00:00.000", 7)]))])
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    def upsert_then_stop(*args, **kwargs):
+        incremental.upsert_by_key(*args, **kwargs)
+        stopped()
+
+    out = f"{scratch_dir}/out"
+    refresh.process_objects(first, users, acts, out, 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        if stop == "after state":
+            patch.setattr(refresh, "upsert_by_key", upsert_then_stop)
+        elif stop == "before mart":
+            patch.setattr(refresh, "replace_date_set", stopped)
+        else:
+            patch.setattr(incremental, "clear_partitions", stopped)
+        refresh.process_objects(second, users, acts, out, 1)
+    refresh.process_objects(second, users, acts, out, 1)
+    mart = {r.date: (r.activities_played, r.total_time_spent) for r in refresh.stored_mart(spark, out).collect()}
+    assert mart == {dt.date(2024, 1, 3): (1, 50.0), dt.date(2024, 1, 4): (1, 7.0)}
+    assert spark.read.parquet(f"{out}/enriched_state").count() == 2
