@@ -56,6 +56,10 @@ def strict_boolean(text: Column, what: str) -> Column:
     return strict_parse(text, parsed, what)
 
 
+# A decimal number, with an exponent or without; not 12d, NaN or Infinity, which a cast would read.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def lenient_double(text: Column) -> Column:
     """Text as a double, null when it is not a number."""
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))

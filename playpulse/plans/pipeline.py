@@ -29,7 +29,7 @@ from playpulse.plans.storage import read_by_date, table_exists, write_by_date
 from playpulse.schemas import ENRICHED, MART, MART_KEYS
 from playpulse.session import ensure_adaptive, new_run_root
 from playpulse.sources import jsonlines
-from playpulse.sources.landing import compact_landing_objects
+from playpulse.sources.landing import compact_landing_objects, kept_lines
 from playpulse.sources.tables import read_table
 
 
@@ -63,10 +63,11 @@ def run_engagement_build(landing: DataFrame, root: str, full_refresh: bool = Fal
     """
     spark = landing.sparkSession
     ensure_adaptive(spark)
-    bronze = compact_landing_objects(landing, f"{root}/bronze", f"{root}/bronze_mirror")
+    compact_landing_objects(landing, f"{root}/bronze", f"{root}/bronze_mirror")
 
     def parse(bucket, parser):
-        lines = bronze.where(F.col("bucket") == bucket).select("line")
+        # From the objects themselves, so that each quarantined line names its own.
+        lines = kept_lines(landing.where(F.col("bucket") == bucket))
         return store_parsed(parser(lines), f"{root}/parsed/{bucket}")
 
     ev_all, ev_good, _ = parse(EVENTS_BUCKET, jsonlines.parse_event_lines)

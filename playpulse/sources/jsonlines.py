@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse import schemas
+from playpulse.functions.expressions import lenient_double
 
 CORRUPT = "_corrupt_record"
 # A device time: date, space, time, optional fraction of a second.
@@ -28,10 +29,14 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
-    """Add a struct column `j` holding the line parsed with `schema`; a line that
-    is not one JSON object leaves `j._corrupt_record` set."""
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    return lines.withColumn("j", F.from_json(F.col(line_col), _with_corrupt(schema), opts))
+    """Add a struct column `j` holding the line parsed with `schema`, null when the
+    line is not exactly one JSON object; one that the schema can't hold leaves
+    `j._corrupt_record` set."""
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    line = F.col(line_col)
+    # The parser alone would take a line's first object and ignore what follows it.
+    one_object = line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+    return lines.withColumn("j", F.when(one_object, F.from_json(line, _with_corrupt(schema), opts)))
 
 
 def _time_ok(text: Column) -> Column:
@@ -59,10 +64,10 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         F.when(reason.isNull(), occurred.try_cast("timestamp_ntz")).alias("occurred_at"),
         F.col("j.user_id").alias("user_id"), F.col("j.child_id").alias("child_id"),
         F.col("j.data.activity_id").alias("activity_id"), F.col("j.data.source").alias("source"),
-        F.col("j.data.duration").try_cast("double").alias("duration_seconds"),
+        lenient_double(F.col("j.data.duration")).alias("duration_seconds"),
         _flag(completed).alias("completed_flag"),
         F.col("j.data.collection_id").alias("collection_id"),
-        F.col("j.data.loading_time").try_cast("double").alias("loading_time_seconds"),
+        lenient_double(F.col("j.data.loading_time")).alias("loading_time_seconds"),
         F.col("j.context.device.brand").alias("device_brand"), F.col("j.context.os.name").alias("os_name"),
         F.col("j.context.os.version").alias("os_version"), F.col("j.context.app.version").alias("app_version"),
         F.col("j.context.app.build").alias("app_build"),
