@@ -62,13 +62,14 @@ def bucket_histogram(df: DataFrame, expr: str | Column, min_value: float, max_va
 
 
 def haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column, unit: str = "mi") -> Column:
-    """Great-circle distance between two points given in degrees, in 'mi' or 'km'."""
+    """Great-circle distance between two points given in degrees, in 'mi' or 'km'; null when a coordinate is."""
     if unit not in ("mi", "km"):
         raise ValueError("unit must be 'mi' or 'km'")
     r1, r2 = F.radians(lat1), F.radians(lat2)
     dlat, dlon = r2 - r1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(r1) * F.cos(r2) * F.pow(F.sin(dlon / 2), 2)
-    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    half_chord = F.when(a > 1, F.lit(1.0)).otherwise(F.sqrt(a))  # rounding can take it just past 1
+    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(half_chord)
     return miles * F.lit(KM_PER_MILE) if unit == "km" else miles
 
 

@@ -14,21 +14,6 @@ from playpulse.sources.tables import read_table
 
 STATUSES = ["free", "trial", "subscribed", "lapsed"]
 
-# Approximate geographic centre (latitude, longitude in degrees) of the
-# countries the app serves, by lower-case ISO 3166 code.
-COUNTRY_CENTROIDS = {
-    "ae": (23.4, 53.8), "ar": (-38.4, -63.6), "at": (47.5, 14.6), "au": (-25.3, 133.8), "be": (50.5, 4.5),
-    "br": (-14.2, -51.9), "ca": (56.1, -106.3), "ch": (46.8, 8.2), "cl": (-35.7, -71.5), "co": (4.6, -74.3),
-    "de": (51.2, 10.4), "dk": (56.3, 9.5), "eg": (26.8, 30.8), "es": (40.4, -3.7), "fi": (61.9, 25.7),
-    "fr": (46.2, 2.2), "gb": (54.0, -2.0), "id": (-0.8, 113.9), "ie": (53.4, -8.2), "in": (20.6, 79.0),
-    "it": (41.9, 12.6), "jp": (36.2, 138.3), "kr": (35.9, 127.8), "mx": (23.6, -102.5), "my": (4.2, 102.0),
-    "ng": (9.1, 8.7), "nl": (52.1, 5.3), "no": (60.5, 8.5), "nz": (-40.9, 174.9), "pe": (-9.2, -75.0),
-    "ph": (12.9, 121.8), "pl": (51.9, 19.1), "pt": (39.4, -8.2), "sa": (23.9, 45.1), "se": (60.1, 18.6),
-    "th": (15.9, 101.0), "tr": (39.0, 35.2), "us": (39.8, -98.6), "vn": (14.1, 108.3), "za": (-30.6, 22.9),
-}
-# Where content is served from by default (latitude, longitude in degrees).
-DEFAULT_HUB = (53.35, -6.26)
-
 
 def select_star_except_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.star(stage_events(read_table(spark, tables_dir, "app_events")),
@@ -89,22 +74,12 @@ def duration_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    "duration_seconds", 0, 3600, 12)
 
 
-def user_distances_to_hub(users: DataFrame, hub: tuple[float, float] = DEFAULT_HUB) -> DataFrame:
-    """Per account: its country's centre, the serving hub and the great-circle
-    distance between them in miles and kilometres (null for unknown countries)."""
-    spark = users.sparkSession
-    centroids = F.broadcast(spark.createDataFrame(
-        [(k, float(v[0]), float(v[1])) for k, v in COUNTRY_CENTROIDS.items()], "country string, lat double, lon double"))
-    pts = (users.select("user_id", "country_code", F.lower(F.trim("country_code")).alias("country"))
-           .join(centroids, "country", "left")
-           .select("user_id", "country_code", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
-                   F.lit(hub[0]).alias("lat2"), F.lit(hub[1]).alias("lon2")))
-    return derive.haversine_distances(derive.haversine_distances(pts, "lat1", "lon1", "lat2", "lon2", "mi"),
-                                      "lat1", "lon1", "lat2", "lon2", "km")
-
-
 def haversine_distances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_distances_to_hub(stage_users(read_table(spark, tables_dir, "app_users")))
+    """How far each content download travelled from its serving hub, in miles and kilometres;
+    null where the device shared no position."""
+    points = ("device_latitude", "device_longitude", "hub_latitude", "hub_longitude")
+    downloads = read_table(spark, tables_dir, "content_downloads").select("download_id", "hub", *points)
+    return derive.haversine_distances(derive.haversine_distances(downloads, *points, "mi"), *points, "km")
 
 
 def url_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:

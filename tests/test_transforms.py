@@ -142,11 +142,12 @@ def test_haversine_known_distance(spark):
         derive.haversine(df.a, df.b, df.c, df.d, unit="ft")
 
 
-def test_haversine_job_covers_every_user(spark, data_root):
+def test_haversine_job_covers_every_download(spark, data_root):
     tables = f"{data_root}/odd"
     out = transforms.haversine_distances_job(spark, tables)
-    assert out.count() == spark.read.parquet(f"{tables}/app_users.parquet").count()
+    assert out.count() == spark.read.parquet(f"{tables}/content_downloads.parquet").count()
     assert out.where("distance_mi < 0 or distance_mi > 3.15 * 3961").count() == 0
+    assert out.where("(distance_mi is null) <> (device_latitude + device_longitude + hub_latitude + hub_longitude is null)").count() == 0
 
 
 def test_url_parts_edge_cases(spark):
