@@ -198,14 +198,20 @@ def like_to_regex(pattern: str) -> str:
 def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str | None = None,
                      database: str | None = None, source_column_name: str = "source_relation") -> DataFrame:
     """Union every catalog table or view whose name matches a case-insensitive
-    LIKE pattern (minus an exclusion pattern), labelled by table name."""
+    LIKE pattern (minus an exclusion pattern), labelled by table name.
+
+    With `database`, only that database's own tables are taken; without it, those
+    of the current one and the session's temporary views."""
     rx = re.compile(like_to_regex(table_pattern), re.IGNORECASE)
     ex = re.compile(like_to_regex(exclude), re.IGNORECASE) if exclude else None
-    names = sorted(t.name for t in spark.catalog.listTables(database)
-                   if rx.match(t.name) and not (ex and ex.match(t.name)))
+    found = sorted(((t.name, t.isTemporary) for t in spark.catalog.listTables(database)
+                    if rx.match(t.name) and not (ex and ex.match(t.name)) and not (database and t.isTemporary)))
+    names = [name for name, _ in found]
     if not names:
         raise ValueError(f"no table matches {table_pattern!r}")
-    return union_relations([spark.table(n) for n in names], names, source_column_name=source_column_name)
+    home = database or spark.catalog.currentDatabase()
+    tables = [spark.table(f"`{name}`" if temporary else f"{home}.`{name}`") for name, temporary in found]
+    return union_relations(tables, names, source_column_name=source_column_name)
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -217,8 +223,16 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 def date_spine(spark: SparkSession, datepart: str, start_date: str | dt.date, end_date: str | dt.date) -> DataFrame:
     """One `date_<datepart>` row per period from start_date (included) to
-    end_date (excluded). Generated by Spark from a range, not on the driver."""
+    end_date (excluded). Hours and minutes are timestamps; longer periods are dates.
+    Generated by Spark from a range, not on the driver."""
     unit = datepart.lower()
+    if unit in ("hour", "minute"):
+        seconds = {"hour": 3600, "minute": 60}[unit]
+        first, last = (F.lit(str(x)).cast("timestamp_ntz") for x in (start_date, end_date))
+        n = F.ceil(F.timestamp_diff("SECOND", first, last) / seconds)
+        count = spark.range(1).select(n.cast("long").alias("n")).first()["n"]
+        return spark.range(max(count or 0, 0)).select(
+            F.timestamp_add("SECOND", F.col("id") * seconds, first).alias(f"date_{unit}"))
     start = F.lit(str(start_date)).cast("date")
     end = F.lit(str(end_date)).cast("date")
     if unit == "day":
