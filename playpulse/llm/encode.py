@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 
@@ -18,6 +19,11 @@ MEMORY = 1_200_000  # pieces remembered by one worker, some 300 MB; beyond it th
 _UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
+#: How byte-level vocabularies write bytes as characters: visible ones as themselves, the others from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+_AFTER_LATIN = "\u0250"
+
 
 class WordEncoder:
     """Encodes texts with a `tokenizers` file whose words are split at white space.
@@ -34,7 +40,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.drops_space = self._encode(["a b"])[0] == self._encode(["A \n b"])[0]
         self.known: dict = {}
+        self.model = self.tokenizer.model
         self.marks = {mark: self._encode([mark])[0] for mark in ".,"}
+        self.line_end = self._encode(["\n"])[0]
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -58,19 +66,35 @@ class WordEncoder:
             return key.decode()
         return key[1:] if key[0] == "\0" else key if key[0] == "\n" else " " + key
 
+    def _word(self, word: str, space: str) -> bytes | None:
+        """Ids of a word of Latin letters, which needs none of the tokenizer's splitting; None for any other."""
+        if not word.isalpha() or max(word) >= _AFTER_LATIN or (self.drops_space and word != word.lower()):
+            return None
+        written = space + word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        ids = [token.id for token in self.model.tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, keys: set) -> None:
-        """Encode new pieces; a full stop or comma after a letter is a token of its own, so only the word is encoded."""
-        stems = {}
+        """Encode new pieces. A full stop or comma after a letter is a token of its own, as is a single line end."""
+        others = []
         for key in keys:
-            last, before = (key[-1:], key[-2:-1])
+            before, space, after = b"", "", b""
             if self.drops_space:
-                last, before = last.decode("latin-1"), before.decode("latin-1")
-            if last in self.marks and last and before.isascii() and before.isalpha():
-                stems[key] = (key[:-1], self.marks[last])
-        new = list({stems[k][0] if k in stems else k for k in keys} - self.known.keys())
-        self.known.update(zip(new, self._encode([self._source(k) for k in new])))
-        for key, (stem, mark) in stems.items():
-            self.known[key] = self.known[stem] + mark
+                word = key.decode()
+            elif key[0] == "\0":
+                word = key[1:]
+            elif key[0] == "\n":
+                word, before = key[1:], self.line_end
+            else:
+                word, space = key, chr(_BYTE_CHARACTERS[0x20])
+            if word[-1:] in self.marks and word[-2:-1].isascii() and word[-2:-1].isalpha():
+                word, after = word[:-1], self.marks[word[-1]]
+            ids = self._word(word, space)
+            if ids is None:
+                others.append(key)
+            else:
+                self.known[key] = before + ids + after
+        self.known.update(zip(others, self._encode([self._source(key) for key in others])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null is an empty text."""

@@ -4,10 +4,10 @@ A shard file holds the raw ids of consecutive documents and a minimal perfect
 hash of their keys. The hash gives each key a slot of its own without storing keys; the slot
 holds a fingerprint, which tells unknown keys apart, and the document's place in the payload.
 
-File layout, all little-endian: ids (u32), document starts (u64, one more than
+File layout, all little-endian: ids (u16, or u32 if any needs it), document starts (u64, one more than
 documents), slots (fingerprint u32, first document u32, documents u32), the hash's bit
-arrays (u64 words), their sizes in bits (u64), and a footer of six u64: ids,
-documents, slots, bit words, bit arrays, and a format mark.
+arrays (u64 words), their sizes in bits (u64), and a footer of seven u64: bytes of an
+id, ids, documents, slots, bit words, bit arrays, and a format mark.
 """
 
 from __future__ import annotations
@@ -80,14 +80,17 @@ class PerfectHash:
 
 
 def shard_bytes(keys: np.ndarray, documents: list[bytes]) -> list[bytes]:
-    """The parts of a shard file. Documents with equal keys must be neighbours; they share a slot."""
+    """The parts of a shard file. Documents are given as u32 ids. Those with equal keys must be neighbours; they share a slot."""
     starts = np.concatenate([[0], np.cumsum([len(d) // 4 for d in documents])]).astype("<u8")
     distinct, first, counts = np.unique(keys, return_index=True, return_counts=True)
     index = PerfectHash.build(distinct)
     slots = np.zeros(len(distinct), dtype=SLOT)
     at = index.slots(distinct)
     slots["fingerprint"][at], slots["first"][at], slots["count"][at] = _fingerprint(distinct), first, counts
-    footer = np.array([starts[-1], len(documents), len(slots), len(index.bits), len(index.sizes), FORMAT], dtype="<u8")
+    width = 2 if all(np.frombuffer(d, "<u4").max(initial=0) < 2**16 for d in documents) else 4
+    if width == 2:
+        documents = [np.frombuffer(d, "<u4").astype("<u2").tobytes() for d in documents]
+    footer = np.array([width, starts[-1], len(documents), len(slots), len(index.bits), len(index.sizes), FORMAT], dtype="<u8")
     return [*documents, *(x.tobytes() for x in (starts, slots, index.bits, index.sizes, footer))]
 
 
@@ -98,10 +101,11 @@ class Shard:
         system, local = open_path(path)
         self.file = system.open_input_file(local)
         end = self.file.size()
-        n_ids, n_docs, n_slots, n_words, n_levels, mark = map(int, np.frombuffer(self.file.read_at(48, end - 48), "<u8"))
+        footer = np.frombuffer(self.file.read_at(56, end - 56), "<u8")
+        self.width, n_ids, n_docs, n_slots, n_words, n_levels, mark = map(int, footer)
         if mark != FORMAT:
             raise ValueError(f"{path} is not a token shard")
-        at = 4 * n_ids
+        at = self.width * n_ids
         self.starts = np.frombuffer(self.file.read_at(8 * (n_docs + 1), at), "<u8")
         at += 8 * (n_docs + 1)
         self.slots = np.frombuffer(self.file.read_at(SLOT.itemsize * n_slots, at), SLOT)
@@ -117,8 +121,10 @@ class Shard:
         return slots["first"].astype(np.int64), np.where(known, slots["count"], 0).astype(np.int64)
 
     def ids(self, document: int) -> bytes:
+        """A document's ids as u32."""
         start, end = int(self.starts[document]), int(self.starts[document + 1])
-        return self.file.read_at(4 * (end - start), 4 * start)
+        stored = self.file.read_at(self.width * (end - start), self.width * start)
+        return np.frombuffer(stored, f"<u{self.width}").astype("<u4").tobytes()
 
     def close(self) -> None:
         self.file.close()
