@@ -31,6 +31,7 @@ from playpulse.llm.words import mix
 
 FORMAT = 0x3158444E454B4F54
 SHARD_IDS = 8_000_000  # a shard is closed once it has so many ids
+READ_TASKS = 10_000  # tasks among which the shards to read are dealt, at most
 BATCH_TEXTS = 128
 NO_KEY = -(2**63)  # stands for a null key
 SLOT = np.dtype([("fingerprint", "<u4"), ("first", "<u4"), ("count", "<u4")])
@@ -224,7 +225,7 @@ def read_token_files(keys: DataFrame, shards: pd.DataFrame, id_col: str = "doc_i
     asked = keys.select(key).distinct()
     if not paths:
         asked = asked.limit(0)
-    found = (asked.withColumn("shard", F.arrow_udf(route, "long")("key")).repartition("shard")
+    found = (asked.withColumn("shard", F.arrow_udf(route, "long")("key")).repartition(min(max(len(paths), 1), READ_TASKS), "shard")
              .sortWithinPartitions("shard", "key")
              .mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long, ids binary"))
     columns = [F.when(F.col("key") != NO_KEY, F.col("key")).alias(id_col), "start", "n_tokens", "ids_crc32"]
