@@ -14,7 +14,7 @@ import struct
 
 import numpy as np
 
-MEMORY = 1_200_000  # pieces remembered by one worker, some 300 MB; beyond it the memory starts anew
+MEMORY = 900_000  # pieces remembered by one worker, some 250 MB; beyond it the memory starts anew
 
 _UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
