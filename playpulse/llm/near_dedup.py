@@ -24,7 +24,8 @@ from playpulse.llm.words import NOT_SPACE, chunks, distinct_runs, find_words, mi
 VALUES = 64  # minwise values of a set
 TREES = 12
 NODE_SIZE = 500  # sets of one node that a task compares with each other
-MAX_DEPTH = 5
+LEVELS = (1, 2, 2)  # values that name a child, at each branching of a node that is still large
+BROADCAST_ROWS = 2_000_000  # of 25 bytes each
 SURE = 0.2  # how far below the threshold an estimate may lie (four standard deviations)
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -79,16 +80,21 @@ def _branch(nodes: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out_rows, mix(mix(nodes[out_rows] + chosen.astype(np.uint64)) ^ value)
 
 
-def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Children of (node, id, minima) rows; a null node stands for the roots of all trees."""
-    for batch in batches:
-        minima = _minima(batch["minima"])
-        ids = np.asarray(batch["id"])
-        starts = ([np.full(len(ids), mix(np.array([t + 1], dtype=np.uint64))[0]) for t in range(TREES)]
-                  if batch["node"].null_count else [np.asarray(batch["node"]).view(np.uint64)])
-        for nodes in starts:
-            rows, children = _branch(nodes, minima)
-            yield pa.record_batch({"node": children.view(np.int64), "id": ids[rows]})
+def _children(levels: int):
+    """Descendants, `levels` further down, of (node, id, minima) rows; a null node stands for the roots of all trees."""
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            minima = _minima(batch["minima"])
+            ids = np.asarray(batch["id"])
+            starts = ([np.full(len(ids), mix(np.array([t + 1], dtype=np.uint64))[0]) for t in range(TREES)]
+                      if batch["node"].null_count else [np.asarray(batch["node"]).view(np.uint64)])
+            for nodes in starts:
+                rows = np.arange(len(ids))
+                for _ in range(levels):
+                    kept, nodes = _branch(nodes, minima[rows])
+                    rows = rows[kept]
+                yield pa.record_batch({"node": nodes.view(np.int64), "id": ids[rows]})
+    return children
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -183,7 +189,10 @@ def link_cells(cells: DataFrame, sets: DataFrame, docs: DataFrame, size: int, pe
     likely = (cells.join(sets, "id").select("cell", "id", "part", "asks", "minima")
               .repartition("cell").sortWithinPartitions("cell", "id")
               .mapInArrow(_likely(percent / 100 - SURE), kind).distinct())
-    return stored(stored(likely, "cells").join(docs, "id").select("cell", "id", "part", "asks", "text")
+    likely = stored(likely, "cells")
+    if likely.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
+        likely = F.broadcast(likely)
+    return stored(docs.join(likely, "id").select("cell", "id", "part", "asks", "text")
                   .repartition("cell").sortWithinPartitions("cell", "id")
                   .mapInArrow(_confirmed(size, percent), "a long, b long"), "links")
 
@@ -195,12 +204,12 @@ def candidate_nodes(sets: DataFrame) -> DataFrame:
     """
     done = []
     frontier = sets.select(F.lit(None).cast("long").alias("node"), "id", "minima")
-    for depth in range(1, MAX_DEPTH + 1):
-        rows = stored(frontier.mapInArrow(_children, "node long, id long").distinct(), "tree-nodes")
+    for step, levels in enumerate(LEVELS, 1):
+        rows = stored(frontier.mapInArrow(_children(levels), "node long, id long").distinct(), "tree-nodes")
         sizes = stored(rows.groupBy("node").agg(
             F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.bit_xor(F.xxhash64("id")).alias("content"))
             .where("n > 1"), "node-sizes")
-        last = F.col("n") <= NODE_SIZE if depth < MAX_DEPTH else F.lit(True)
+        last = F.col("n") <= NODE_SIZE if step < len(LEVELS) else F.lit(True)
         once = sizes.where(last).groupBy("n", "low", "content").agg(F.min("node").alias("node"))
         done.append(rows.join(once, "node").select("node", "id", "n", "low", "content"))
         large = sizes.where(~last)
@@ -258,15 +267,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     sketches = stored(docs.select("id", sketch_sets(F.col("text"), size).alias("s")).select("id", "s.*"), "sketches")
     digest = ["set_a", "set_b", "n_shingles"]
     members = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    same = stored(members.groupBy(*digest).agg(F.min("id").alias("owner")), "distinct-sets")
-    sets = stored(members.join(same, digest).where("id = owner").select("id", "minima").dropDuplicates(["id"]), "set-values")
+    same = stored(members.groupBy(*digest, "minima").agg(F.min("id").alias("owner")), "distinct-sets")
+    sets, same = same.select(F.col("owner").alias("id"), "minima"), same.drop("minima")
 
     nodes = stored(candidate_nodes(sets), "nodes")
     links = link_cells(_blocks_of_nodes(nodes), sets, docs, size, percent)
     groups = stored(connected_components(links), "components")
     if not nodes.where(F.col("n") > NODE_SIZE).isEmpty():
         more = link_cells(_across_blocks(nodes, groups), sets, docs, size, percent)
-        groups = stored(connected_components(links.unionByName(more)), "components")
+        if not more.isEmpty():
+            groups = stored(connected_components(links.unionByName(more)), "components")
 
     component = F.coalesce("component", "owner", "id")
     return (sketches.join(same, digest, "left").join(groups.withColumnRenamed("id", "owner"), "owner", "left")
