@@ -71,8 +71,28 @@ def ascii_lower(text: str) -> str:
     return text.lower() if text.isascii() else text.translate(_UPPER_TO_LOWER)
 
 
+_REFLOWED = regex.compile(r"\s{2,}|[^\S ]")
+
+
 def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
-    """(label, start, end, edits) of every notice in a lower-cased text, in characters."""
+    """(label, start, end, edits) of every notice in a lower-cased text, in characters.
+
+    White space of any kind and length counts as one space, so reflowing a notice is no edit.
+    """
+    found = _notices_in(_REFLOWED.sub(" ", text))
+    if not found:
+        return []
+    runs = np.array([m.span() for m in _REFLOWED.finditer(text)], dtype=np.int64).reshape(-1, 2)
+    dropped = np.concatenate([[0], np.cumsum(runs[:, 1] - runs[:, 0] - 1)])
+    spaces = runs[:, 0] - dropped[:-1]
+
+    def place(at: int) -> int:
+        return at + int(dropped[np.searchsorted(spaces, at)])
+
+    return [(label, place(start), place(end), edits) for label, start, end, edits in found]
+
+
+def _notices_in(text: str) -> list[tuple[str, int, int, int]]:
     found = set()
     for notice in notices():
         reach = len(notice.text) + notice.edits

@@ -99,3 +99,10 @@ def test_benchmark_items_are_found_verbatim_and_edited(spark, odd_docs, no_docs,
     assert decontamination.with_leaks(odd_docs, items).count() == odd_docs.count()
     assert decontamination.with_leaks(odd_docs, items.limit(0)).where("size(leaks) > 0").count() == 0
     assert decontamination.with_leaks(no_docs, items).count() == 0
+
+
+def test_reflowed_notices_keep_their_place_in_the_text():
+    notice = "licensed  under the\n   apache license,\tversion 2.0"
+    text = f"a\n\nb  c {notice}\n\nend"
+    assert license_scan.fuzzy_notices(text) == [("apache-2.0-notice", text.index(notice), text.index(notice) + len(notice), 0)]
+    assert license_scan.fuzzy_notices("released under the gpl license") == []
