@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playpulse.llm.components import connected_components
@@ -223,7 +223,14 @@ def candidate_nodes(sets: DataFrame) -> DataFrame:
 
 
 def _blocks_of_nodes(nodes: DataFrame) -> DataFrame:
-    """Cells of at most about NODE_SIZE sets: a larger node is cut into blocks, which meet in its first set."""
+    """Cells of at most about NODE_SIZE sets: a larger node is cut into blocks, which meet in its first set.
+
+    Each set joins the blocks of its largest node only; `_across_blocks` compares what stays apart in all large nodes.
+    """
+    large = F.col("n") > NODE_SIZE
+    own = F.max(F.struct("n", "node")).over(Window.partitionBy("id")).getField("node")
+    nodes = nodes.where(~large).unionByName(
+        nodes.where(large).withColumn("own", own).where("node = own OR id = low").drop("own"))
     blocks = F.ceil(F.col("n") / NODE_SIZE)
     block = F.when(F.col("id") == F.col("low"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), blocks)))
