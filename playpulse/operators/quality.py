@@ -11,10 +11,12 @@ up from a small per-bucket summary.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,12 +118,16 @@ def not_null_proportion(model: DataFrame, column: str, at_least: float, at_most:
 
 
 def recency(model: DataFrame, field: str, datepart: str, interval: int, as_of=None,
-            groups: list[str] | None = None) -> DataFrame:
+            groups: list[str] | None = None, ignore_time_component: bool = False) -> DataFrame:
     """(most_recent, threshold) when the newest value is older than as_of minus
-    the interval; an empty table passes. as_of defaults to the current time."""
+    the interval; an empty table passes. as_of defaults to the current time.
+    With ignore_time_component both are compared as dates."""
     now = F.localtimestamp() if as_of is None else F.lit(str(as_of)).cast("timestamp_ntz")
     threshold = F.timestamp_add(datepart.upper(), F.lit(-int(interval)), now)
-    aggs = [F.max(field).alias("most_recent")]
+    newest = F.max(field)
+    if ignore_time_component:
+        threshold, newest = threshold.cast("date"), newest.cast("date")
+    aggs = [newest.alias("most_recent")]
     grouped = model.groupBy(*groups).agg(*aggs) if groups else model.agg(*aggs)
     return (grouped.withColumn("threshold", threshold)
             .where(F.col("most_recent") < F.col("threshold")))
@@ -216,6 +222,10 @@ def relationships_where(model: DataFrame, column: str, to: DataFrame, field: str
             .join(keys, _c(column) == F.col("__parent_key"), "left_anti").select(column))
 
 
+ROWS_PER_BUCKET = 1_000_000  # sorted by one task
+MAX_BUCKETS = 10_000  # with more rows than these hold, buckets grow and their sorts spill
+
+
 def _ordinal(c: Column, dtype: T.DataType) -> Column:
     """A number that orders like the column: days for dates, microseconds for times."""
     if isinstance(dtype, T.DateType):
@@ -225,23 +235,38 @@ def _ordinal(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def _previous_in_order(df: DataFrame, value: str, groups: list[str], n_buckets: int) -> DataFrame:
+def _range_buckets(df: DataFrame, value: str, n_buckets: int | None) -> DataFrame:
+    """`df` with `__bucket`: ranges of `value`, numbered in its order and null where it is null.
+
+    The edges are approximate percentiles, so ranges hold similar numbers of rows
+    however the values are spread; equal values share a range. Without `n_buckets`
+    there is one for every ROWS_PER_BUCKET rows.
+    """
+    ordinal = _ordinal(F.col(value), df.schema[value].dataType)
+    if n_buckets is None:
+        n_buckets = min(df.agg(F.count(value)).first()[0] // ROWS_PER_BUCKET + 1, MAX_BUCKETS)
+    edges = []
+    if n_buckets > 1:
+        shares = [i / n_buckets for i in range(1, n_buckets)]
+        edges = df.agg(F.percentile_approx(ordinal, shares, max(10_000, 10 * n_buckets))).first()[0] or []
+    edges = sorted({e for e in edges if math.isfinite(e)})
+    if not edges:
+        return df.withColumn("__bucket", F.when(F.col(value).isNotNull(), F.lit(0)))
+    split = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="__ordinal", outputCol="__range", handleInvalid="keep")
+    return (split.transform(df.withColumn("__ordinal", ordinal))
+            .withColumn("__bucket", F.when(F.col(value).isNotNull(), F.col("__range").cast("int")))
+            .drop("__ordinal", "__range"))
+
+
+def _previous_in_order(df: DataFrame, value: str, groups: list[str], n_buckets: int | None) -> DataFrame:
     """`df` with `__prev`: the previous row's value in (groups, value) order.
 
     Rows are split into range buckets of the value, each ordered on its own;
     a bucket's first row takes the largest value of the nearest earlier
-    non-empty bucket, found from a per-bucket summary (at most n_buckets rows
-    per group).
+    non-empty bucket, found from a per-bucket summary (at most one row per
+    bucket and group).
     """
-    dtype = df.schema[value].dataType
-    ordv = _ordinal(F.col(value), dtype)
-    bounds = df.agg(F.min(ordv).alias("lo"), F.max(ordv).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return df.withColumn("__prev", F.lit(None).cast(dtype))
-    width = max((hi - lo) / n_buckets, 1e-9)
-    bucket = F.least(F.floor((ordv - F.lit(lo)) / F.lit(width)), F.lit(n_buckets - 1)).cast("int")
-    b = df.withColumn("__bucket", F.when(F.col(value).isNotNull(), bucket))
+    b = _range_buckets(df, value, n_buckets)
     keys = groups + ["__bucket"]
     order = [F.col(value).asc_nulls_last()]
     inner = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
@@ -261,7 +286,7 @@ def _previous_in_order(df: DataFrame, value: str, groups: list[str], n_buckets:
 
 
 def sequential_values(model: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
-                      groups: list[str] | None = None, n_buckets: int = 64) -> DataFrame:
+                      groups: list[str] | None = None, n_buckets: int | None = None) -> DataFrame:
     """Rows whose value is not the previous value (in group order) plus the
     step; the first row of a group passes. Output: groups, the value and
     `previous_<column>`."""
@@ -280,14 +305,14 @@ def sequential_values(model: DataFrame, column: str, interval: int = 1, datepart
 
 def mutually_exclusive_ranges(model: DataFrame, lower_bound: str, upper_bound: str,
                               partition_by: list[str] | None = None, gaps: str = "allowed",
-                              zero_length_range_allowed: bool = False, n_buckets: int = 64) -> DataFrame:
+                              zero_length_range_allowed: bool = False, n_buckets: int | None = None) -> DataFrame:
     """Ranges that are open (a null bound), inverted, empty when not allowed, or
     that do not meet the next range of the same partition as `gaps` demands:
     'allowed' needs upper <= next lower, 'not_allowed' upper = next lower,
     'required' upper < next lower. Ranges are ordered by (lower, upper).
 
     The next range is found without sorting a whole partition in one task:
-    ranges are split into `n_buckets` buckets of their lower bound, each
+    ranges are split into buckets of their lower bound, each
     sorted on its own, and a bucket's last range takes the smallest lower
     bound of the partition's next non-empty bucket from a per-bucket summary.
     So neither an unpartitioned check nor one very busy partition gathers in
@@ -299,15 +324,7 @@ def mutually_exclusive_ranges(model: DataFrame, lower_bound: str, upper_bound: s
     parts = partition_by or []
     lo, hi = F.col(lower_bound), F.col(upper_bound)
     ranges = model.select(*parts, lower_bound, upper_bound)
-    ordv = _ordinal(lo, ranges.schema[lower_bound].dataType)
-    bounds = ranges.agg(F.min(ordv).alias("lo"), F.max(ordv).alias("hi")).first()
-    if bounds["lo"] is None:
-        bucket = F.lit(None).cast("int")
-    else:
-        width = max((bounds["hi"] - bounds["lo"]) / n_buckets, 1e-9)
-        bucket = F.when(lo.isNotNull(), F.least(F.floor((ordv - F.lit(bounds["lo"])) / F.lit(width)),
-                                                F.lit(n_buckets - 1)).cast("int"))
-    b = ranges.withColumn("__bucket", bucket)
+    b = _range_buckets(ranges, lower_bound, n_buckets)
     keys = parts + ["__bucket"]
     w = Window.partitionBy(*keys).orderBy(lo.asc_nulls_last(), hi.asc_nulls_last())
     summary = (b.where(F.col("__bucket").isNotNull()).groupBy(*keys)
@@ -387,15 +404,13 @@ def _counts_row(ch: Check, failures: Column) -> list[Column]:
             F.lit(ch.warn_above).cast("long").alias("__warn_above")]
 
 
-def quality_report(models: dict[str, DataFrame], checks: list[Check], store_failures_to: str | None = None
-                   ) -> DataFrame:
+def quality_report(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """Run `checks` over `models`: one row per check with its failure count and
     status ('pass', 'warn' or 'fail').
 
     Row-level checks on the same model (and filter) are counted together in
     one aggregate pass; the other checks each aggregate their violations. All
-    counts are computed in one job. With `store_failures_to`, each failing
-    check's violating rows are written under that folder.
+    counts are computed in one job.
     """
     rows: list[DataFrame] = []
     fused: dict[tuple[str, str | None], list[tuple[int, Check]]] = {}
@@ -417,14 +432,20 @@ def quality_report(models: dict[str, DataFrame], checks: list[Check], store_fail
     status = (F.when(F.col("failures") > F.col("__error_above"), F.lit("fail"))
               .when(F.col("__warn_above").isNotNull() & (F.col("failures") > F.col("__warn_above")), F.lit("warn"))
               .otherwise(F.lit("pass")))
-    report = (report.withColumn("status", status).orderBy("__i")
-              .drop("__error_above", "__warn_above", "__i"))
-    if store_failures_to is not None:
-        failing = {(r["model"], r["check_name"], r["column_name"])
-                   for r in report.where(F.col("failures") > 0).collect()}
-        for ch in checks:
-            if (ch.model, ch.check_name, ch.column_name) in failing:
-                model = models[ch.model].where(ch.where) if ch.where else models[ch.model]
-                name = f"{ch.model}__{ch.check_name}__{ch.column_name.replace(',', '_')}"
-                ch.run(model).write.mode("overwrite").parquet(f"{store_failures_to}/{name}")
+    return (report.withColumn("status", status).orderBy("__i")
+            .drop("__error_above", "__warn_above", "__i"))
+
+
+def store_quality_report(models: dict[str, DataFrame], checks: list[Check], root: str) -> DataFrame:
+    """Run `checks` once and keep what they say: the report under `root/report`, and the
+    violating rows of each failing check under `root/failures`. Returns the stored report."""
+    report = quality_report(models, checks)
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    report = report.sparkSession.read.schema(report.schema).parquet(f"{root}/report")
+    failing = {(r["model"], r["check_name"], r["column_name"]) for r in report.where("failures > 0").collect()}
+    for ch in checks:
+        if (ch.model, ch.check_name, ch.column_name) in failing:
+            model = models[ch.model].where(ch.where) if ch.where else models[ch.model]
+            name = f"{ch.model}__{ch.check_name}__{ch.column_name.replace(',', '_')}"
+            ch.run(model).write.mode("overwrite").parquet(f"{root}/failures/{name}")
     return report

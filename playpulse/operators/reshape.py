@@ -32,15 +32,17 @@ def blank_strings_to_null(df: DataFrame) -> DataFrame:
 
 def column_value_frequencies(df: DataFrame | None, column: str, where: str | None = None,
                              max_records: int | None = None, default: list | None = None,
-                             spark: SparkSession | None = None) -> DataFrame:
+                             spark: SparkSession | None = None,
+                             order_by: list[Column] | None = None) -> DataFrame:
     """Distinct values of `column` (null included) with row counts, most
-    frequent first, then value ascending with null last. With max_records only
+    frequent first, then value ascending with null last; `order_by` puts orders of
+    aggregates, such as `F.max("date").desc()`, before that. With max_records only
     the first k are returned. A missing or empty table gives `default` values
     (with null counts) instead."""
     if df is not None:
         src = df.where(where) if where else df
         out = (src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
-               .orderBy(F.col("n_records").desc(), F.col("value").asc_nulls_last()))
+               .orderBy(*(order_by or []), F.col("n_records").desc(), F.col("value").asc_nulls_last()))
         if max_records is not None:
             out = out.limit(max_records)
         if default is None or out.limit(1).count() > 0:
@@ -48,6 +50,7 @@ def column_value_frequencies(df: DataFrame | None, column: str, where: str | Non
         spark = df.sparkSession
     if default is None:
         raise ValueError("the table is missing and no default was given")
+    spark = spark or SparkSession.active()
     return spark.createDataFrame([(str(v), None) for v in default], "value string, n_records bigint")
 
 

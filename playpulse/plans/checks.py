@@ -150,15 +150,23 @@ def default_checks() -> list[q.Check]:
     return checks
 
 
-def default_models(spark: SparkSession, tables_dir: str, month: str = "2024-01") -> dict[str, DataFrame]:
-    """The outputs the default suite checks, as lazy plans over the input tables."""
-    enriched = _enriched(spark, tables_dir)
+def default_models(spark: SparkSession, tables_dir: str, root: str, month: str = "2024-01") -> dict[str, DataFrame]:
+    """The outputs the default suite checks.
+
+    Enriched events and the mart, which several checks read, are computed once and
+    stored under `root`; the others are lazy plans that read only the columns a check needs.
+    """
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    enriched = kept("enrich_events", _enriched(spark, tables_dir))
     return {
         "stage_events": _events(spark, tables_dir),
         "stage_users": _users(spark, tables_dir),
         "stage_activities": _activities(spark, tables_dir),
         "enrich_events": enriched,
-        "build_engagement_mart": daily_engagement(enriched),
+        "build_engagement_mart": kept("build_engagement_mart", daily_engagement(enriched)),
         **analysis_models(spark, tables_dir, month),
     }
 
@@ -183,10 +191,7 @@ def analysis_checks() -> list[q.Check]:
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the 25 default checks, store failing rows under a run folder, return the report."""
     root = new_run_root(spark, "quality_report")
-    report = q.quality_report(default_models(spark, tables_dir), default_checks(),
-                              store_failures_to=f"{root}/failures")
-    report.write.mode("overwrite").parquet(f"{root}/report")
-    return spark.read.parquet(f"{root}/report")
+    return q.store_quality_report(default_models(spark, tables_dir, f"{root}/models"), default_checks(), root)
 
 
 # Reference SQL (DuckDB dialect) over the input tables.

@@ -1,7 +1,8 @@
 """Keeping stored tables current without rebuilding them.
 
-Tables are Parquet folders partitioned by a date column. An upsert rewrites
-only the partitions its keys touch: the new content of those partitions is
+Tables are Parquet folders partitioned by a date column. An upsert appends a
+batch that replaces nothing, and otherwise rewrites only the partitions its
+keys touch: the new content of those partitions is
 computed, written once under the checkpoint folder, and then swapped
 in with dynamic partition overwrite, so a failed run leaves the table as it
 was and a replayed batch changes nothing.
@@ -74,8 +75,9 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
 
     Target rows whose key is in the batch are removed wherever they are
     stored (also when the key moves to another date) and all batch rows are
-    added; the batch is not deduplicated. Only partitions that hold a removed
-    row or receive a batch row are rewritten. When the batch's schema differs
+    added; the batch is not deduplicated. A batch with no stored match is only
+    appended; otherwise the partitions that hold a removed row or receive a batch
+    row are rewritten. When the batch's schema differs
     from the table's, the table follows it (`sync_columns`) and is rewritten
     whole, as it is when a rewritten partition would end up empty. A missing
     or empty table is simply created. Returns the stored table.
@@ -99,7 +101,11 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     # The touched partition values are at most the table's partition folders
     # plus the batch's, so they are collected: the target's keys are scanned
     # once, and the rewrite reads only those partitions (static pruning).
-    touched = {r[0] for r in old_parts.unionByName(batch.select(partition_by)).distinct().collect()}
+    matched = {r[0] for r in old_parts.collect()}
+    if not matched:
+        write_partitioned(batch, path, partition_by, replace="none")
+        return spark.read.parquet(path).select(*batch.columns)
+    touched = matched | {r[0] for r in batch.select(partition_by).distinct().collect()}
     in_touched = target.where(_in_values(F.col(partition_by), touched))
     content = _checkpointed(without_keys(in_touched, batch, keys).unionByName(batch))
     kept = {r[0] for r in content.select(partition_by).distinct().collect()}

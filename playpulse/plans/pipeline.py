@@ -95,9 +95,7 @@ def run_engagement_build(landing: DataFrame, root: str, full_refresh: bool = Fal
     models = {"stage_events": staged_events, "stage_users": staged_users,
               "stage_activities": staged_activities, "enrich_events": enriched,
               "build_engagement_mart": mart, **(extra_models or {})}
-    report = q.quality_report(models, pipeline_checks() + (extra_checks or []),
-                              store_failures_to=f"{root}/quality/failures")
-    report.write.mode("overwrite").parquet(f"{root}/quality/report")
+    q.store_quality_report(models, pipeline_checks() + (extra_checks or []), f"{root}/quality")
     (parse_counts(ev_all).withColumn("bucket", F.lit(EVENTS_BUCKET))
      .unionByName(parse_counts(us_all).withColumn("bucket", F.lit(USERS_BUCKET)))
      .unionByName(parse_counts(ac_all).withColumn("bucket", F.lit(ACTIVITIES_BUCKET)))

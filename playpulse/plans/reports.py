@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.expressions import SECONDS_DECIMAL, ratio_half_up, seconds_sum, seconds_to_hours
@@ -180,14 +180,16 @@ def top_combinations(mart: DataFrame, as_of: str | dt.date | None = None, days:
 
 def daily_plays_gap_filled(mart: DataFrame) -> DataFrame:
     """Plays per day on a complete calendar from the first to the last mart
-    date, zero on days without plays. The calendar is generated inside Spark
-    from the mart's date bounds, so nothing passes through the driver."""
-    daily = mart.groupBy(F.col("date").alias("date_day")).agg(plays().alias("total_activities"))
-    bounds = mart.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("date_day"))
-    return (spine.join(daily, "date_day", "left")
-            .select("date_day", F.coalesce(F.col("total_activities"), F.lit(0).cast("long")).alias("total_activities"))
+    date, zero on days without plays. The mart is read once: each day with
+    plays also fills the days up to the next one. The window sorts one row per
+    calendar day, however large the mart is."""
+    daily = (mart.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("first_day"))
+             .agg(plays().alias("n")))
+    following = F.lead("first_day").over(Window.orderBy("first_day"))
+    days = F.sequence("first_day", F.coalesce(F.date_sub(following, 1), F.col("first_day")))
+    return (daily.withColumn("days", days).select("n", F.posexplode("days").alias("after", "date_day"))
+            .select("date_day", F.when(F.col("after") == 0, F.col("n")).otherwise(F.lit(0).cast("long"))
+                    .alias("total_activities"))
             .orderBy("date_day"))
 
 

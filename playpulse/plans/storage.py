@@ -20,16 +20,17 @@ def write_partitioned(df: DataFrame, path: str, column: str = "date", replace: s
     """Write `df` as Parquet partitioned by `column`.
 
     replace='dates' overwrites only the partition values present in `df`
-    (dynamic partition overwrite); replace='all' replaces the whole table.
+    (dynamic partition overwrite); replace='all' replaces the whole table;
+    replace='none' adds the rows to what is stored.
     Rows are shuffled by `column` with a rebalance hint: adaptive execution
     splits a large partition value (a busy day holds hundreds of gigabytes at
     full scale) over as many writer tasks as its measured size needs and
     merges small ones, so neither one task writes a whole day nor a small
     day leaves a trail of tiny files.
     """
-    if replace not in ("dates", "all"):
-        raise ValueError("replace must be 'dates' or 'all'")
-    (df.hint("rebalance", F.col(column)).write.mode("overwrite")
+    if replace not in ("dates", "all", "none"):
+        raise ValueError("replace must be 'dates', 'all' or 'none'")
+    (df.hint("rebalance", F.col(column)).write.mode("append" if replace == "none" else "overwrite")
      .option("partitionOverwriteMode", "dynamic" if replace == "dates" else "static")
      .partitionBy(column).parquet(path))
 

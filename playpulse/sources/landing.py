@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.functions.expressions import ratio_half_up
-from playpulse.operators.joins import broadcast_if_small
 
 # White space as Python's str.isspace() defines it: Unicode white space plus
 # the four ASCII separators 0x1C-0x1F.
@@ -22,7 +21,6 @@ EDGE_WHITESPACE = rf"(?U)^{_WS}+|{_WS}+$"
 HAS_NON_WHITESPACE = rf"(?U)[^\s\x{{1C}}-\x{{1F}}]"
 
 JSON_SUFFIX = ".json"
-DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def is_json_object(key_col: str = "object_key") -> F.Column:
@@ -72,35 +70,27 @@ def compaction_stats(landing: DataFrame) -> DataFrame:
                                   F.col("source_bytes"), 1)))
 
 
-def compact_landing_objects(landing: DataFrame, dest: str, mirror: str | None = None,
-                            target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
+def compact_landing_objects(landing: DataFrame, dest: str, mirror: str | None = None) -> DataFrame:
     """Write each bucket's kept lines as bronze text under `dest/bucket=<name>`.
 
-    Files are sized by spreading a bucket over ceil(bytes / target) writer
-    tasks. Only buckets with at least one kept line are replaced (dynamic
-    partition overwrite), so a bucket whose objects are all empty keeps its
-    earlier bronze output. When `mirror` is given the written bronze is copied
-    there the same way. Returns the bronze as read back: (bucket, line).
+    The landing data is read once: adaptive execution splits a large bucket over
+    several files and merges small pieces, by the size it measures while shuffling
+    (`spark.sql.adaptive.advisoryPartitionSizeInBytes`). Only buckets with at least
+    one kept line are replaced (dynamic partition overwrite), so a bucket whose
+    objects are all empty keeps its earlier bronze output. When `mirror` is given
+    the written bronze is copied there the same way. Returns the bronze as read
+    back: (bucket, line).
     """
     spark = landing.sparkSession
-    lines = kept_lines(landing)
-    sizes = broadcast_if_small(
-        lines.groupBy("bucket").agg(
-            F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("line") + F.lit(1)) / F.lit(target_file_bytes)))
-            .cast("int").alias("n_files")), 100_000)
-    spread = (lines.join(sizes, "bucket")
-              .withColumn("file_no", F.pmod(F.xxhash64("object_key", "line_no"), F.col("n_files")))
-              .repartition(F.col("bucket"), F.col("file_no"))
-              .select("bucket", "line"))
-    _write_bronze(spread, dest)
+    _write_bronze(kept_lines(landing), dest)
     bronze = read_bronze(spark, dest)
     if mirror is not None:
-        _write_bronze(bronze.hint("rebalance", F.col("bucket")), mirror)
+        _write_bronze(bronze, mirror)
     return bronze
 
 
 def _write_bronze(lines: DataFrame, path: str) -> None:
-    (lines.select("line", "bucket").write.mode("overwrite")
+    (lines.select("line", "bucket").hint("rebalance", F.col("bucket")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
      .partitionBy("bucket").text(path))
 

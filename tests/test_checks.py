@@ -63,6 +63,25 @@ def test_sequential_values_ungrouped_numbers(spark):
     assert out == [(5, 3), (9, 6)]
 
 
+def test_one_far_off_value_leaves_the_ranges_balanced(spark):
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(400)] + [dt.date(9999, 12, 31), None]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    sizes = {r["__bucket"]: r["count"] for r in q._range_buckets(df, "d", 8).groupBy("__bucket").count().collect()}
+    assert sizes.pop(None) == 1
+    assert len(sizes) == 8 and max(sizes.values()) <= 60
+    out = q.sequential_values(df, "d", 1, "day", n_buckets=8).collect()
+    assert [tuple(r) for r in out] == [(dt.date(9999, 12, 31), days[399])]
+
+
+def test_recency_by_date(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 4, 4, 8),)], "t timestamp_ntz")
+    assert q.recency(df, "t", "day", 1, as_of="2024-04-05 12:00:00").count() == 1
+    assert q.recency(df, "t", "day", 1, as_of="2024-04-05 12:00:00", ignore_time_component=True).count() == 0
+    late = q.recency(df, "t", "day", 1, as_of="2024-04-06 00:00:00", ignore_time_component=True).collect()
+    assert [tuple(r) for r in late] == [(dt.date(2024, 4, 4), dt.date(2024, 4, 5))]
+
+
 def test_mutually_exclusive_ranges_gap_modes(spark):
     df = spark.createDataFrame([("a", 1, 3), ("a", 3, 5), ("a", 6, 6), ("b", 1, None), ("c", 2, 4), ("c", 1, 3)],
                                "k string, lo int, hi int")
@@ -140,10 +159,10 @@ def test_at_least_one_and_not_constant(spark):
 
 def test_quality_report_thresholds_and_store(spark, scratch_dir):
     df = spark.createDataFrame([(1,), (None,), (None,)], "v int")
-    rep = q.quality_report({"t": df}, [
+    rep = q.store_quality_report({"t": df}, [
         q.Check("t", "not_null", "v", lambda m: q.not_null(m, "v"), warn_above=0, error_above=5),
         q.Check("t", "not_null", "v_filtered", lambda m: q.not_null(m, "v"), where="v is not null"),
-    ], store_failures_to=f"{scratch_dir}/failures")
+    ], scratch_dir)
     rows = {r.column_name: (r.failures, r.status) for r in rep.collect()}
     assert rows == {"v": (2, "warn"), "v_filtered": (0, "pass")}
     assert spark.read.parquet(f"{scratch_dir}/failures/t__not_null__v").count() == 2

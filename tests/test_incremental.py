@@ -159,3 +159,14 @@ def test_mart_dates_that_vanish_are_cleared_alone(spark, scratch_dir):
     assert sorted(r.date for r in stored.collect()) == [D(2024, 1, 1), D(2024, 1, 3)]
     assert stored.where("date = '2024-01-03'").first().total_time_spent == 4.0
     assert _data_files(mpath, "date=2024-01-01") == untouched
+
+
+def test_upsert_without_stored_match_only_appends(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    before = set(inc.upsert_by_key(spark, path, _rows(spark, [("a", 1, D(2024, 1, 1))]), ["k"]).inputFiles())
+    batch = _rows(spark, [("b", 2, D(2024, 1, 1)), ("c", 3, D(2024, 1, 2))])
+    added = inc.upsert_by_key(spark, path, batch, ["k"])
+    assert before < set(added.inputFiles())
+    whole = [("a", 1, D(2024, 1, 1)), ("b", 2, D(2024, 1, 1)), ("c", 3, D(2024, 1, 2))]
+    assert _sorted(added) == whole
+    assert _sorted(inc.upsert_by_key(spark, path, batch, ["k"])) == whole  # a replay adds nothing

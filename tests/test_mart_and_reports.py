@@ -107,3 +107,13 @@ def test_plays_sum_to_enriched_rows_at_every_grain(spark, data_root):
     for period in ("day", "week", "month", "year"):
         assert reports.plays_by_period(m, period).agg({"total_activities": "sum"}).first()[0] == enriched, period
     m.unpersist()
+
+
+def test_calendar_fills_days_without_plays(spark):
+    day = dt.date
+    mart = spark.createDataFrame([(day(2024, 2, 28), 2), (day(2024, 2, 28), 1), (day(2024, 3, 2), 5), (None, 7)],
+                                 "date date, activities_played long")
+    out = reports.daily_plays_gap_filled(mart)
+    assert [tuple(r) for r in out.collect()] == [
+        (day(2024, 2, 28), 3), (day(2024, 2, 29), 0), (day(2024, 3, 1), 0), (day(2024, 3, 2), 5)]
+    assert reports.daily_plays_gap_filled(mart.where("false")).count() == 0

@@ -2,9 +2,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from playpulse.operators import derive, reshape
 from playpulse.plans import ingest, pipeline, transforms
+from playpulse.sources.tables import materialize
 from tests.oracle import assert_same
 
 CASES = [
@@ -204,7 +206,6 @@ def test_raw_json_export_sized_by_data_round_trips(spark, data_root, scratch_dir
 
 
 def test_materialize_view_and_stored_table(spark, scratch_dir):
-    from playpulse.sources.tables import materialize
     df = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1)), (2, None, dt.date(2024, 1, 2))],
                                "id int, s string, date date")
     materialize(df, "materialized_view_case")
@@ -216,3 +217,17 @@ def test_materialize_view_and_stored_table(spark, scratch_dir):
     assert "FileScan parquet" in stored._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(ValueError):
         materialize(df, "x", kind="table")
+
+
+def test_catalog_table_is_visible_to_other_sessions(spark):
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    for rows in (df, df.selectExpr("k", "v + 1 AS v")):
+        stored = materialize(rows, "catalog_table_case", kind="catalog")
+    assert stored.collect() == spark.newSession().sql("SELECT * FROM catalog_table_case").collect() == [("a", 2)]
+
+
+def test_column_values_in_a_chosen_order(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 9), ("c", 5)], "k string, v int")
+    out = reshape.column_value_frequencies(df, "k", order_by=[F.max("v").desc()], max_records=2)
+    assert [tuple(r) for r in out.collect()] == [("b", 1), ("c", 1)]
+    assert reshape.column_value_frequencies(None, "k", default=["x"]).first()["value"] == "x"
