@@ -1,8 +1,9 @@
 """Finds benchmark items inside training documents, edited copies included.
 
-Runs of five words that few test items share are seeds: a document that holds one is
+All runs of five words of the test items are seeds: a document that holds one is
 aligned with the item around that place (Smith-Waterman over words), and the
-alignment's score tells how much of the item the document gives away.
+alignment's score tells how much of the item the document gives away. Items of
+which a document holds too few words to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from playpulse.llm.scratch import read_table
 from playpulse.llm.words import LETTERS_DIGITS, chunks, find_words, shingles
 
 SEED_WORDS = 5
-RARE = 2  # a seed lies in at most so many items; an item without any uses its rarest runs
 ITEMS_PER_BLOCK = 20_000  # benchmark items matched in one pass over the documents
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -28,38 +28,35 @@ LEAKS_DDL = "array<struct<item:long,score:double,first_word:long,last_word:long>
 
 
 @dataclass
-class Seeds:
-    """Sorted seed hashes with the item and the word place each comes from, and every item's word hashes."""
+class Items:
+    """Word hashes of all items and hashes of their runs of words; item i has words[bounds[i]:bounds[i + 1]], runs alike.
 
-    hashes: np.ndarray
-    items: np.ndarray
-    places: np.ndarray
-    words: list[np.ndarray]
+    `seeds` are the sorted hashes of all runs, `owners` the item of each.
+    """
+
+    words: np.ndarray
+    bounds: np.ndarray
+    runs: np.ndarray
+    run_bounds: np.ndarray
+    seeds: np.ndarray
+    owners: np.ndarray
 
 
-def find_seeds(texts: list[str | None]) -> Seeds:
-    words_of: list[np.ndarray] = []
-    hashes, items, places = [], [], []
+def read_items(texts: list[str | None]) -> Items:
+    """Every run of an item is a seed, however many items share it, so each part of each item can start an alignment."""
+    words, sizes, runs, counts = [np.zeros(0, np.uint64)], [[0]], [np.zeros(0, np.uint64)], [[0]]
     for _, data, offsets in chunks(pa.array(texts, pa.string())):
-        words = find_words(data, offsets, LETTERS_DIGITS)
-        own = words.hashes()
-        runs, bounds = shingles(own, words.bounds, SEED_WORDS)
-        for d in range(len(offsets) - 1):
-            hashes.append(runs[bounds[d]: bounds[d + 1]])
-            places.append(np.arange(bounds[d + 1] - bounds[d]))
-            items.append(np.full(bounds[d + 1] - bounds[d], len(words_of)))
-            words_of.append(own[words.bounds[d]: words.bounds[d + 1]])
-    if not words_of:
-        return Seeds(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), [])
-    h, i, p = np.concatenate(hashes), np.concatenate(items), np.concatenate(places)
-    _, inverse = np.unique(h, return_inverse=True)
-    distinct = np.unique(np.stack([inverse, i], axis=1), axis=0)
-    spread = np.bincount(distinct[:, 0])[inverse] if len(h) else np.zeros(0)
-    rarest = np.full(len(words_of), np.iinfo(np.int64).max)
-    np.minimum.at(rarest, i, spread)
-    keep = spread <= np.maximum(RARE, rarest[i])
-    order = np.argsort(h[keep], kind="stable")
-    return Seeds(h[keep][order], i[keep][order], p[keep][order], words_of)
+        found = find_words(data, offsets, LETTERS_DIGITS)
+        words.append(found.hashes())
+        sizes.append(np.diff(found.bounds))
+        own, bounds = shingles(words[-1], found.bounds, SEED_WORDS)
+        runs.append(own)
+        counts.append(np.diff(bounds))
+    all_runs, n_runs = np.concatenate(runs), np.concatenate(counts).astype(np.int64)
+    order = np.argsort(all_runs, kind="stable")
+    owners = np.repeat(np.arange(len(n_runs) - 1), n_runs[1:])
+    return Items(np.concatenate(words), np.cumsum(np.concatenate(sizes).astype(np.int64)), all_runs, np.cumsum(n_runs),
+                 all_runs[order], owners[order])
 
 
 def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -76,24 +73,50 @@ def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _matches(words: np.ndarray, runs: np.ndarray, seeds: Seeds, least: float) -> Iterator[dict]:
-    low, high = np.searchsorted(seeds.hashes, runs, "left"), np.searchsorted(seeds.hashes, runs, "right")
-    windows: dict[int, list[list[int]]] = {}
-    for place in np.flatnonzero(high > low):
-        for k in range(low[place], high[place]):
-            item = int(seeds.items[k])
-            size, slack = len(seeds.words[item]), len(seeds.words[item]) // 3 + 2
-            start = max(0, int(place - seeds.places[k]) - slack)
-            end = min(len(words), int(place - seeds.places[k]) + size + slack)
-            own = windows.setdefault(item, [])
-            if own and start <= own[-1][1] and end - own[-1][0] <= 3 * size + slack:
-                own[-1][1] = max(end, own[-1][1])
-            elif not own or [start, end] != own[-1]:
-                own.append([start, end])
-    for item, places in sorted(windows.items()):
-        target = seeds.words[item]
+def _spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges low:high, one range after another."""
+    sizes = high - low
+    return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _possible_items(words: np.ndarray, runs: np.ndarray, items: Items, least: float) -> np.ndarray:
+    """Items that share a run with a text, less those of whose words it holds too few for any alignment to reach the score."""
+    found = np.unique(runs)
+    shared = np.unique(items.owners[_spread(np.searchsorted(items.seeds, found, "left"), np.searchsorted(items.seeds, found, "right"))])
+    if not len(shared):
+        return shared
+    low, high = items.bounds[shared], items.bounds[shared + 1]
+    held = np.isin(items.words[_spread(low, high)], words)
+    return shared[np.add.reduceat(held.astype(np.int64), np.cumsum(high - low) - (high - low)) >= least * (high - low)]
+
+
+def _windows(lines: np.ndarray, size: int, n_words: int) -> list[list[int]]:
+    """Stretches of a text around the places where an item would start; close ones become one."""
+    slack, out = size // 3 + 2, []
+    for line in lines.tolist():
+        start, end = max(0, line - slack), min(n_words, line + size + slack)
+        if out and start <= out[-1][1] and end - out[-1][0] <= 3 * size + slack:
+            out[-1][1] = max(end, out[-1][1])
+        elif not out or [start, end] != out[-1]:
+            out.append([start, end])
+    return out
+
+
+def _matches(words: np.ndarray, runs: np.ndarray, items: Items, least: float) -> Iterator[dict]:
+    possible = _possible_items(words, runs, items, least)
+    if not len(possible):
+        return
+    order = np.argsort(runs, kind="stable")
+    in_order = runs[order]
+    for item in possible.tolist():
+        target = items.words[items.bounds[item]: items.bounds[item + 1]]
+        own = items.runs[items.run_bounds[item]: items.run_bounds[item + 1]]
+        low, high = np.searchsorted(in_order, own, "left"), np.searchsorted(in_order, own, "right")
+        lines = np.unique(order[_spread(low, high)] - np.repeat(np.arange(len(own)), high - low))
         found = []
-        for start, end in places:
+        for start, end in _windows(lines, len(target), len(words)):
+            if np.isin(target, words[start:end]).sum() < least * len(target):
+                continue
             score, last = align(target, words[start:end])
             if score >= least * MATCH * len(target):
                 _, back = align(target[::-1], words[start: start + last + 1][::-1])
@@ -105,19 +128,19 @@ def _matches(words: np.ndarray, runs: np.ndarray, seeds: Seeds, least: float) ->
 
 def leak_finder(spark: SparkSession, texts: list[str | None], least: float) -> Column:
     """A column function text -> leaks: items of one block that a text holds, with score and word span."""
-    shared = spark.sparkContext.broadcast(find_seeds(texts))
+    shared = spark.sparkContext.broadcast(read_items(texts))
 
     def find(column: pa.Array) -> pa.Array:
-        seeds, out = shared.value, []
+        items, out = shared.value, []
         for _, data, offsets in chunks(column):
             words = find_words(data, offsets, LETTERS_DIGITS)
             hashes = words.hashes()
             runs, bounds = shingles(hashes, words.bounds, SEED_WORDS)
-            hit = np.isin(runs, seeds.hashes) if len(seeds.hashes) else np.zeros(len(runs), bool)
+            hit = np.isin(runs, items.seeds)
             hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[bounds])
             for d, n in enumerate(hits):
                 out.append(list(_matches(hashes[words.bounds[d]: words.bounds[d + 1]], runs[bounds[d]: bounds[d + 1]],
-                                         seeds, least)) if n else [])
+                                         items, least)) if n else [])
         return pa.array(out, _LEAKS)
 
     return F.arrow_udf(find, LEAKS_DDL)

@@ -106,3 +106,13 @@ def test_reflowed_notices_keep_their_place_in_the_text():
     text = f"a\n\nb  c {notice}\n\nend"
     assert license_scan.fuzzy_notices(text) == [("apache-2.0-notice", text.index(notice), text.index(notice) + len(notice), 0)]
     assert license_scan.fuzzy_notices("released under the gpl license") == []
+
+
+def test_text_shared_by_several_benchmark_items_is_found(spark):
+    # Made-up items: one passage with a question of its own for each.
+    passage = " ".join(f"p{i}" for i in range(100))
+    items = spark.createDataFrame([(i, f"{passage} " + " ".join(f"q{i}x{j}" for j in range(8))) for i in range(3)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, " ".join(passage.split(" ")[:50]))], "doc_id long, text string")
+    leaks = {r["doc_id"]: r["leaks"] for r in decontamination.with_leaks(docs, items).collect()}
+    assert [(x["item_id"], round(x["score"], 2), x["first_word"], x["last_word"]) for x in leaks[1]] == [(i, 0.93, 1, 100) for i in range(3)]
+    assert leaks[2] == []
