@@ -28,7 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated runs of lines; one that has nothing else goes."""
     cut = line_dedup.drop_repeated_runs(docs)
-    left = (F.col("removed_lines") == 0) | (F.trim("text") != "")
+    left = (F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")
     return cut.where(left).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
