@@ -267,14 +267,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     least `percent` of their union; a component is what links connect, named by its
     smallest id, whose row is kept. Texts with fewer words have their word sequence as
     their only run; null, empty and blank texts are linked with nothing. Ids are
-    integers; rows that repeat an id are judged by their own text; a row without an id
-    is its own component and kept. An empty table gives an empty result.
+    integers; rows that repeat an id are judged by their own text, and only those that
+    repeat the text too are kept together; a row without an id is its own component and
+    kept, unless a row with an id has the same runs. An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(docs.select("id", sketch_sets(F.col("text"), size).alias("s")).select("id", "s.*"), "sketches")
+    doc = F.col(id_col).cast("long")
+    # Inside the join a document is named by id and text, as different texts may share an id.
+    docs = docs.select(F.xxhash64(doc, F.col(text_col)).alias("id"), doc.alias("doc"), F.col(text_col).alias("text"))
+    sketches = stored(docs.select("id", "doc", sketch_sets(F.col("text"), size).alias("s")).select("id", "doc", "s.*"), "sketches")
     digest = ["set_a", "set_b", "n_shingles"]
-    members = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    same = stored(members.groupBy(*digest, "minima").agg(F.min("id").alias("owner")), "distinct-sets")
+    members = sketches.where("n_shingles > 0 AND doc IS NOT NULL")
+    same = stored(members.groupBy(*digest, "minima").agg(F.min(F.struct("doc", "id")).alias("first"))
+                  .select(*digest, "minima", "first", F.col("first.id").alias("owner")), "distinct-sets")
     sets, same = same.select(F.col("owner").alias("id"), "minima"), same.drop("minima")
 
     nodes = stored(candidate_nodes(sets), "nodes")
@@ -285,10 +289,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
         if not more.isEmpty():
             groups = stored(connected_components(links.unionByName(more)), "components")
 
-    component = F.coalesce("component", "owner", "id")
-    return (sketches.join(same, digest, "left").join(groups.withColumnRenamed("id", "owner"), "owner", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                    F.col("id").eqNullSafe(component).alias("kept")))
+    linked = same.join(groups.withColumnRenamed("id", "owner"), "owner")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("lowest"))
+    lowest = groups.join(firsts, "component").select(F.col("id").alias("owner"), "lowest")
+    first = F.coalesce("lowest", "first")
+    return (sketches.join(same, digest, "left").join(lowest, "owner", "left")
+            .select(F.col("doc").alias(id_col), "n_shingles", F.coalesce(first["doc"], "doc").alias("component_id"),
+                    F.coalesce(first["id"] == F.col("id"), F.lit(True)).alias("kept")))
 
 
 def group_near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,20 @@
 """Stages of the corpus pipeline on documents made up for the tests."""
 
 import corpus_pipeline
+from playpulse.llm import near_dedup
 
 
 def test_copies_of_paragraphs_parted_by_blank_lines_leave_no_document(spark):
     text = "\n\n".join(" ".join(f"p{i}w{j}" for j in range(60)) for i in range(3))
     docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text))], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [(1, text, len(text))]
+
+
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    say = lambda name, last="end": " ".join([*(f"{name}{i}" for i in range(80)), last])
+    rows = [(1, say("a")), (5, say("a", "stop")), (5, say("b")), (7, say("c")), (7, say("c")), (None, say("c")), (None, say("d")), (None, say("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
+    found = near_dedup.near_duplicate_groups(docs.where("doc_id < 7")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in found) == [(1, 1, True), (5, 1, False), (5, 5, True)]
