@@ -59,7 +59,7 @@ def notices() -> tuple[Notice, ...]:
         edits = len(text) // EDIT_SHARE
         cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
         parts = tuple(text[a:b] for a, b in zip(cuts, cuts[1:]))
-        pattern = regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={edits}}}")
+        pattern = regex.compile(f"(?e)(?:{regex.escape(text)}){{e<={edits}}}")
         out.append(Notice(text, label, edits, parts, pattern))
     return tuple(out)
 

@@ -116,3 +116,9 @@ def test_text_shared_by_several_benchmark_items_is_found(spark):
     leaks = {r["doc_id"]: r["leaks"] for r in decontamination.with_leaks(docs, items).collect()}
     assert [(x["item_id"], round(x["score"], 2), x["first_word"], x["last_word"]) for x in leaks[1]] == [(i, 0.93, 1, 100) for i in range(3)]
     assert leaks[2] == []
+
+
+def test_edited_notices_before_an_exact_one_are_all_found():
+    texts = ["released undr the mit license", "released under the mit licence", "released under the mit license"]
+    found = license_scan.fuzzy_notices(". ".join(texts))
+    assert [(label, edits) for label, _, _, edits in found] == [("mit-notice", 1), ("mit-notice", 1), ("mit-notice", 0)]
