@@ -1,64 +1,37 @@
 """Finds benchmark items inside training documents, edited copies included.
 
-All runs of five words of the test items are seeds: a document that holds one is
-aligned with the item around that place (Smith-Waterman over words), and the
-alignment's score tells how much of the item the document gives away. Items of
-which a document holds too few words to reach the least score are not aligned.
+Runs of five words that a document shares with an item are seeds. They are
+counted over all documents, and of an item's neighbouring runs only the rare ones
+are joined, so that a common phrase brings no pair together that nothing rarer
+does. Each joined text is then aligned with the item around the shared runs
+(Smith-Waterman over words), and the alignment's score tells how much of the item
+the text gives away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playpulse.llm.scratch import read_table
+from playpulse.llm.scratch import read_table, stored
 from playpulse.llm.words import LETTERS_DIGITS, chunks, find_words, shingles
+from playpulse.operators.joins import broadcast_if_small
 
 SEED_WORDS = 5
-ITEMS_PER_BLOCK = 20_000  # benchmark items matched in one pass over the documents
+STRETCH = 5  # neighbouring runs on each side that a run is compared with
+COMMON = 10  # a run so many times as frequent as its rarest neighbour is no seed
+FILTER_BITS = 1 << 26  # of the filter that lets only likely seeds out of the documents; its size is fixed
+ITEMS_PER_ROW = 1 << 12  # items aligned with one text at a time
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _LEAKS = pa.list_(pa.struct([("item", pa.int64()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
 LEAKS_DDL = "array<struct<item:long,score:double,first_word:long,last_word:long>>"
 
 
-@dataclass
-class Items:
-    """Word hashes of all items and hashes of their runs of words; item i has words[bounds[i]:bounds[i + 1]], runs alike.
-
-    `seeds` are the sorted hashes of all runs, `owners` the item of each.
-    """
-
-    words: np.ndarray
-    bounds: np.ndarray
-    runs: np.ndarray
-    run_bounds: np.ndarray
-    seeds: np.ndarray
-    owners: np.ndarray
-
-
-def read_items(texts: list[str | None]) -> Items:
-    """Every run of an item is a seed, however many items share it, so each part of each item can start an alignment."""
-    words, sizes, runs, counts = [np.zeros(0, np.uint64)], [[0]], [np.zeros(0, np.uint64)], [[0]]
-    for _, data, offsets in chunks(pa.array(texts, pa.string())):
-        found = find_words(data, offsets, LETTERS_DIGITS)
-        words.append(found.hashes())
-        sizes.append(np.diff(found.bounds))
-        own, bounds = shingles(words[-1], found.bounds, SEED_WORDS)
-        runs.append(own)
-        counts.append(np.diff(bounds))
-    all_runs, n_runs = np.concatenate(runs), np.concatenate(counts).astype(np.int64)
-    order = np.argsort(all_runs, kind="stable")
-    owners = np.repeat(np.arange(len(n_runs) - 1), n_runs[1:])
-    return Items(np.concatenate(words), np.cumsum(np.concatenate(sizes).astype(np.int64)), all_runs, np.cumsum(n_runs),
-                 all_runs[order], owners[order])
-
-
 def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     """Best local alignment score of two word sequences, and the window place where it ends."""
     row = np.zeros(len(item) + 1, dtype=np.int64)
@@ -79,17 +52,6 @@ def _spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _possible_items(words: np.ndarray, runs: np.ndarray, items: Items, least: float) -> np.ndarray:
-    """Items that share a run with a text, less those of whose words it holds too few for any alignment to reach the score."""
-    found = np.unique(runs)
-    shared = np.unique(items.owners[_spread(np.searchsorted(items.seeds, found, "left"), np.searchsorted(items.seeds, found, "right"))])
-    if not len(shared):
-        return shared
-    low, high = items.bounds[shared], items.bounds[shared + 1]
-    held = np.isin(items.words[_spread(low, high)], words)
-    return shared[np.add.reduceat(held.astype(np.int64), np.cumsum(high - low) - (high - low)) >= least * (high - low)]
-
-
 def _windows(lines: np.ndarray, size: int, n_words: int) -> list[list[int]]:
     """Stretches of a text around the places where an item would start; close ones become one."""
     slack, out = size // 3 + 2, []
@@ -102,67 +64,130 @@ def _windows(lines: np.ndarray, size: int, n_words: int) -> list[list[int]]:
     return out
 
 
-def _matches(words: np.ndarray, runs: np.ndarray, items: Items, least: float) -> Iterator[dict]:
-    possible = _possible_items(words, runs, items, least)
-    if not len(possible):
-        return
-    order = np.argsort(runs, kind="stable")
-    in_order = runs[order]
-    for item in possible.tolist():
-        target = items.words[items.bounds[item]: items.bounds[item + 1]]
-        own = items.runs[items.run_bounds[item]: items.run_bounds[item + 1]]
-        low, high = np.searchsorted(in_order, own, "left"), np.searchsorted(in_order, own, "right")
-        lines = np.unique(order[_spread(low, high)] - np.repeat(np.arange(len(own)), high - low))
-        found = []
-        for start, end in _windows(lines, len(target), len(words)):
-            if np.isin(target, words[start:end]).sum() < least * len(target):
-                continue
-            score, last = align(target, words[start:end])
-            if score >= least * MATCH * len(target):
-                _, back = align(target[::-1], words[start: start + last + 1][::-1])
-                found.append((score / (MATCH * len(target)), start + last - back, start + last))
-        if found:
-            score, first, last = max(found, key=lambda x: (x[0], -x[1]))
-            yield {"item": item, "score": score, "first_word": first, "last_word": last}
-
-
-def leak_finder(spark: SparkSession, texts: list[str | None], least: float) -> Column:
-    """A column function text -> leaks: items of one block that a text holds, with score and word span."""
-    shared = spark.sparkContext.broadcast(read_items(texts))
-
-    def find(column: pa.Array) -> pa.Array:
-        items, out = shared.value, []
-        for _, data, offsets in chunks(column):
+def best_alignment(words: np.ndarray, target: np.ndarray, least: float) -> tuple[float, int, int] | None:
+    """(score, first word, last word) of the place in a text that is most like an item, if it reaches the least score."""
+    if np.isin(target, words).sum() < least * len(target):
+        return None
+    size = min(SEED_WORDS, len(target))
+    runs, _ = shingles(words, np.array([0, len(words)]), size)
+    own, _ = shingles(target, np.array([0, len(target)]), size)
+    shared = np.flatnonzero(np.isin(runs, own))
+    order = np.argsort(own, kind="stable")
+    low, high = (np.searchsorted(own[order], runs[shared], side) for side in ("left", "right"))
+    lines = np.unique(np.repeat(shared, high - low) - order[_spread(low, high)])
+    found = []
+    for start, end in _windows(lines, len(target), len(words)):
+        if np.isin(target, words[start:end]).sum() < least * len(target):
+            continue
+        score, last = align(target, words[start:end])
+        if score >= least * MATCH * len(target):
+            _, back = align(target[::-1], words[start: start + last + 1][::-1])
+            found.append((score / (MATCH * len(target)), start + last - back, start + last))
+    return max(found, key=lambda x: (x[0], -x[1]), default=None)
+
+
+def read_items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """(item, item_id, n_words, words) of each row with a word: a number of its own, its id and the hashes of its words."""
+    numbered = stored(benchmark.select(F.monotonically_increasing_id().alias("item"), F.col(item_col).alias("item_id"),
+                                       F.col(text_col).alias("text")), "benchmark-items")
+
+    def hash_words(texts: pa.Array) -> pa.Array:
+        out = []
+        for _, data, offsets in chunks(texts):
             words = find_words(data, offsets, LETTERS_DIGITS)
             hashes = words.hashes()
-            runs, bounds = shingles(hashes, words.bounds, SEED_WORDS)
-            hit = np.isin(runs, items.seeds)
-            hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[bounds])
-            for d, n in enumerate(hits):
-                out.append(list(_matches(hashes[words.bounds[d]: words.bounds[d + 1]], runs[bounds[d]: bounds[d + 1]],
-                                         items, least)) if n else [])
-        return pa.array(out, _LEAKS)
+            out += [hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+        return pa.array(out, pa.binary())
+
+    words = F.arrow_udf(hash_words, "binary").asNondeterministic()(F.col("text"))
+    found = numbered.select("item", "item_id", words.alias("words")).withColumn("n_words", F.octet_length("words") / 8)
+    return stored(found.where("n_words > 0"), "benchmark-words")
+
+
+def item_runs(items: DataFrame) -> DataFrame:
+    """(item, place, run): hashes of all runs of five words of each item; a shorter item is one run."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = np.frombuffer(raw, np.uint64)
+                runs, _ = shingles(words, np.array([0, len(words)]), min(SEED_WORDS, len(words)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), item)), pa.array(np.arange(len(runs))), pa.array(runs.view(np.int64))],
+                                                 ["item", "place", "run"])
+
+    return stored(items.select("item", "words").mapInArrow(cut, "item long, place long, run long"), "benchmark-runs")
+
+
+def run_filter(runs: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits with one set for each run; what it lets through still has to be joined."""
+    place = F.pmod("run", F.lit(FILTER_BITS)) + 1
+    parts = runs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    size = 4096
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.collect():
+        out[(part - 1) * size: part * size] = np.frombuffer(bits, np.uint8)
+    return out
+
 
-    return F.arrow_udf(find, LEAKS_DDL)
+def shared_runs(texts: DataFrame, runs: DataFrame, sizes: list[int]) -> DataFrame:
+    """(text_key, run) of all runs in `texts` (text_key, text) that may be an item's, each once a text."""
+    shared = texts.sparkSession.sparkContext.broadcast(run_filter(runs))
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            for rows, data, offsets in chunks(batch.column(1)):
+                words = find_words(data, offsets, LETTERS_DIGITS)
+                hashes = words.hashes()
+                for size in sizes:
+                    own, bounds = shingles(hashes, words.bounds, size)
+                    low = own & np.uint64(FILTER_BITS - 1)
+                    hits = np.flatnonzero((bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1)
+                    keys = batch.column(0).slice(rows.start).take(pa.array(np.searchsorted(bounds, hits, "right") - 1))
+                    yield pa.RecordBatch.from_arrays([keys, pa.array(own[hits].view(np.int64))], ["text_key", "run"])
 
-def item_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list, list[str | None]]]:
-    """The benchmark in blocks of a fixed number of items: (ids, texts)."""
-    ids, texts = [], []
-    for row in benchmark.select(item_col, text_col).toLocalIterator():
-        ids.append(row[0])
-        texts.append(row[1])
-        if len(ids) == ITEMS_PER_BLOCK:
-            yield ids, texts
-            ids, texts = [], []
-    if ids:
-        yield ids, texts
+    return texts.mapInArrow(find, "text_key string, run long").distinct()
 
 
-def _named(ids: Column) -> Callable[[Column], Column]:
-    """Puts the item's id in the place of its number."""
-    return lambda leak: F.struct(F.get(ids, leak["item"].cast("int")).alias("item_id"), leak["score"].alias("score"),
-                                 leak["first_word"].alias("first_word"), leak["last_word"].alias("last_word"))
+def rare_seeds(runs: DataFrame, hits: DataFrame) -> DataFrame:
+    """(item, run): an item's runs that occur in a text and are not far more frequent there than a run next to them."""
+    counted = runs.join(hits.groupBy("run").agg(F.count(F.lit(1)).alias("texts")), "run")
+    near = Window.partitionBy("item").orderBy("place").rangeBetween(-STRETCH, STRETCH)
+    return (counted.withColumn("least", F.min("texts").over(near)).where(F.col("texts") <= COMMON * F.col("least"))
+            .select("item", "run").distinct())
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, text_col: str = "text", item_col: str = "item_id",
+               item_text_col: str = "text") -> DataFrame:
+    """(text_key, leaks) of all distinct texts that hold an item; `text_key` is the text's MD5 digest.
+
+    `leaks` lists (item_id, score, first_word, last_word), see `with_leaks`. Copies of a
+    text share one row, so thousands of them cost no more than their reading.
+    """
+    items = read_items(benchmark, item_col, item_text_col)
+    runs = item_runs(items)
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.md5(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    sizes = [r[0] for r in items.select(F.least(F.lit(SEED_WORDS), F.col("n_words").cast("int"))).distinct().collect()]
+    hits = stored(shared_runs(texts, runs, sizes), "shared-runs")
+    pairs = hits.join(rare_seeds(runs, hits), "run").select("text_key", "item").distinct()
+    candidates = stored(pairs.join(broadcast_if_small(items.select("item", "words")), "item")
+                        .groupBy("text_key", F.floor(F.col("item") / ITEMS_PER_ROW).alias("part"))
+                        .agg(F.collect_list("item").alias("items"), F.collect_list("words").alias("words")), "leak-candidates")
+
+    def score(column: pa.Array, numbers: pa.Array, targets: pa.Array) -> pa.Array:
+        out, numbers, targets = [], numbers.to_pylist(), targets.to_pylist()
+        for rows, data, offsets in chunks(column):
+            words = find_words(data, offsets, LETTERS_DIGITS)
+            hashes = words.hashes()
+            for d, row in enumerate(range(rows.start, rows.stop)):
+                own = hashes[words.bounds[d]: words.bounds[d + 1]]
+                found = [(item, best_alignment(own, np.frombuffer(target, np.uint64), least)) for item, target in zip(numbers[row], targets[row])]
+                out.append([dict(item=item, score=best[0], first_word=best[1], last_word=best[2]) for item, best in found if best])
+        return pa.array(out, _LEAKS)
+
+    aligned = F.arrow_udf(score, LEAKS_DDL).asNondeterministic()("text", "items", "words")
+    found = (texts.join(broadcast_if_small(candidates), "text_key").select("text_key", F.explode(aligned).alias("leak")).distinct()
+             .select("text_key", "leak.*").join(broadcast_if_small(items.select("item", "item_id")), "item"))
+    return stored(found.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("item_id", "score", "first_word", "last_word"))).alias("leaks")), "leaks")
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, text_col: str = "text", item_col: str = "item_id",
@@ -170,21 +195,20 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, text_c
     """All rows and columns of `docs`, and `leaks`: list of (item_id, score, first_word, last_word).
 
     The score is the alignment's share of what a verbatim copy would reach: 1 for
-    a copy, less 1.5 times the share of replaced words for an edited one. Items and texts
-    that are null or hold no word match nothing. Repeated items are all listed. Documents are
-    read once for each block of items; rows are neither moved nor dropped. A column
+    a copy, less 1.5 times the share of replaced words for an edited one. An edited copy is
+    found if it keeps five words of the item in a row; an item of fewer words must
+    stand in the text as it is. Items and texts that are null or hold no word match
+    nothing. Repeated items are all listed. Documents are read twice. A column
     already called `leaks` is replaced. Without items or rows the lists or the result are empty.
     """
-    spark = docs.sparkSession
-    kind = benchmark.schema[item_col].dataType.simpleString()
-    found = F.array().cast(f"array<struct<item_id:{kind},score:double,first_word:long,last_word:long>>")
-    for ids, texts in item_blocks(benchmark, item_col, item_text_col):
-        leaks = leak_finder(spark, texts, least)(F.col(text_col))
-        found = F.concat(found, F.transform(leaks, _named(F.array(*[F.lit(x).cast(kind) for x in ids]))))
-    return docs.withColumn("leaks", found)
+    leaks = find_leaks(docs, benchmark, least, text_col, item_col, item_text_col)
+    none = F.array().cast(leaks.schema["leaks"].dataType)
+    found = broadcast_if_small(leaks.select(F.col("text_key").alias("__text_key"), F.col("leaks").alias("__leaks")))
+    joined = docs.join(found, F.md5(F.col(text_col)) == F.col("__text_key"), "left")
+    return joined.withColumn("leaks", F.coalesce("__leaks", none)).drop("__text_key", "__leaks")
 
 
 def find_benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word) of every benchmark item found in a document."""
-    found = with_leaks(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    return found.select("doc_id", F.inline("leaks"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id", F.inline("leaks"))

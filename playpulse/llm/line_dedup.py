@@ -129,8 +129,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_
     runs = (repeated_runs(docs, min_words, id_col, text_col).groupBy(*DOC)
             .agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")))
     lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (i >= r["first_line"]) & (i <= r["last_line"])))
-    removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
+    kept = F.filter(lines, lambda _, i: ~F.exists("r.runs", lambda r: (i >= r["first_line"]) & (i <= r["last_line"])))
+    removed = F.aggregate("r.runs", F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
     rest = [c for c in docs.columns if c != "removed_lines"]
     return (docs.select(*rest).alias("d").join(
         runs.alias("r"), F.col(f"d.{id_col}").eqNullSafe(F.col("r.doc"))

@@ -2,6 +2,10 @@ import random
 
 import pytest
 
+#: Columns named like those that the operators use inside or add.
+CLASHING = ["leaks", "language", "runs", "row", "text_key", "item", "words", "found", "doc", "n", "id"]
+CLASH = ["clash"] * len(CLASHING)
+
 
 @pytest.fixture(scope="session")
 def tables(data_root):
@@ -22,9 +26,9 @@ def odd_docs(spark):
         for k in range(3):
             base[rng.randrange(200)] = f"edit{k}"
             texts.append(" ".join(base))
-    rows = [(i, t, "en" if i % 3 else None, "s", 1, "clash", "clash") for i, t in enumerate(texts)]
-    rows += [rows[9], rows[9], (None, passage, "en", None, 1, "clash", "clash"), (None, None, None, None, None, None, None)]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words long, leaks string, language string")
+    rows = [(i, t, "en" if i % 3 else None, "s", 1, *CLASH) for i, t in enumerate(texts)]
+    rows += [rows[9], rows[9], (None, passage, "en", None, 1, *CLASH), (*[None] * 5, *CLASH)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words long, " + ", ".join(f"{c} string" for c in CLASHING))
 
 
 @pytest.fixture(scope="session")

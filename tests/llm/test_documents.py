@@ -1,7 +1,10 @@
 """Document operators against plain versions, on odd rows, stored documents and an empty table."""
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from playpulse.llm import decontamination, language_id, license_scan, line_dedup, near_dedup, quality_rules
 from playpulse.llm.scratch import read_table
 from tests.llm import brute
@@ -122,3 +125,48 @@ def test_edited_notices_before_an_exact_one_are_all_found():
     texts = ["released undr the mit license", "released under the mit licence", "released under the mit license"]
     found = license_scan.fuzzy_notices(". ".join(texts))
     assert [(label, edits) for label, _, _, edits in found] == [("mit-notice", 1), ("mit-notice", 1), ("mit-notice", 0)]
+
+
+def aligned_plainly(item: list[str], text: list[str]) -> int:
+    """Best local alignment score by the whole table of both word lists."""
+    row, best = [0] * (len(item) + 1), 0
+    for word in text:
+        new = [0]
+        for j, other in enumerate(item):
+            new.append(max(0, row[j] + (2 if word == other else -1), row[j + 1] - 1, new[j] - 1))
+        row, best = new, max(best, *new)
+    return best
+
+
+def test_leaks_equal_whole_alignments(spark):
+    rng = random.Random(11)
+    say = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
+    phrase = say(6)
+    items = {i: say(rng.choice([3, 7, 20, 45])) for i in range(24)} | {30: [*phrase, *say(12)], 31: phrase, 32: ["one"]}
+    docs = {i: say(rng.randrange(200)) for i in range(60)}
+    for i in range(0, 60, 2):  # an edited copy of some item in every other text, a common phrase in many
+        copy = list(items[rng.choice([*range(24), 30])])
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(len(copy))] = "edit"
+        docs[i][len(docs[i]) // 2: len(docs[i]) // 2] = copy
+        docs[i + 1] += phrase if i % 3 else []
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{name} long, text string")
+    found = decontamination.with_leaks(table(docs, "doc_id"), table(items, "item_id")).selectExpr("doc_id", "inline(leaks)").collect()
+    runs = lambda words, n: {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+    expected = {}
+    for i, text in docs.items():
+        for j, item in items.items():
+            score = aligned_plainly(item, text) / (2 * len(item))
+            if score >= 0.6 and runs(item, min(5, len(item))) & runs(text, min(5, len(item))):
+                expected[i, j] = score
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found} == expected and len(expected) > 40
+
+
+def test_limits_don_t_jump_with_the_size_of_a_group(spark):
+    rows = [("en", "big", i % 40) for i in range(3000)] + [("en", "small", 500 + i % 90) for i in range(201)]
+    limits = []
+    for n in (3199, 3200, 3201):
+        measured = spark.createDataFrame(rows[:n], "lang string, source string, m long")
+        measured = measured.select("lang", "source", *[F.col("m").alias(m) for m in quality_rules.MEASURES])
+        limits.append(quality_rules.adaptive_limits(measured).where("limit_source = 'small'").first()["symbol_share_limit"])
+    assert max(limits) - min(limits) < 0.02 * limits[0]
