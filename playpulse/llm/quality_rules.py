@@ -26,7 +26,7 @@ MEASURES = {
     "repeat_word_share": 0.2,
     "mean_word_chars": 5,
 }
-SMALL_GROUP = 200  # groups below this many documents take their language's limits
+HALF_OWN = 200  # documents of a group whose limits lie halfway between its own and its language's
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
@@ -101,8 +101,8 @@ def adaptive_limits(measured: DataFrame, spread: float = 6.0) -> DataFrame:
 
     A limit is the group's upper quartile plus `spread` times the distance between
     median and upper quartile, and at least the measure's margin above the quartile, so that
-    groups with hardly any variation keep their ordinary documents. Sketches of a
-    language's sources are merged for its small groups.
+    groups with hardly any variation keep their ordinary documents. The smaller a group, the
+    more its language's limits count, which come from the merged sketches of all its sources.
     """
     groups = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_bigint(m).alias(m) for m in MEASURES])
@@ -110,9 +110,11 @@ def adaptive_limits(measured: DataFrame, spread: float = 6.0) -> DataFrame:
     languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_bigint(m).alias(f"all_{m}") for m in MEASURES])
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_bigint(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return upper + F.greatest(spread * (upper - middle), F.lit(MEASURES[name] * SCALE))
+        both = []
+        for sketch in (name, f"all_{name}"):
+            middle, upper = (F.kll_sketch_get_quantile_bigint(sketch, F.lit(q)) for q in (0.5, 0.75))
+            both.append(upper + F.greatest(spread * (upper - middle), F.lit(MEASURES[name] * SCALE)))
+        return (F.col("n") * both[0] + HALF_OWN * both[1]) / (F.col("n") + HALF_OWN)
 
     languages = languages.withColumnRenamed("lang", "all_lang")
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
