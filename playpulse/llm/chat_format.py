@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +21,32 @@ TURN_END = "</turn>"
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows that fill exactly these field paths become turns.
+    """How rows that fill exactly these field paths, and any of the optional ones, become turns.
 
     `list_field`, `role_field` and `text_field` describe a list of messages;
-    `turns` gives (role, fields joined by an empty line) for flat columns.
+    `turns` gives (role, fields joined by an empty line) for flat columns. With a
+    `turn_field` each row is one turn of that number.
     """
 
-    paths: tuple[str, ...]
+    paths: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
     list_field: str = ""
     role_field: str = ""
     text_field: str = ""
+    turn_field: str = ""
+
+    def fields(self) -> set[str]:
+        return {*self.paths, *self.optional}
+
+    def fingerprints(self) -> list[Column]:
+        """One for each choice of optional fields that a row may fill."""
+        choices = (more for n in range(len(self.optional) + 1) for more in combinations(self.optional, n))
+        return [fingerprint(F.array(*[F.lit(p) for p in sorted({*self.paths, *more})]).cast("array<string>")) for more in choices]
 
 
 LAYOUTS = (
+    Layout(optional=("role", "text", "turn"), role_field="role", text_field="text", turn_field="turn"),
     Layout(("messages.content", "messages.role"), list_field="messages", role_field="role", text_field="content"),
     Layout(("conversations.from", "conversations.value"), list_field="conversations", role_field="from", text_field="value"),
     Layout(("completion", "prompt"), turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
@@ -63,40 +76,53 @@ def fingerprint(paths: Column) -> Column:
 
 
 def _message_turn(layout: Layout) -> Callable[[Column], Column]:
-    return lambda message: F.struct(message[layout.role_field].cast("string").alias("role"),
-                                    message[layout.text_field].cast("string").alias("text"))
+    names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
+
+    def turn(message: Column) -> Column:
+        role = message[layout.role_field].cast("string")
+        return F.struct(F.coalesce(names[role], role).alias("role"), message[layout.text_field].cast("string").alias("text"))
+
+    return turn
+
+
+def _turns(layout: Layout) -> Column:
+    """The turns of a row of this layout."""
+    if layout.turn_field:
+        return F.array(F.struct(F.col(layout.role_field).cast("string").alias("role"), F.col(layout.text_field).cast("string").alias("text")))
+    if layout.list_field:
+        return F.transform(F.col(layout.list_field), _message_turn(layout))
+    return F.array(*[F.struct(F.lit(role).alias("role"),
+                              F.array_join(F.filter(F.array(*[F.col(f).cast("string") for f in fields]), lambda t: t != ""), "\n\n").alias("text"))
+                     for role, fields in layout.turns])
 
 
 def to_turns(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """(conv_id, turn, role, text) from rows that fill the fields of any declared layout.
 
-    Only fields that some layout knows count; other columns are ignored, and a
-    row's empty optional fields (null) don't belong to its fingerprint. A row of
-    no known layout gives one row with null turn, role and text, so it can be found.
+    Only fields of layouts that the table has room for count; other columns are ignored, and a
+    row's empty fields (null) don't belong to its fingerprint. Turns are numbered from 0 unless
+    the layout numbers them. A row of no known layout, and one whose list of messages is empty,
+    gives one row with null turn, role and text, so it can be found. Repeated rows stay, and
+    rows without an id keep a null one. An empty table gives an empty result.
     """
-    known = {path for layout in LAYOUTS for path in layout.paths}
-    present = sorted(p for p in field_paths(rows.schema) if p in known and p.partition(".")[0] != id_col)
-    filled = F.filter(F.array(*[F.when(F.col(f"`{p.partition('.')[0]}`").isNotNull(), F.lit(p)) for p in present])
-                      if present else F.array().cast("array<string>"), lambda p: p.isNotNull())
-    turn_list = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for layout in LAYOUTS:
-        if not set(layout.paths) <= set(present):
-            continue
-        if layout.list_field:
-            turns = F.transform(F.col(layout.list_field), _message_turn(layout))
-        else:
-            turns = F.array(*[F.struct(F.lit(role).alias("role"),
-                                       F.array_join(F.filter(F.array(*[F.col(f).cast("string") for f in fields]),
-                                                             lambda t: t != ""), "\n\n").alias("text"))
-                              for role, fields in layout.turns])
-        own = fingerprint(F.array(*[F.lit(p) for p in sorted(layout.paths)]))
-        turn_list = F.when(F.col("layout") == own, turns).otherwise(turn_list)
-    names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    return (rows.withColumn("layout", fingerprint(filled))
-            .select(F.col(id_col).alias("conv_id"), F.posexplode_outer(turn_list).alias("turn", "message"))
-            .select("conv_id", F.col("turn").cast("long").alias("turn"),
-                    F.coalesce(names[F.col("message.role")], F.col("message.role")).alias("role"),
-                    F.col("message.text").alias("text")))
+    there = {p for p in field_paths(rows.schema) if p.partition(".")[0] != id_col}
+    layouts = [layout for layout in LAYOUTS if layout.fields() <= there]
+    counted = sorted({path for layout in layouts for path in layout.fields()})
+    filled = F.filter(F.array(*[F.when(F.col(f"`{p.partition('.')[0]}`").isNotNull(), F.lit(p)) for p in counted])
+                      if counted else F.array().cast("array<string>"), lambda p: p.isNotNull())
+    turn_list, number = F.lit(None).cast("array<struct<role:string,text:string>>"), F.lit(None).cast("long")
+    own = fingerprint(filled)
+    for layout in layouts:
+        fits = own.isin(*layout.fingerprints())
+        turn_list = F.when(fits, _turns(layout)).otherwise(turn_list)
+        if layout.turn_field:
+            number = F.when(fits, F.col(layout.turn_field).cast("long")).otherwise(number)
+    numbered = F.lit(False) if not any(layout.turn_field for layout in layouts) else own.isin(
+        *[f for layout in layouts if layout.turn_field for f in layout.fingerprints()])
+    return (rows.select(F.col(id_col).alias("conv_id"), numbered.alias("numbered"), number.alias("number"),
+                        F.posexplode_outer(turn_list).alias("place", "message"))
+            .select("conv_id", F.when(F.col("numbered"), F.col("number")).otherwise(F.col("place")).cast("long").alias("turn"),
+                    F.col("message.role").alias("role"), F.col("message.text").alias("text")))
 
 
 def escape(text: Column) -> Column:
