@@ -87,7 +87,7 @@ def fit(languages: list[str], present: np.ndarray, landmarks_per_language: int =
 
 def train(labelled: DataFrame, texts_per_language: int = 400, text_col: str = "text", lang_col: str = "lang",
           id_col: str = "doc_id") -> LanguageModel:
-    """A model from about `texts_per_language` rows of each language, chosen by a hash of the id.
+    """A model from about `texts_per_language` rows of each language, chosen by a hash of id and text.
 
     That number bounds what training gathers, whatever the size of the table: the
     driver gets one bit per n-gram bucket of each chosen text. Rows without a
@@ -95,7 +95,7 @@ def train(labelled: DataFrame, texts_per_language: int = 400, text_col: str = "t
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
-    spread = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / (1 << 30)
+    spread = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for name, size in sizes.items():
         chosen = chosen | ((F.col(lang_col) == name) & (spread < min(1.0, texts_per_language / size)))
@@ -105,7 +105,7 @@ def train(labelled: DataFrame, texts_per_language: int = 400, text_col: str = "t
                          for t in texts.to_pylist()], pa.binary())
 
     rows = (usable.where(chosen).select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"),
-                                        F.arrow_udf(bits, "binary")(F.col(text_col)).alias("bits"))
+                                        F.arrow_udf(bits, "binary").asNondeterministic()(F.col(text_col)).alias("bits"))
             .where("bits IS NOT NULL").collect())
     rows.sort(key=lambda r: (r["lang"], str(r["id"]), bytes(r["bits"])))
     if not rows:
@@ -132,7 +132,8 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], C
             out += found
         return pa.array(out, kind)
 
-    return F.arrow_udf(predict, "struct<lang_pred:string,score:double>")
+    # Called non-deterministic so that a filter on its result doesn't run it a second time.
+    return F.arrow_udf(predict, "struct<lang_pred:string,score:double>").asNondeterministic()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
