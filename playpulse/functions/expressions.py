@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Exact decimal type used to sum seconds: order-independent, unlike double sums.
 SECONDS_DECIMAL = "decimal(38,6)"
@@ -56,6 +57,15 @@ def strict_boolean(text: Column, what: str) -> Column:
     return strict_parse(text, parsed, what)
 
 
+def stored_value(value, kind: T.DataType) -> Column:
+    """A value that was read from a column of this type, as a column again.
+
+    A time without zone goes through its text: as a Python time it would be moved by the
+    time zone of the machine that reads it.
+    """
+    return F.lit(value) if isinstance(kind, T.TimestampType) else F.lit(None if value is None else str(value)).cast(kind)
+
+
 # A decimal number, with an exponent or without; not 12d, NaN or Infinity, which a cast would read.
 NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 

@@ -4,8 +4,9 @@ Tables are Parquet folders partitioned by a date column. An upsert appends a
 batch that replaces nothing, and otherwise rewrites only the partitions its
 keys touch: the new content of those partitions is
 computed, written once under the checkpoint folder, and then swapped
-in with dynamic partition overwrite, so a failed run leaves the table as it
-was and a replayed batch changes nothing.
+in with dynamic partition overwrite, so a failure before that leaves the table as it
+was and a replayed batch changes nothing. Tables that must stay readable even when the
+last step stops are kept in versions (`playpulse.plans.dated_table`).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playpulse.functions.expressions import stored_value
 from playpulse.plans.mart import build_engagement_mart, daily_engagement
 from playpulse.plans.storage import (clear_partitions, partition_folders, read_by_date, table_exists,
                                      write_partitioned)
@@ -141,7 +143,7 @@ def stored_max(spark: SparkSession, path: str, column: str, partition_column: st
     newest = table.agg(F.max(partition_column)).first()[0]
     if newest is None:
         return None
-    return table.where(F.col(partition_column) == F.lit(newest)).agg(F.max(column)).first()[0]
+    return table.where(F.col(partition_column) == stored_value(newest, table.schema[partition_column].dataType)).agg(F.max(column)).first()[0]
 
 
 def select_after_high_water(batch: DataFrame, high_water, column: str = "occurred_at",
@@ -154,7 +156,7 @@ def select_after_high_water(batch: DataFrame, high_water, column: str = "occurre
     """
     if high_water is None:
         return batch
-    mark = F.lit(high_water).cast(batch.schema[column].dataType)
+    mark = stored_value(high_water, batch.schema[column].dataType)
     if lookback_days is None:
         return batch.where(F.col(column) > mark)
     return batch.where(F.col(column) >= mark - F.expr(f"INTERVAL {int(lookback_days)} DAYS"))
@@ -239,7 +241,7 @@ def skipped_by_high_water(batch_enriched: DataFrame, high_water, column: str = "
     those at or before the stored maximum (none on a first run)."""
     if high_water is None:
         return batch_enriched.where(F.lit(False))
-    return batch_enriched.where(F.col(column) <= F.lit(high_water).cast(batch_enriched.schema[column].dataType))
+    return batch_enriched.where(F.col(column) <= stored_value(high_water, batch_enriched.schema[column].dataType))
 
 
 def backfill_mart_dates_job(spark: SparkSession, tables_dir: str, from_date: str = "2023-12-20",

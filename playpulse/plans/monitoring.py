@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +29,11 @@ def landing_arrivals_hourly(landing: DataFrame) -> DataFrame:
 
     All buckets share one calendar, from the first arrival's hour to the last one's.
     """
-    first, last = landing.agg(F.min("last_modified"), F.max("last_modified")).first()
-    if first is None:
-        hours = date_spine(landing.sparkSession, "hour", "2000-01-01", "2000-01-01")
-    else:
-        start = first.replace(minute=0, second=0, microsecond=0)
-        hours = date_spine(landing.sparkSession, "hour", start, last + dt.timedelta(microseconds=1))
     hour = F.date_trunc("hour", "last_modified").cast("timestamp_ntz").alias("date_hour")
+    # As text, so that the time zone of this machine plays no part.
+    after_last = F.timestamp_add("HOUR", F.lit(1), F.max(hour))
+    first, last = landing.agg(F.min(hour).cast("string"), after_last.cast("string")).first()
+    hours = date_spine(landing.sparkSession, "hour", first or "2000-01-01", last or "2000-01-01")
     objects = landing.groupBy("bucket", hour).agg(F.count(F.lit(1)).alias("objects"))
     records = kept_lines(landing).groupBy("bucket", hour).agg(F.count(F.lit(1)).alias("records"))
     # Every bucket needs each hour: a few buckets, each given the whole calendar.
