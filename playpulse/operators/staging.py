@@ -46,11 +46,11 @@ def stage_events(raw: DataFrame, name: str = "activity_exit") -> DataFrame:
             ))
 
 
-def stage_users(raw: DataFrame) -> DataFrame:
-    """Id, country and the five lifecycle times as TIMESTAMP_NTZ; children are dropped."""
+def stage_users(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Id, country and the five lifecycle times as TIMESTAMP_NTZ; children are dropped. `carry` columns are passed through."""
     return raw.select(
         F.col("user_id"), F.col("country_code"),
-        *[strict_timestamp(F.col(c), c).alias(c) for c in USER_TIME_COLUMNS])
+        *[strict_timestamp(F.col(c), c).alias(c) for c in USER_TIME_COLUMNS], *carry)
 
 
 def stage_activities(raw: DataFrame) -> DataFrame:

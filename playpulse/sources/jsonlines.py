@@ -28,15 +28,18 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
+def is_one_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object; the parser alone would take its first object and ignore what follows."""
+    return F.coalesce(line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1), F.lit(False))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """Add a struct column `j` holding the line parsed with `schema`, null when the
     line is not exactly one JSON object; one that the schema can't hold leaves
     `j._corrupt_record` set."""
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
     line = F.col(line_col)
-    # The parser alone would take a line's first object and ignore what follows it.
-    one_object = line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
-    return lines.withColumn("j", F.when(one_object, F.from_json(line, _with_corrupt(schema), opts)))
+    return lines.withColumn("j", F.when(is_one_object(line), F.from_json(line, _with_corrupt(schema), opts)))
 
 
 def _time_ok(text: Column) -> Column:
@@ -88,7 +91,7 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("j.user_id").isNull(), F.lit("missing_user_id"))
               .when(bad_time, F.lit("bad_timestamp")))
     return p.select(*[F.col(f"j.{f}").alias(f) for f in schemas.APP_USERS.fieldNames()],
-                    *[c for c in ("object_key",) if c in lines.columns], "line", reason.alias("reason"))
+                    *[c for c in ("object_key", "last_modified", "line_no") if c in lines.columns], "line", reason.alias("reason"))
 
 
 def parse_activity_lines(lines: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col(f"j.{CORRUPT}").isNotNull() | F.col("j").isNull(), F.lit("malformed_json"))
               .when(F.col("j.activity_id").isNull(), F.lit("missing_activity_id")))
     return p.select(*[F.col(f"j.{f}").alias(f) for f in schemas.ACTIVITIES.fieldNames()],
-                    *[c for c in ("object_key",) if c in lines.columns], "line", reason.alias("reason"))
+                    *[c for c in ("object_key", "last_modified", "line_no") if c in lines.columns], "line", reason.alias("reason"))
 
 
 def good(parsed: DataFrame, columns: list[str]) -> DataFrame:
