@@ -29,10 +29,12 @@ from playpulse.llm.scratch import read_table
 #: How texts are split before their pieces are encoded; merges never cross these borders.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-MAX_STATES = 200_000  # states one worker keeps; beyond it they are worked out anew
-MAX_WORDS = 500_000  # encoded pieces one worker keeps
+MAX_STATES = 100_000  # states one worker keeps; beyond it they are worked out anew
+MAX_WORDS = 300_000  # encoded pieces one worker keeps
 IDS_PER_STEP = 1 << 16  # ids decoded at once
 LOOK_AHEAD = 1024  # bytes read before certain tokens are put out
+ID_BITS = 24  # of a token's id where it shares a number with something else
+NO_TOKEN = (1 << ID_BITS) - 1
 ROOT = 0
 NEVER = 1 << 62
 
@@ -59,14 +61,17 @@ class Transducer:
             self.token_at[node] = rank
         self.inner = {key >> 8 for key in self.next_node}
         self.edges: dict[int, tuple[list, list]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        """Start with the first state only: no token yet, none under way."""
-        self.states: list[tuple] = [((ROOT, None),)]
+        """Start with the first state only: no token yet, none under way.
+
+        A state is its open ways, each a node and the token before it in one number.
+        """
+        self.states: list[tuple[int, ...]] = [(ROOT << ID_BITS | NO_TOKEN,)]
         self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, int]] = {}
+        self.steps: dict[int, int] = {}  # (state, byte) -> (new state, last token)
+        self.neighbours: dict[int, bool] = {}
 
     def _edges(self, token: int) -> tuple[list, list]:
         """(token, rank of the merge that uses it up) of all tokens that stand at the left and at the right end while this one is formed."""
@@ -86,7 +91,7 @@ class Transducer:
 
     def may_follow(self, before: int, token: int) -> bool:
         """Whether merging leaves the two tokens apart: no pair across their border is joined before either half is used up."""
-        key = before, token
+        key = before << ID_BITS | token
         found = self.neighbours.get(key)
         if found is None:
             found = True
@@ -99,24 +104,24 @@ class Transducer:
             self.neighbours[key] = found
         return found
 
-    def _step(self, state: int, byte: int) -> tuple[int, int]:
-        """The state after one more byte, and the last token if the word ended there."""
+    def _step(self, state: int, byte: int) -> int:
+        """The state after one more byte, and the last token if the word ended there, in one number."""
         ways, last = [], None
-        for node, before in self.states[state]:
-            after = self.next_node.get(node << 8 | byte)
+        for way in self.states[state]:
+            after, before = self.next_node.get(way >> ID_BITS << 8 | byte), way & NO_TOKEN
             if after is None:
                 continue
             if after in self.inner:
-                ways.append((after, before))
+                ways.append(after << ID_BITS | before)
             if last is None:
                 token = self.token_at.get(after)
-                if token is not None and (before is None or self.may_follow(before, token)):
+                if token is not None and (before == NO_TOKEN or self.may_follow(before, token)):
                     last = token
-        new = (*ways, (ROOT, last))
+        new = (*ways, ROOT << ID_BITS | last)
         if new not in self.numbers:
             self.numbers[new] = len(self.states)
             self.states.append(new)
-        return self.numbers[new], last
+        return self.numbers[new] << ID_BITS | last
 
     def _way_to(self, end: int, last: list[int]) -> list[int]:
         """Where the tokens end that lead to a place, the last one first."""
@@ -139,37 +144,43 @@ class Transducer:
                 step = steps.get(key)
                 if step is None:
                     step = steps[key] = self._step(state, byte)
-                state, token = step
-                last.append(token)
+                state = step >> ID_BITS
+                last.append(step & NO_TOKEN)
             certain = self._way_to(len(last), last)
             if first + LOOK_AHEAD < len(word):
                 # Tokens are certain up to the last place that all ways still open have in common.
-                for node, _ in self.states[state]:
-                    other = set(self._way_to(len(last) - self.depth[node], last))
+                for way in self.states[state]:
+                    other = set(self._way_to(len(last) - self.depth[way >> ID_BITS], last))
                     certain = [end for end in certain if end in other]
             ids += [last[end - 1] for end in reversed(certain)]
             del last[: certain[0] if certain else 0]
         return ids
 
 
+class KnownWords(dict):
+    """Ids of the pieces met so far, as 32-bit integers; a new piece is encoded when it is asked for."""
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+        return ids
+
+
 class Encoder:
     """Encodes whole texts and remembers the ids of pieces it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords(Transducer(ranks))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as 32-bit integers; a null is an empty text."""
-        pieces, known = self.split(text or ""), self.known
-        new = set(pieces).difference(known)
-        if len(known) + len(new) > MAX_WORDS:
-            known.clear()
-            new = set(pieces)
-        for piece in new:
-            known[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, self.split(text or "")))
 
 
 def decode(ids: np.ndarray, tokens: list[bytes]) -> Iterator[str]:
