@@ -27,18 +27,34 @@ from pyspark.sql import functions as F
 from playpulse.llm.scratch import read_table
 
 #: How texts are split before their pieces are encoded; merges never cross these borders.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Letters are tried first as they are most frequent, which splits no text differently.
+SPLIT_PATTERN = r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 
-MAX_STATES = 100_000  # states one worker keeps; beyond it they are worked out anew
+MAX_STATES = 150_000  # states one worker keeps; beyond it they are worked out anew
 MAX_WORDS = 300_000  # encoded pieces one worker keeps
 IDS_PER_STEP = 1 << 16  # ids decoded at once
 LOOK_AHEAD = 1024  # bytes read before certain tokens are put out
 ID_BITS = 24  # of a token's id where it shares a number with something else
 NO_TOKEN = (1 << ID_BITS) - 1
+STATE_BITS = 38  # of a state's number and the byte after it
+STATE = (1 << STATE_BITS) - 1
 ROOT = 0
 NEVER = 1 << 62
 
 
+class Steps(dict):
+    """(state, byte) -> (last token, new state), each pair in one number; a step is worked out when it is first taken."""
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, key: int) -> int:
+        state, last = self.transducer.step(key >> 8, key & 0xFF)
+        found = self[key] = last << STATE_BITS | state << 8
+        return found
+
+
 class Transducer:
     """Reads the bytes of a word and writes its token ids, as merging by rank gives them.
 
@@ -70,7 +86,7 @@ class Transducer:
         """
         self.states: list[tuple[int, ...]] = [(ROOT << ID_BITS | NO_TOKEN,)]
         self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, int] = {}  # (state, byte) -> (new state, last token)
+        self.steps = Steps(self)
         self.neighbours: dict[int, bool] = {}
 
     def _edges(self, token: int) -> tuple[list, list]:
@@ -104,8 +120,8 @@ class Transducer:
             self.neighbours[key] = found
         return found
 
-    def _step(self, state: int, byte: int) -> int:
-        """The state after one more byte, and the last token if the word ended there, in one number."""
+    def step(self, state: int, byte: int) -> tuple[int, int]:
+        """The state after one more byte, and the last token if the word ended there."""
         ways, last = [], None
         for way in self.states[state]:
             after, before = self.next_node.get(way >> ID_BITS << 8 | byte), way & NO_TOKEN
@@ -121,7 +137,7 @@ class Transducer:
         if new not in self.numbers:
             self.numbers[new] = len(self.states)
             self.states.append(new)
-        return self.numbers[new] << ID_BITS | last
+        return self.numbers[new], last
 
     def _way_to(self, end: int, last: list[int]) -> list[int]:
         """Where the tokens end that lead to a place, the last one first."""
@@ -137,19 +153,15 @@ class Transducer:
             return [self.ranks[word]]
         if len(self.states) > MAX_STATES:
             self._forget()
-        ids, last, state, steps = [], [], 0, self.steps
+        ids, last, step, steps = [], [], 0, self.steps
         for first in range(0, len(word), LOOK_AHEAD):
             for byte in word[first: first + LOOK_AHEAD]:
-                key = state << 8 | byte
-                step = steps.get(key)
-                if step is None:
-                    step = steps[key] = self._step(state, byte)
-                state = step >> ID_BITS
-                last.append(step & NO_TOKEN)
+                step = steps[step & STATE | byte]
+                last.append(step >> STATE_BITS)
             certain = self._way_to(len(last), last)
             if first + LOOK_AHEAD < len(word):
                 # Tokens are certain up to the last place that all ways still open have in common.
-                for way in self.states[state]:
+                for way in self.states[(step & STATE) >> 8]:
                     other = set(self._way_to(len(last) - self.depth[way >> ID_BITS], last))
                     certain = [end for end in certain if end in other]
             ids += [last[end - 1] for end in reversed(certain)]

@@ -118,17 +118,19 @@ def test_cuts_between_characters(spark):
     assert fill_middle.fill_in_middle(docs.limit(0)).count() == 0
 
 
+#: The split pattern as it is published with the vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def both_encoders(request):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
-    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     return byte_bpe.Encoder(ranks, byte_bpe.SPLIT_PATTERN), known
 
 
-@pytest.mark.parametrize("letters", ["a", "ab", "aA b", "the in er an", " \n\t", "0123", "=-*", "éàñ日本語 🙂", "\x00\x01\xff\x1c\x85 ", "'st re"])
+@pytest.mark.parametrize("letters", ["a", "ab", "aA b", "the in er an", " \n\t", "0123", "=-*", "éàñ日本語 🙂", "\x00\x01\xff\x1c\x85 ", "'st re", "'rvelmd 1."])
 def test_transducer_merges_like_the_library(both_encoders, letters):
     own, known = both_encoders
     rng = random.Random(letters)
@@ -147,7 +149,7 @@ def test_decoder_waits_for_whole_characters(monkeypatch):
 
 
 def test_documents_are_encoded_and_decoded_whole(odd_docs, no_docs):
-    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
+    known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
     encoded = byte_bpe.encode_texts(odd_docs.withColumn("token_ids", F.lit("mine")), RANKS)
     for r in byte_bpe.decode_ids(encoded, RANKS).collect():
         assert r["token_ids"] == known.encode_ordinary(r["text"] or "")
