@@ -30,8 +30,8 @@ from playpulse.llm.scratch import read_table
 #: Letters are tried first as they are most frequent, which splits no text differently.
 SPLIT_PATTERN = r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 
-MAX_STATES = 150_000  # states one worker keeps; beyond it they are worked out anew
-MAX_WORDS = 300_000  # encoded pieces one worker keeps
+MAX_STATES = 80_000  # states one worker keeps; beyond it they are worked out anew
+MAX_WORDS = 200_000  # encoded pieces one worker keeps
 IDS_PER_STEP = 1 << 16  # ids decoded at once
 LOOK_AHEAD = 1024  # bytes read before certain tokens are put out
 ID_BITS = 24  # of a token's id where it shares a number with something else
