@@ -217,6 +217,23 @@ def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str | Non
     return union_relations(tables, names, source_column_name=source_column_name)
 
 
+def union_across_schemas(spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str | None = None) -> DataFrame:
+    """Union the tables of every catalog schema that matches, labelled by source_schema and source_table.
+
+    All three patterns are LIKE patterns that ignore case; `exclude` leaves out tables. Both labels are
+    in lower case. Temporary views belong to no schema and are never taken."""
+    schema_rx, table_rx = (re.compile(like_to_regex(p), re.IGNORECASE) for p in (schema_pattern, table_pattern))
+    ex = re.compile(like_to_regex(exclude), re.IGNORECASE) if exclude else None
+    schemas = sorted(d.name for d in spark.catalog.listDatabases() if schema_rx.match(d.name))
+    found = [(schema, t.name) for schema in schemas for t in sorted(spark.catalog.listTables(schema), key=lambda t: t.name)
+             if not t.isTemporary and table_rx.match(t.name) and not (ex and ex.match(t.name))]
+    if not found:
+        raise ValueError(f"no table matches {schema_pattern!r} and {table_pattern!r}")
+    tables = [spark.table(f"`{schema}`.`{name}`").select("*", F.lit(schema.lower()).alias("source_schema"), F.lit(name.lower()).alias("source_table"))
+              for schema, name in found]
+    return union_relations(tables, [name for _, name in found], source_column_name=None)
+
+
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """generated_number from 1 to upper_bound."""
     if upper_bound < 1:

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -231,3 +232,14 @@ def test_column_values_in_a_chosen_order(spark):
     out = reshape.column_value_frequencies(df, "k", order_by=[F.max("v").desc()], max_records=2)
     assert [tuple(r) for r in out.collect()] == [("b", 1), ("c", 1)]
     assert reshape.column_value_frequencies(None, "k", default=["x"]).first()["value"] == "x"
+
+
+def test_union_across_schemas_takes_matching_tables_only(spark):
+    tag = uuid.uuid4().hex[:8]
+    for schema, table, value in [("y1", "Sales_a", 1), ("y1", "sales_backup", 2), ("y2", "sales_b", 3), ("other", "sales_a", 4), ("y2", "costs", 5)]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS t{tag}_{schema}")
+        spark.range(value, value + 1).write.saveAsTable(f"t{tag}_{schema}.{table}")
+    found = reshape.union_across_schemas(spark, f"T{tag}_Y%", "SALES%", exclude="%Backup")
+    assert {tuple(r) for r in found.collect()} == {(1, f"t{tag}_y1", "sales_a"), (3, f"t{tag}_y2", "sales_b")}
+    with pytest.raises(ValueError):
+        reshape.union_across_schemas(spark, f"t{tag}_none%", "%")
