@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.expressions import ratio_half_up
+from playpulse.operators.joins import broadcast_if_small
 
 # White space as Python's str.isspace() defines it: Unicode white space plus
 # the four ASCII separators 0x1C-0x1F.
@@ -101,6 +102,12 @@ def read_bronze(spark, path: str) -> DataFrame:
             .select(F.col("bucket").cast("string").alias("bucket"), F.col("value").alias("line")))
 
 
+def _object_key(path: F.Column, root: str) -> F.Column:
+    """The part of an object's path below the folder that was read."""
+    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).lstrip("/")
+    return F.regexp_replace(path, r"^.*?\Q" + tail + r"\E/", "")
+
+
 def scan_landing_objects(spark, prefix: str, bucket: str | None = None) -> DataFrame:
     """Raw objects under a landing prefix (searched recursively) in the landing
     table's shape: bucket, object_key (path below the prefix), last_modified
@@ -112,13 +119,37 @@ def scan_landing_objects(spark, prefix: str, bucket: str | None = None) -> DataF
     objects = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
                .select("path", F.col("modificationTime").alias("last_modified"),
                        F.decode(F.col("content"), "UTF-8").alias("body")))
-    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).lstrip("/")
-    key = F.regexp_replace(F.col("path"), r"^.*?\Q" + tail + r"\E/", "")
     name = F.lit(bucket) if bucket is not None else F.lit(root.rsplit("/", 1)[-1])
-    return objects.select(name.alias("bucket"), key.alias("object_key"), "last_modified", "body")
+    return objects.select(name.alias("bucket"), _object_key(F.col("path"), root).alias("object_key"), "last_modified", "body")
 
 
 def scan_json_lines(spark, prefix: str) -> DataFrame:
     """Every kept line of every '*.json' object under a prefix, recursively,
-    unparsed: (object_key, line_no, line)."""
-    return kept_lines(scan_landing_objects(spark, prefix)).select("object_key", "line_no", "line")
+    unparsed: (object_key, line_no, line), as `kept_lines` gives them.
+
+    Objects are read line by line and not whole, so one of many gigabytes is split over many
+    tasks. Lines are numbered without moving them: a first pass counts those of each split, which
+    gives a small table, and the second adds what stands before. A byte order mark at an object's
+    start is no part of its first line."""
+    root = prefix.rstrip("/")
+    splits = ["path", "start"]
+    # Ids rise by one from line to line within a split.
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{JSON_SUFFIX}").text(root)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    kept = F.col("line").rlike(HAS_NON_WHITESPACE)
+    counted = lines.groupBy(*splits).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"),
+                                         F.min(F.when(kept, F.col("id"))).alias("first_kept"), F.max(F.when(kept, F.col("id"))).alias("last_kept"))
+    whole = Window.partitionBy("path")
+    before = F.sum("n").over(whole.orderBy("start")) - F.col("n")
+    # What to add to an id for the line's place in its object.
+    placed = counted.withColumn("shift", before - F.col("first_id"))
+    bounds = placed.select(*splits, "shift", F.min(F.col("first_kept") + F.col("shift")).over(whole).alias("top"),
+                           F.max(F.col("last_kept") + F.col("shift")).over(whole).alias("bottom"))
+    place = F.col("id") + F.col("shift")
+    line = F.when(place == F.col("top"), F.regexp_replace("line", rf"(?U)^{_WS}+", "")).otherwise(F.col("line"))
+    line = F.when(place == F.col("bottom"), F.regexp_replace(line, rf"(?U){_WS}+$", "")).otherwise(line)
+    # File paths come with escapes, in which a plus sign is itself.
+    path = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
+    return (lines.where(kept).join(broadcast_if_small(bounds), splits)
+            .select(_object_key(path, root).alias("object_key"), (place - F.col("top")).cast("int").alias("line_no"), line.alias("line")))

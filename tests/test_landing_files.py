@@ -48,3 +48,25 @@ def test_compaction_keeps_buckets_without_lines(spark, scratch_dir):
     mirror = landing.read_bronze(spark, os.path.join(scratch_dir, "mirror"))
     assert [tuple(r) for r in mirror.collect()] == [("raw-users", '{"user_id": "a"}')]
     assert landing.compaction_stats(objs).where(F.col("bucket") == "raw-activities").first().output_bytes == 0
+
+
+def test_large_objects_are_split_over_tasks_and_keep_their_line_numbers(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in box")
+    os.makedirs(os.path.join(folder, "a+b c%20"))
+    bodies = {"a+b c%20/long.json": "\n \n\t {\"n\": 0}\r\n" + "".join(f"{{\"n\": {i}}}\n" + "\n" * (i % 3) for i in range(400)) + "  {\"é\": 1} \x1c\n \n",
+              "one.json": " {} ", "blank.json": " \n\n", "notes.txt": "{}"}
+    for key, body in bodies.items():
+        with open(os.path.join(folder, key), "w", encoding="utf-8", newline="") as out:
+            out.write(body)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "200")
+    try:
+        found = landing.scan_json_lines(spark, folder)
+        tasks = found.where("object_key LIKE '%long.json'").select(F.spark_partition_id()).distinct().count()
+        rows = sorted(tuple(r) for r in found.collect())
+    finally:
+        spark.conf.set(setting, before)
+    whole = landing.kept_lines(landing.scan_landing_objects(spark, folder)).select("object_key", "line_no", "line")
+    assert rows == sorted(tuple(r) for r in whole.collect())
+    assert len(rows) == 403 and tasks > 5
