@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -38,11 +39,21 @@ NOTICES = {
     "licensed under cc by-nc 4.0": "cc-by-nc-notice",
     "licensed under a creative commons attribution": "cc-notice",
     "all rights reserved. no part of this": "proprietary-notice",
+    "this program is free software: you can redistribute it and/or modify it under the terms of the gnu": "gpl-notice",
+    "licensed under the gnu lesser general public license": "lgpl-notice",
+    "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc-notice",
+    "distributed under the boost software license, version 1.0": "bsl-notice",
+    "made available under the terms of the eclipse public license": "epl-notice",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
+    "has waived all copyright and related or neighboring rights to this work": "cc0-notice",
 }
 
 EDIT_SHARE = 12  # one edit allowed for each so many characters of a notice
 
 
+MAX_NOTICES = 10_000  # of a table of notices; every worker keeps them all
+
+
 @dataclass(frozen=True)
 class Notice:
     text: str
@@ -52,18 +63,6 @@ class Notice:
     pattern: regex.Pattern
 
 
-@functools.cache
-def notices() -> tuple[Notice, ...]:
-    out = []
-    for text, label in NOTICES.items():
-        edits = len(text) // EDIT_SHARE
-        cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
-        parts = tuple(text[a:b] for a, b in zip(cuts, cuts[1:]))
-        pattern = regex.compile(f"(?e)(?:{regex.escape(text)}){{e<={edits}}}")
-        out.append(Notice(text, label, edits, parts, pattern))
-    return tuple(out)
-
-
 _UPPER_TO_LOWER = {i: i + 32 for i in range(0x41, 0x5B)}
 
 
@@ -74,12 +73,47 @@ def ascii_lower(text: str) -> str:
 _REFLOWED = regex.compile(r"\s{2,}|[^\S ]")
 
 
-def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
+def read_notices(table: DataFrame, text_col: str = "notice", label_col: str = "label", limit: int = MAX_NOTICES) -> dict[str, str]:
+    """Notices and their labels from a table, for `scan_licenses`.
+
+    Case and the kind and length of white space don't matter. Rows without a text or a label are
+    passed over; of several labels for one text the first in order stays. A table with more
+    than `limit` notices is refused, as all of them go to every worker.
+    """
+    rows = (table.where(F.col(text_col).rlike(r"\S") & F.col(label_col).isNotNull())
+            .groupBy(F.col(text_col).alias("notice")).agg(F.min(label_col).alias("label")).limit(limit + 1).collect())
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} notices")
+    found: dict[str, str] = {}
+    for text, label in sorted((_REFLOWED.sub(" ", ascii_lower(r["notice"])).strip(), r["label"]) for r in rows):
+        found.setdefault(text, label)
+    return found
+
+
+@functools.cache
+def compile_notices(notices: tuple[tuple[str, str], ...]) -> tuple[list[Notice], ahocorasick.Automaton]:
+    """The notices with their parts, and one automaton that finds the parts of all of them in a single pass."""
+    out, owners = [], {}
+    for text, label in notices:
+        edits = len(text) // EDIT_SHARE
+        cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
+        parts = tuple(text[a:b] for a, b in zip(cuts, cuts[1:]))
+        for part in parts:
+            owners.setdefault(part, set()).add(len(out))
+        out.append(Notice(text, label, edits, parts, regex.compile(f"(?e)(?:{regex.escape(text)}){{e<={edits}}}")))
+    automaton = ahocorasick.Automaton()
+    for part, of in owners.items():
+        automaton.add_word(part, (len(part), tuple(of)))
+    automaton.make_automaton()
+    return out, automaton
+
+
+def fuzzy_notices(text: str, notices: tuple[tuple[str, str], ...] = tuple(NOTICES.items())) -> list[tuple[str, int, int, int]]:
     """(label, start, end, edits) of every notice in a lower-cased text, in characters.
 
     White space of any kind and length counts as one space, so reflowing a notice is no edit.
     """
-    found = _notices_in(_REFLOWED.sub(" ", text))
+    found = _notices_in(_REFLOWED.sub(" ", text), notices)
     if not found:
         return []
     runs = np.array([m.span() for m in _REFLOWED.finditer(text)], dtype=np.int64).reshape(-1, 2)
@@ -92,18 +126,20 @@ def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
     return [(label, place(start), place(end), edits) for label, start, end, edits in found]
 
 
-def _notices_in(text: str) -> list[tuple[str, int, int, int]]:
+def _notices_in(text: str, notices: tuple[tuple[str, str], ...]) -> list[tuple[str, int, int, int]]:
+    if not notices:
+        return []
+    compiled, automaton = compile_notices(notices)
+    seeds: dict[int, list[int]] = {}
+    for last, (length, owners) in automaton.iter(text):
+        for owner in owners:
+            seeds.setdefault(owner, []).append(last - length + 1)
     found = set()
-    for notice in notices():
+    for owner, places in seeds.items():
+        notice = compiled[owner]
         reach = len(notice.text) + notice.edits
         windows: list[list[int]] = []
-        seeds = []
-        for part in notice.parts:
-            at = text.find(part)
-            while at >= 0:
-                seeds.append(at)
-                at = text.find(part, at + 1)
-        for at in sorted(seeds):
+        for at in sorted(places):
             start, end = max(0, at - reach), min(len(text), at + reach)
             if windows and start <= windows[-1][1]:
                 windows[-1][1] = end
@@ -129,7 +165,7 @@ def _phrase_hashes() -> list[tuple[str, tuple[np.uint64, ...]]]:
     return [(label, tuple(word_hash(w) for w in phrase.split())) for phrase, label in PHRASES.items()]
 
 
-def _scan(texts: pa.Array) -> pa.Array:
+def _scan(texts: pa.Array, notices: tuple[tuple[str, str], ...]) -> pa.Array:
     rows = []
     for part, data, offsets in chunks(texts):
         words = find_words(data, offsets, LETTERS_DIGITS)
@@ -150,20 +186,23 @@ def _scan(texts: pa.Array) -> pa.Array:
                 "n_words": int(words.bounds[d + 1] - words.bounds[d]), "n_base": len(places),
                 "first_word": min(places, default=None), "last_word": max(places, default=None),
                 "base_labels": sorted({label for _, label in base[d]}),
-                "notices": [dict(zip(("label", "start", "end", "edits"), x)) for x in fuzzy_notices(ascii_lower(text or ""))],
+                "notices": [dict(zip(("label", "start", "end", "edits"), x)) for x in fuzzy_notices(ascii_lower(text or ""), notices)],
             })
     return pa.array(rows, SCAN_TYPE)
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, str] = NOTICES) -> DataFrame:
     """(id, n_words, n_base, first_word, last_word, base_labels, notices) of every row.
 
     `n_base` counts all places of the exact phrases; `notices` lists each verified
-    notice with its span in characters and its number of edits. Null and empty texts
+    notice with its span in characters and its number of edits. `notices` gives other
+    notices to look for, by default NOTICES (see `read_notices` for those of a table). Null and empty texts
     have no words and no places. Repeated rows and null ids stay; other columns are not read.
     """
+    chosen = tuple(notices.items())
+
     def scan(texts: pa.Array) -> pa.Array:
-        return _scan(texts)
+        return _scan(texts, chosen)
 
     found = F.arrow_udf(scan, SCAN_DDL)(F.col(text_col))
     return docs.select(id_col, found.alias("found")).select(id_col, "found.*")
