@@ -30,8 +30,8 @@ from playpulse.llm.scratch import read_table
 #: Letters are tried first as they are most frequent, which splits no text differently.
 SPLIT_PATTERN = r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 
-MAX_STATES = 80_000  # states one worker keeps; beyond it they are worked out anew
-MAX_WORDS = 200_000  # encoded pieces one worker keeps
+MAX_STATES = 300_000  # states one worker keeps; beyond it they are worked out anew
+MAX_WORDS = 400_000  # encoded pieces one worker keeps
 IDS_PER_STEP = 1 << 16  # ids decoded at once
 LOOK_AHEAD = 1024  # bytes read before certain tokens are put out
 ID_BITS = 24  # of a token's id where it shares a number with something else
@@ -65,7 +65,6 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.next_node: dict[int, int] = {}  # (node, byte) of the tree of all tokens' bytes -> node
-        self.token_at: dict[int, int] = {}
         self.depth = [0]
         for token, rank in ranks.items():
             node = ROOT
@@ -74,11 +73,21 @@ class Transducer:
                     self.next_node[key] = len(self.depth)
                     self.depth.append(self.depth[node] + 1)
                 node = self.next_node[key]
-            self.token_at[node] = rank
-        self.inner = {key >> 8 for key in self.next_node}
+        self.token_at: list[int | None] = [None] * len(self.depth)
+        for token, rank in ranks.items():
+            self.token_at[self._node_of(token)] = rank
+        self.inner = bytearray(len(self.depth))  # 1 where longer tokens go on
+        for key in self.next_node:
+            self.inner[key >> 8] = 1
         self.edges: dict[int, tuple[list, list]] = {}
         self._forget()
 
+    def _node_of(self, token: bytes) -> int:
+        node = ROOT
+        for byte in token:
+            node = self.next_node[node << 8 | byte]
+        return node
+
     def _forget(self) -> None:
         """Start with the first state only: no token yet, none under way.
 
@@ -87,10 +96,9 @@ class Transducer:
         self.states: list[tuple[int, ...]] = [(ROOT << ID_BITS | NO_TOKEN,)]
         self.numbers = {self.states[0]: 0}
         self.steps = Steps(self)
-        self.neighbours: dict[int, bool] = {}
 
     def _edges(self, token: int) -> tuple[list, list]:
-        """(token, rank of the merge that uses it up) of all tokens that stand at the left and at the right end while this one is formed."""
+        """(bytes, rank of the merge that uses them up) of all tokens that stand at the left and at the right end while this one is formed."""
         if token not in self.edges:
             whole, parts = self.tokens[token], []
             if len(whole) > 1:
@@ -101,43 +109,40 @@ class Transducer:
             sides = []
             for end in (0, -1):
                 below = self._edges(self.ranks[parts[end]])[end] if parts else []
-                sides.append([(x, min(until, token)) for x, until in below] + [(token, NEVER)])
+                sides.append([(x, min(until, token)) for x, until in below] + [(whole, NEVER)])
             self.edges[token] = tuple(sides)
         return self.edges[token]
 
     def may_follow(self, before: int, token: int) -> bool:
         """Whether merging leaves the two tokens apart: no pair across their border is joined before either half is used up."""
-        key = before << ID_BITS | token
-        found = self.neighbours.get(key)
-        if found is None:
-            found = True
-            for left, left_until in self._edges(before)[1]:
-                for right, right_until in self._edges(token)[0]:
-                    # Of equal ranks the left pair is joined first.
-                    rank = self.ranks.get(self.tokens[left] + self.tokens[right], NEVER)
-                    if rank < left_until and rank <= right_until and rank != NEVER:
-                        found = False
-            self.neighbours[key] = found
-        return found
+        rank_of, rights = self.ranks.get, self._edges(token)[0]
+        for left, left_until in self._edges(before)[1]:
+            for right, right_until in rights:
+                # Of equal ranks the left pair is joined first.
+                rank = rank_of(left + right)
+                if rank is not None and rank < left_until and rank <= right_until:
+                    return False
+        return True
 
     def step(self, state: int, byte: int) -> tuple[int, int]:
         """The state after one more byte, and the last token if the word ended there."""
-        ways, last = [], None
+        ways, last, next_node, inner = [], None, self.next_node.get, self.inner
         for way in self.states[state]:
-            after, before = self.next_node.get(way >> ID_BITS << 8 | byte), way & NO_TOKEN
+            after = next_node(way >> ID_BITS << 8 | byte)
             if after is None:
                 continue
-            if after in self.inner:
+            before = way & NO_TOKEN
+            if inner[after]:
                 ways.append(after << ID_BITS | before)
             if last is None:
-                token = self.token_at.get(after)
+                token = self.token_at[after]
                 if token is not None and (before == NO_TOKEN or self.may_follow(before, token)):
                     last = token
         new = (*ways, ROOT << ID_BITS | last)
-        if new not in self.numbers:
-            self.numbers[new] = len(self.states)
+        number = self.numbers.setdefault(new, len(self.states))
+        if number == len(self.states):
             self.states.append(new)
-        return self.numbers[new], last
+        return number, last
 
     def _way_to(self, end: int, last: list[int]) -> list[int]:
         """Where the tokens end that lead to a place, the last one first."""
@@ -233,6 +238,11 @@ def _ship(spark: SparkSession, ranks_path: str) -> str:
     return os.path.basename(ranks_path)
 
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    bounds = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """All rows and columns of `docs`, and `token_ids`: array<int>, the ids of the whole text.
 
@@ -243,9 +253,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", patte
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(name, pattern)
-        ids = [encoder.encode(text) for text in texts.to_pylist()]
-        bounds = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+        return _id_lists([encoder.encode(text.as_py()) for text in texts])
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text_col)))
 
@@ -264,11 +272,29 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
     return docs.withColumn("decoded", F.arrow_udf(decode_lists, "string").asNondeterministic()(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """All rows and columns of `docs`, the `token_ids` of `encode_texts`, and `decoded`, the text that those ids stand for.
+
+    Each text passes one Python worker once, so this takes less memory than `decode_ids` after `encode_texts`.
+    """
+    name = _ship(docs.sparkSession, ranks_path)
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, tokens = _encoder(name, pattern), _tokens(name)
+        ids = [encoder.encode(text.as_py()) for text in texts]
+        decoded = pa.array(("".join(decode(np.frombuffer(x, dtype="<i4"), tokens)) for x in ids), pa.string())
+        return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
+
+    found = F.arrow_udf(both, "struct<token_ids:array<int>,decoded:string>").asNondeterministic()
+    docs = docs.withColumn("token_ids", found(F.col(text_col)))
+    return docs.withColumns({"token_ids": F.col("token_ids.token_ids"), "decoded": F.col("token_ids.decoded")})
+
+
 def encode_and_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text decoded from them."""
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    docs = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks_path)
-    return decode_ids(docs, ranks_path).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, ranks_path).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -150,8 +150,11 @@ def test_decoder_waits_for_whole_characters(monkeypatch):
 
 def test_documents_are_encoded_and_decoded_whole(odd_docs, no_docs):
     known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
-    encoded = byte_bpe.encode_texts(odd_docs.withColumn("token_ids", F.lit("mine")), RANKS)
-    for r in byte_bpe.decode_ids(encoded, RANKS).collect():
+    docs = odd_docs.withColumns({"token_ids": F.lit("mine"), "decoded": F.lit("mine")})
+    apart, at_once = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, RANKS), RANKS), byte_bpe.encode_and_decode(docs, RANKS)
+    assert apart.columns == at_once.columns == docs.columns
+    for r in [*apart.collect(), *at_once.collect()]:
         assert r["token_ids"] == known.encode_ordinary(r["text"] or "")
         assert r["decoded"] == (r["text"] or "")
     assert byte_bpe.decode_ids(byte_bpe.encode_texts(no_docs, RANKS), RANKS).count() == 0
+    assert byte_bpe.encode_and_decode(no_docs, RANKS).count() == 0
