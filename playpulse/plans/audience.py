@@ -22,24 +22,29 @@ def engagement_summary(enriched: DataFrame) -> DataFrame:
     """Plays, seconds, completion rate and distinct accounts per period and segment.
 
     One row per grain (day, week from Monday, month, year), period_start, dimension ('all' or a
-    segment column of the mart) and value; a null value is a segment of its own. Events are
-    summed per day, segment and account before they are copied to the longer periods, so an
-    event is copied once for each dimension and not for each grain, and the accounts of a large
-    segment are counted by many tasks.
+    segment column of the mart) and value; a null value is a segment of its own. An account's
+    events in a segment are put in order of date, so that its first one in each day, week, month
+    and year can be marked. The marks are then summed per day and the days per period: events are
+    moved once for each dimension and never copied to the longer periods.
     """
     dimensions = F.array(F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")),
                          *(F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in MART_KEYS if c != "date"))
-    daily = (enriched.select("date", "user_id", "duration_seconds", "completed_flag", F.inline(dimensions))
-             .groupBy("date", "dimension", "value", "user_id")
-             .agg(F.count(F.lit(1)).alias("plays"), seconds_sum(F.col("duration_seconds")).alias("seconds"),
-                  F.count_if("completed_flag").alias("completed")))
-    periods = F.array(*(F.struct(F.lit(g).alias("grain"), F.to_date(F.date_trunc(g, "date")).alias("period_start")) for g in GRAINS))
+    # Events without an account are no one's first, so they needn't meet in one task.
+    apart = F.when(F.col("user_id").isNull(), F.xxhash64(*enriched.columns)).alias("apart")
+    events = enriched.select("date", "user_id", apart, "duration_seconds", "completed_flag", F.inline(dimensions))
+    in_order = Window.partitionBy("user_id", "apart", "dimension", "value").orderBy("date")
+    events = events.withColumns({"before": F.lag("date").over(in_order), "first": F.lag(F.lit(1)).over(in_order).isNull()})
+    start = lambda day, grain: F.col(day) if grain == "day" else F.trunc(day, grain)
+    joins = lambda grain: F.col("user_id").isNotNull() & (F.col("first") | ~start("date", grain).eqNullSafe(start("before", grain)))
+    daily = (events.groupBy("date", "dimension", "value")
+             .agg(F.count(F.lit(1)).alias("plays"), seconds_sum(F.col("duration_seconds")).alias("seconds"), F.count_if("completed_flag").alias("completed"),
+                  *(F.count_if(joins(g)).alias(f"{g}_accounts") for g in GRAINS)))
+    periods = F.array(*(F.struct(F.lit(g).alias("grain"), start("date", g).alias("period_start"), F.col(f"{g}_accounts").alias("accounts")) for g in GRAINS))
     keys = ["grain", "period_start", "dimension", "value"]
-    sums = [F.sum("plays").alias("plays"), seconds_sum(F.col("seconds")).alias("seconds"), F.sum("completed").alias("completed")]
-    per_account = daily.select("*", F.inline(periods)).groupBy(*keys, "user_id").agg(*sums)
-    return per_account.groupBy(*keys).agg(*sums, F.count("user_id").alias("active_accounts")).select(
-        *keys, F.col("plays").alias("activities_played"), F.col("seconds").cast("double").alias("total_time_spent"),
-        ratio_half_up(F.col("completed"), F.col("plays"), 3).alias("completion_rate"), "active_accounts")
+    return (daily.select("dimension", "value", "plays", "seconds", "completed", F.inline(periods)).groupBy(*keys)
+            .agg(F.sum("plays").alias("activities_played"), seconds_sum(F.col("seconds")).cast("double").alias("total_time_spent"),
+                 ratio_half_up(F.sum("completed"), F.sum("plays"), 3).alias("completion_rate"), F.sum("accounts").alias("active_accounts"))
+            .select(*keys, "activities_played", "total_time_spent", "completion_rate", "active_accounts"))
 
 
 def registration_retention_weekly(users: DataFrame, events: DataFrame) -> DataFrame:

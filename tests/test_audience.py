@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -33,6 +34,22 @@ def test_summary_counts_an_account_once_a_period_and_keeps_null_segments(spark):
     assert found["month", day(2, 1), "country_code", "ES"] == (1, None, 1.0, 0)
 
 
+def test_summary_moves_events_once_whatever_the_number_of_periods(spark):
+    columns = ["user_id", "country_code", "os_name", "os_version", "app_version", "subscription_status", "activity_type", "collection_id"]
+    events = spark.createDataFrame([], ", ".join(f"{c} string" for c in columns) + ", date date, duration_seconds double, completed_flag boolean")
+    plan = audience.engagement_summary(events)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", plan)) == 1
+
+
+def test_summary_counts_accounts_across_year_ends_and_without_a_date(spark):
+    rows = [("u", dt.date(2024, 12, 30)), ("u", dt.date(2025, 1, 2)), ("v", dt.date(2025, 1, 2)), ("u", None), ("u", None), (None, None)]
+    events = spark.createDataFrame(rows, "user_id string, date date").selectExpr("*", "1.0D AS duration_seconds", "true AS completed_flag", *(
+        f"'x' AS {c}" for c in ("country_code", "os_name", "os_version", "app_version", "subscription_status", "activity_type", "collection_id")))
+    found = {tuple(r)[:2]: r["active_accounts"] for r in audience.engagement_summary(events).where("dimension = 'all'").collect()}
+    assert found["week", dt.date(2024, 12, 30)] == 2 and found["year", dt.date(2024, 1, 1)] == 1 and found["year", dt.date(2025, 1, 1)] == 2
+    assert {found[g, None] for g in audience.GRAINS} == {1}
+
+
 def test_cohorts_have_every_week_up_to_the_last_event(spark):
     at = lambda month, n: dt.datetime(2024, month, n, 12)
     users = spark.createDataFrame([("a", at(1, 3)), ("a", at(1, 20)), ("b", at(1, 7)), ("c", at(1, 22)), ("d", at(2, 20))],
