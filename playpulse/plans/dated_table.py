@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from playpulse.operators.joins import broadcast_if_small
 from playpulse.plans.storage import table_exists
+from playpulse.session import open_partitions
 
 LOG = "version long, restores long, date string, folder string"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null partition value
@@ -72,7 +73,8 @@ class DatedTable:
         """
         folder = uuid.uuid4().hex
         target = f"{self.path}/data/folder={folder}"
-        (rows.select(*self.schema.fieldNames()).hint("rebalance", F.col("date")).write.partitionBy("date").parquet(target))
+        with open_partitions(self.spark):
+            rows.select(*self.schema.fieldNames()).hint("rebalance", F.col("date")).write.partitionBy("date").parquet(target)
         written = date_names(self.spark.read.schema(self.schema).parquet(target))
         kept = {} if dates is None else {d: f for d, f in self._folders().items() if d not in dates}
         return self._add_version(kept | {date: folder for date in written})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse import schemas
-from playpulse.session import new_run_root
+from playpulse.session import new_run_root, open_partitions
 from playpulse.sources import jsonlines
 from playpulse.sources.files import land_raw_json, load_csv_seed, read_json_lines
 from playpulse.sources.landing import compact_landing_objects, compaction_stats, kept_lines
@@ -27,8 +27,8 @@ def store_parsed(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame, Da
     the quarantine keeps where each bad line came from and why.
     """
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    (parsed.withColumn("status", status).write.mode("overwrite")
-     .partitionBy("status").parquet(path))
+    with open_partitions(parsed.sparkSession):
+        parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
     schema = T.StructType(parsed.schema.fields + [T.StructField("status", T.StringType())])
     stored = parsed.sparkSession.read.schema(schema).parquet(path)
     return (stored, stored.where(F.col("status") == "good").drop("status"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playpulse.session import open_partitions
 
 def write_partitioned(df: DataFrame, path: str, column: str = "date", replace: str = "dates") -> None:
     """Write `df` as Parquet partitioned by `column`.
@@ -30,9 +31,10 @@ def write_partitioned(df: DataFrame, path: str, column: str = "date", replace: s
     """
     if replace not in ("dates", "all", "none"):
         raise ValueError("replace must be 'dates', 'all' or 'none'")
-    (df.hint("rebalance", F.col(column)).write.mode("append" if replace == "none" else "overwrite")
-     .option("partitionOverwriteMode", "dynamic" if replace == "dates" else "static")
-     .partitionBy(column).parquet(path))
+    with open_partitions(df.sparkSession):
+        (df.hint("rebalance", F.col(column)).write.mode("append" if replace == "none" else "overwrite")
+         .option("partitionOverwriteMode", "dynamic" if replace == "dates" else "static")
+         .partitionBy(column).parquet(path))
 
 
 def write_by_date(df: DataFrame, path: str, replace: str = "dates") -> None:

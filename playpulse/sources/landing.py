@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.expressions import ratio_half_up
 from playpulse.operators.joins import broadcast_if_small
+from playpulse.session import open_partitions
 
 # White space as Python's str.isspace() defines it: Unicode white space plus
 # the four ASCII separators 0x1C-0x1F.
@@ -91,9 +92,10 @@ def compact_landing_objects(landing: DataFrame, dest: str, mirror: str | None =
 
 
 def _write_bronze(lines: DataFrame, path: str) -> None:
-    (lines.select("line", "bucket").hint("rebalance", F.col("bucket")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-     .partitionBy("bucket").text(path))
+    with open_partitions(lines.sparkSession):
+        (lines.select("line", "bucket").hint("rebalance", F.col("bucket")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+         .partitionBy("bucket").text(path))
 
 
 def read_bronze(spark, path: str) -> DataFrame:
