@@ -157,7 +157,7 @@ def erase_accounts(accounts: DataFrame, events: DatedTable, mart: DatedTable, ot
             kept = table.read(dates=dates).join(listed, erased, "left_anti")
             if table is events:
                 mart.replace(daily_engagement(kept), dates)
-            table.replace(kept, dates)
+            table.replace(kept, dates, by_date=True)
     (spark.createDataFrame(lost, "table_name string, rows_erased long").withColumn("erased_at", F.localtimestamp())
      .coalesce(1).write.mode("append").parquet(audit_path))
     return mart.read()

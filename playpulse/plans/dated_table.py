@@ -65,16 +65,18 @@ class DatedTable:
         self.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return version
 
-    def replace(self, rows: DataFrame, dates: set[str] | None = None) -> int:
+    def replace(self, rows: DataFrame, dates: set[str] | None = None, by_date: bool = False) -> int:
         """Store `rows` in the place of all rows, or of those of `dates`, and return the new version's number.
 
         Dates of `rows` are always replaced; a listed date without rows is gone afterwards. A
-        large date is written by several tasks.
+        large date is written by several tasks. With `by_date`, `rows` are filtered or changed rows
+        of this table, whose files hold one date each: they are written where they are read, without a shuffle.
         """
         folder = uuid.uuid4().hex
         target = f"{self.path}/data/folder={folder}"
         with open_partitions(self.spark):
-            rows.select(*self.schema.fieldNames()).hint("rebalance", F.col("date")).write.partitionBy("date").parquet(target)
+            rows = rows.select(*self.schema.fieldNames())
+            (rows if by_date else rows.hint("rebalance", F.col("date"))).write.partitionBy("date").parquet(target)
         written = date_names(self.spark.read.schema(self.schema).parquet(target))
         kept = {} if dates is None else {d: f for d, f in self._folders().items() if d not in dates}
         return self._add_version(kept | {date: folder for date in written})

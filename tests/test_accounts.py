@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playpulse.plans import accounts
@@ -72,6 +73,21 @@ def test_erasing_accounts_rewrites_only_their_dates(spark, scratch_dir):
     assert sorted(r["rows_erased"] for r in audit.collect()) == [0, 2] and "user_id" not in audit.columns
 
 
+def test_erasing_writes_stored_dates_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    events, mart = stored(spark, scratch_dir, [("e1", "a", 1), ("e2", "b", 1), ("e3", "b", 2), ("e4", "a", 2)])
+    plans, write = [], DataFrameWriter.partitionBy
+
+    def noted(writer, *columns):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *columns)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "partitionBy", noted)
+        accounts.erase_accounts(spark.createDataFrame([("a",)], "user_id string"), events, mart, {}, f"{scratch_dir}/audit")
+    assert len(plans) == 2 and "REBALANCE" not in plans[1] and "Exchange hashpartitioning(date" not in plans[1]
+    assert sorted(r["event_id"] for r in events.read().collect()) == ["e2", "e3"]
+
+
 def test_corrections_survive_a_stop_between_mart_and_events(spark, scratch_dir, monkeypatch):
     events, mart = stored(spark, scratch_dir, [("e1", "a", 1), ("e2", "b", 1), ("e3", "b", 2)])
     record = spark.createDataFrame([("a", "fr")], "user_id string, country_code string").select(
