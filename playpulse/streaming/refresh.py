@@ -75,7 +75,8 @@ def process_objects(objects: DataFrame, users: DataFrame, activities: DataFrame,
     events = objects.where(F.col("bucket") == EVENTS_BUCKET)
     if events.limit(1).count() == 0:
         return
-    lines = kept_lines(events)
+    # A batch is a few files, so its objects are dealt out for all tasks to share in reading their lines.
+    lines = kept_lines(events.hint("rebalance"))
     # The batch's parsed lines are written once, keyed by batch id: a replay
     # after a restart overwrites the same partition, the bad lines form the
     # quarantine, and the rest of the batch reads from storage, not the source.

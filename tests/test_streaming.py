@@ -1,7 +1,9 @@
 """The streaming build on landing objects made up for this test."""
 
 import datetime as dt
+import glob
 import json
+import random
 
 import pytest
 
@@ -86,3 +88,13 @@ def test_replay_after_a_stop_equals_an_uninterrupted_run(spark, scratch_dir, mon
     mart = {r.date: (r.activities_played, r.total_time_spent) for r in refresh.stored_mart(spark, out).collect()}
     assert mart == {dt.date(2024, 1, 3): (1, 50.0), dt.date(2024, 1, 4): (1, 7.0)}
     assert spark.read.parquet(f"{out}/enriched_state").count() == 2
+
+
+def test_a_batch_in_one_file_is_read_by_many_tasks(spark, scratch_dir):
+    # Unreadable lines, made up for the test.
+    body = lambda: "\n".join(f"{random.getrandbits(4000):x}" for _ in range(1000))
+    objects = _objects(spark, [("raw-events", f"{i}.json", T(2024, 1, 2), body()) for i in range(12)]).coalesce(1)
+    refresh.process_objects(objects, stage_users(spark.createDataFrame([], schemas.APP_USERS)),
+                            stage_activities(spark.createDataFrame([], schemas.ACTIVITIES)), scratch_dir, 0)
+    assert refresh.quarantine(spark, scratch_dir).count() == 12_000
+    assert len(glob.glob(f"{scratch_dir}/parsed/batch_id=0/status=bad/*.parquet")) > 1
