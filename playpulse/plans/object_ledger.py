@@ -58,9 +58,10 @@ def process_new_objects(landing: DataFrame, root: str, run_month: dt.date) -> Da
     ensure_adaptive(spark)
     name = ["bucket", "object_key"]
     new = landing.where(is_json_object()).join(broadcast_if_small(read_ledger(spark, root).select(*name)), name, "left_anti")
-    # Written once, so that the objects' bodies are read once.
+    # Written once, so that the objects' bodies are read once, and dealt out, as new objects often stand
+    # together in few files and all tasks should share in reading their lines.
     work = f"{root}/work/{uuid.uuid4().hex}"
-    new.select(*name, F.col("last_modified").cast("timestamp_ntz").alias("last_modified"), "body").write.parquet(f"{work}/objects")
+    new.select(*name, F.col("last_modified").cast("timestamp_ntz").alias("last_modified"), "body").hint("rebalance").write.parquet(f"{work}/objects")
     objects = spark.read.parquet(f"{work}/objects")
     if objects.isEmpty():
         return read_ledger(spark, root)

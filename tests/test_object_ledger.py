@@ -1,6 +1,8 @@
 """Builds from new objects, on landing objects made up for the tests, stopped at each step."""
 
 import datetime as dt
+import glob
+import random
 import tempfile
 
 import pytest
@@ -85,3 +87,13 @@ def test_a_stopped_run_is_completed_by_the_next(spark, landing, scratch_dir, mon
         assert object_ledger.read_ledger(spark, root).where("run_month = '2024-04-01'").isEmpty()
     object_ledger.process_new_objects(landing, root, dt.date(2024, 4, 1))
     assert contents(spark, root) == whole
+
+
+def test_new_objects_that_stand_in_one_file_are_read_by_many_tasks(spark, scratch_dir):
+    # Unreadable lines, made up for the test.
+    line = lambda: f"{random.getrandbits(4000):x}"
+    rows = [("raw-events", f"{i}.json", dt.datetime(2024, 3, 1), "\n".join(line() for _ in range(1000))) for i in range(12)]
+    landing = spark.createDataFrame(rows, "bucket string, object_key string, last_modified timestamp_ntz, body string").coalesce(1)
+    ledger = object_ledger.process_new_objects(landing, scratch_dir, dt.date(2024, 3, 1))
+    assert {(r["records"], r["quarantined"]) for r in ledger.collect()} == {(1000, 1000)}
+    assert len(glob.glob(f"{scratch_dir}/work/*/objects/*.parquet")) > 1
