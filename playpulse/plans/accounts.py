@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,20 +145,25 @@ def erase_accounts(accounts: DataFrame, events: DatedTable, mart: DatedTable, ot
     the erased rows until their files are removed.
     """
     spark = accounts.sparkSession
-    listed = broadcast_if_small(accounts.where("user_id IS NOT NULL").select(F.col("user_id").alias("__user")).distinct())
-    erased = F.col("user_id") == F.col("__user")
-    lost = []
-    # The enriched events last, as the mart's dates are found through them.
-    for name, table in [*others.items(), ("enriched_events", events)]:
-        per_date = table.read().join(listed, erased, "left_semi").groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-        found = per_date.select(F.col("date"), "n").collect()  # one row a stored date
-        dates = date_names(spark.createDataFrame(found, per_date.schema)) if found else set()
-        lost.append((name, sum(r["n"] for r in found)))
-        if dates:
-            kept = table.read(dates=dates).join(listed, erased, "left_anti")
-            if table is events:
-                mart.replace(daily_engagement(kept), dates)
-            table.replace(kept, dates, by_date=True)
+    # Each table is searched and rewritten with the list, so it is worked out once. It waits on disk, where it takes no memory from the joins.
+    ids = accounts.where("user_id IS NOT NULL").select(F.col("user_id").alias("__user")).distinct().persist(StorageLevel.DISK_ONLY)
+    try:
+        listed = broadcast_if_small(ids)
+        erased = F.col("user_id") == F.col("__user")
+        lost = []
+        # The enriched events last, as the mart's dates are found through them.
+        for name, table in [*others.items(), ("enriched_events", events)]:
+            per_date = table.read().join(listed, erased, "left_semi").groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+            found = per_date.select(F.col("date"), "n").collect()  # one row a stored date
+            dates = date_names(spark.createDataFrame(found, per_date.schema)) if found else set()
+            lost.append((name, sum(r["n"] for r in found)))
+            if dates:
+                kept = table.read(dates=dates).join(listed, erased, "left_anti")
+                if table is events:
+                    mart.replace(daily_engagement(kept), dates)
+                table.replace(kept, dates, by_date=True)
+    finally:
+        ids.unpersist()
     (spark.createDataFrame(lost, "table_name string, rows_erased long").withColumn("erased_at", F.localtimestamp())
      .coalesce(1).write.mode("append").parquet(audit_path))
     return mart.read()

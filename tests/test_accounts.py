@@ -73,6 +73,19 @@ def test_erasing_accounts_rewrites_only_their_dates(spark, scratch_dir):
     assert sorted(r["rows_erased"] for r in audit.collect()) == [0, 2] and "user_id" not in audit.columns
 
 
+def test_erasing_works_out_its_list_once(spark, scratch_dir):
+    events, mart = stored(spark, scratch_dir, [("e1", "a", 1), ("e2", "b", 1), ("e3", "c", 2), ("e4", None, 2)])
+    others = {"accounts": DatedTable(spark, f"{scratch_dir}/accounts", spark.createDataFrame([], "user_id string, date date").schema)}
+    others["accounts"].replace(events.read().select("user_id", "date"))
+    seen = spark.sparkContext.accumulator(0)
+    due = F.udf(lambda user: seen.add(1) or True, "boolean")
+    listed = spark.createDataFrame([("a",), ("a",), ("c",), (None,), ("nobody",)], "user_id string").where(due("user_id"))
+    left = accounts.erase_accounts(listed, events, mart, others, f"{scratch_dir}/audit")
+    assert 0 < seen.value <= 5
+    assert sorted((r["date"].day, r["activities_played"]) for r in left.collect()) == [(1, 1), (2, 1)]
+    assert sorted(r["user_id"] or "" for r in others["accounts"].read().collect()) == ["", "b"]
+
+
 def test_erasing_writes_stored_dates_without_a_shuffle(spark, scratch_dir, monkeypatch):
     events, mart = stored(spark, scratch_dir, [("e1", "a", 1), ("e2", "b", 1), ("e3", "b", 2), ("e4", "a", 2)])
     plans, write = [], DataFrameWriter.partitionBy
