@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.operators.joins import broadcast_if_small
-from playpulse.plans.storage import table_exists
+from playpulse.plans.storage import NO_DATE, stored_dates, table_exists
 from playpulse.session import open_partitions
 
 LOG = "version long, restores long, date string, folder string"
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null partition value
 
 
 class DatedTable:
@@ -77,7 +76,7 @@ class DatedTable:
         with open_partitions(self.spark):
             rows = rows.select(*self.schema.fieldNames())
             (rows if by_date else rows.hint("rebalance", F.col("date"))).write.partitionBy("date").parquet(target)
-        written = date_names(self.spark.read.schema(self.schema).parquet(target))
+        written = stored_dates(self.spark.read.schema(self.schema).parquet(target))
         kept = {} if dates is None else {d: f for d, f in self._folders().items() if d not in dates}
         return self._add_version(kept | {date: folder for date in written})
 
@@ -107,4 +106,4 @@ class DatedTable:
 
 def date_names(rows: DataFrame) -> set[str]:
     """The dates of these rows, as their folders are named."""
-    return {r[0] or _NO_DATE for r in rows.select(F.col("date").cast("string")).distinct().collect()}
+    return {r[0] or NO_DATE for r in rows.select(F.col("date").cast("string")).distinct().collect()}

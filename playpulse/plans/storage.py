@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from playpulse.session import open_partitions
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null partition value
+
+
 def write_partitioned(df: DataFrame, path: str, column: str = "date", replace: str = "dates") -> None:
     """Write `df` as Parquet partitioned by `column`.
 
@@ -84,6 +87,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def stored_dates(table: DataFrame, column: str = "date") -> set[str]:
+    """The dates by which a table's files are stored, as their folders are named. No file is opened, so a date may have been left without rows."""
+    folders = (file.rsplit("/", 2)[-2] for file in table.inputFiles())
+    return {folder.removeprefix(f"{column}=") for folder in folders if folder.startswith(f"{column}=")}
+
+
 def read_by_date(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A date-partitioned table read with a declared schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from playpulse.plans import accounts
+from playpulse.plans import accounts, dated_table
 from playpulse.plans.dated_table import DatedTable
 from playpulse.plans.mart import daily_engagement
 from playpulse.schemas import ENRICHED, MART
@@ -115,6 +115,15 @@ def test_corrections_survive_a_stop_between_mart_and_events(spark, scratch_dir,
     assert accounts.restate_changed_accounts(events, mart, record, f"{scratch_dir}/c3").count() == 0
 
 
+def test_replacing_dates_does_not_read_the_written_rows(spark, scratch_dir, monkeypatch):
+    table = DatedTable(spark, f"{scratch_dir}/t", spark.createDataFrame([], "k string, date date").schema)
+    monkeypatch.setattr(dated_table, "date_names", lambda rows: pytest.fail("the rows were read for their dates"))
+    table.replace(spark.createDataFrame([("a", dt.date(2024, 1, 1)), ("b", dt.date(2024, 1, 1)), ("n", None)], "k string, date date"))
+    assert sorted(r["k"] for r in table.read(dates={"2024-01-01"}).collect()) == ["a", "b"]
+    table.replace(table.read().where("k = 'b'"), {"2024-01-01"}, by_date=True)
+    assert sorted(r["k"] for r in table.read().collect()) == ["b", "n"]
+
+
 def test_a_stopped_write_leaves_the_last_version_and_versions_can_be_restored(spark, scratch_dir, monkeypatch):
     table = DatedTable(spark, f"{scratch_dir}/t", spark.createDataFrame([], "k string, date date").schema)
     rows = lambda *r: spark.createDataFrame([(k, d and dt.date(2024, 1, d)) for k, d in r], "k string, date date")
