late_events_missed_by_high_water: enrich each audited batch once

Symptom: An audited load joined every batch to users and activities twice, for the audit and for the load.
Evidence: Spark's event log over the sf0.1 tables shows app_events read 13 times for seven batches, 1,549,000 of 2,180,940 rows read.
Fix: The enriched batch is stored before the audit, and the load selects from those files without writing a copy of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 794 s, shuffle 2.68 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 5.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2844 -> 2262 s, shuffle 20.20 -> 18.68 GB, spill 0.00 -> 0.00 GB, read 51.06 -> 35.07 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 908 -> 806 s, shuffle 2.63 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.36 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -164,14 +164,17 @@ def select_after_high_water(batch: DataFrame, high_water, column: str = "occurre
 
 def load_after_high_water(spark: SparkSession, path: str, batch_enriched: DataFrame,
                           lookback_days: int | None = None, key: str = "event_id",
-                          column: str = "occurred_at") -> DataFrame:
+                          column: str = "occurred_at", batch_is_stored: bool = False) -> DataFrame:
     """One incremental load of enriched events: select by high water, upsert by key.
 
     The selected rows are written once first, so the enrichment that produced
-    them is not recomputed by each step of the upsert.
+    them is not recomputed by each step of the upsert. With `batch_is_stored`
+    the batch is read from files already, and no second copy is written.
     """
     high = stored_max(spark, path, column)
-    selected = _checkpointed(select_after_high_water(batch_enriched, high, column, lookback_days))
+    selected = select_after_high_water(batch_enriched, high, column, lookback_days)
+    if not batch_is_stored:
+        selected = _checkpointed(selected)
     if high is not None and selected.isEmpty():
         return spark.read.parquet(path).select(*selected.columns)
     return upsert_by_key(spark, path, selected, [key], partition_by="date")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from playpulse.plans import incremental as inc
@@ -170,3 +171,15 @@ def test_upsert_without_stored_match_only_appends(spark, scratch_dir):
     whole = [("a", 1, D(2024, 1, 1)), ("b", 2, D(2024, 1, 1)), ("c", 3, D(2024, 1, 2))]
     assert _sorted(added) == whole
     assert _sorted(inc.upsert_by_key(spark, path, batch, ["k"])) == whole  # a replay adds nothing
+
+
+def test_a_stored_batch_is_loaded_without_a_second_copy(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(inc, "_checkpointed", lambda df: pytest.fail("the batch was written again"))
+    batches = [[("a", dt.datetime(2024, 1, 2, 10), 5.0, True)],
+               [("late", dt.datetime(2024, 1, 1, 9), 5.0, True), ("b", dt.datetime(2024, 1, 2, 12), 7.0, None)],
+               [("late", dt.datetime(2024, 1, 1, 9), 5.0, True)]]
+    for i, rows in enumerate(batches):
+        _enriched(spark, rows).write.parquet(f"{scratch_dir}/batch-{i}")
+        batch = spark.read.schema(ENRICHED).parquet(f"{scratch_dir}/batch-{i}")
+        loaded = inc.load_after_high_water(spark, f"{scratch_dir}/events", batch, batch_is_stored=True)
+    assert sorted(r["event_id"] for r in loaded.collect()) == ["a", "b"]
