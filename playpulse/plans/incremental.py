@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from playpulse.functions.expressions import stored_value
 from playpulse.plans.mart import build_engagement_mart, daily_engagement
-from playpulse.plans.storage import (clear_partitions, partition_folders, read_by_date, table_exists,
-                                     write_partitioned)
+from playpulse.plans.storage import (NO_DATE, clear_partitions, partition_folders, read_by_date, stored_dates,
+                                     table_exists, write_partitioned)
 from playpulse.schemas import ENRICHED, MART
 from playpulse.session import checkpoint_root, new_run_root
 from playpulse.sources.tables import read_table
@@ -133,11 +133,18 @@ def stored_max(spark: SparkSession, path: str, column: str, partition_column: st
 
     Always taken from the stored rows, so it stays right whatever emptied, moved or
     backfilled them. Only the newest `partition_column` value that holds rows is
-    scanned for another column; finding that value reads no column data.
+    scanned. For a date, the folders' names tell which that is, unless its rows are gone.
     """
     if not table_exists(spark, path):
         return None
     table = spark.read.parquet(path)
+    if partition_column in table.columns and table.schema[partition_column].dataType == T.DateType():
+        days = [dt.date.fromisoformat(name) for name in stored_dates(table, partition_column) - {NO_DATE}]
+        if days:
+            newest_day = table.where(F.col(partition_column) == F.lit(max(days)))
+            rows, largest = newest_day.agg(F.count(F.lit(1)), F.max(column)).first()
+            if rows:
+                return largest
     if column == partition_column or partition_column not in table.columns:
         return table.agg(F.max(column)).first()[0]
     newest = table.agg(F.max(partition_column)).first()[0]

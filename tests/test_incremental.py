@@ -1,13 +1,15 @@
 """Laws of the incremental layer on small rows made up for these tests."""
 
 import datetime as dt
+import pathlib
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from playpulse.plans import incremental as inc
 from playpulse.plans.mart import daily_engagement
-from playpulse.plans.storage import read_by_date, write_by_date
+from playpulse.plans.storage import clear_partitions, read_by_date, write_by_date
 from playpulse.schemas import ENRICHED, MART
 
 D = dt.date
@@ -183,3 +185,21 @@ def test_a_stored_batch_is_loaded_without_a_second_copy(spark, scratch_dir, monk
         batch = spark.read.schema(ENRICHED).parquet(f"{scratch_dir}/batch-{i}")
         loaded = inc.load_after_high_water(spark, f"{scratch_dir}/events", batch, batch_is_stored=True)
     assert sorted(r["event_id"] for r in loaded.collect()) == ["a", "b"]
+
+
+def test_stored_max_reads_only_the_newest_date_with_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    assert inc.stored_max(spark, path, "v") is None
+    write_by_date(_rows(spark, [("a", 9, D(2024, 1, 1)), ("b", 5, D(2024, 1, 2)), ("c", 7, D(2024, 1, 2)), ("d", 8, None)]), path, replace="all")
+    # A file that can't be read shows that an older date is left alone.
+    older = next(pathlib.Path(path, "date=2024-01-01").glob("part-*"))
+    content = older.read_bytes()
+    older.write_bytes(b"made up for this test, no Parquet")
+    pathlib.Path(older.parent, f".{older.name}.crc").unlink(missing_ok=True)
+    stored = spark.read.schema("k string, v int, date date")
+    with mock.patch.object(type(spark.read), "parquet", lambda reader, *paths, read=type(spark.read).parquet: read(stored, *paths)):
+        assert inc.stored_max(spark, path, "v") == 7
+        assert inc.stored_max(spark, path, "date") == D(2024, 1, 2)
+    older.write_bytes(content)
+    clear_partitions(spark, path, "date", ["2024-01-02"], spark.createDataFrame([], "k string, v int").schema)
+    assert inc.stored_max(spark, path, "v") == 9 and inc.stored_max(spark, path, "date") == D(2024, 1, 1)
