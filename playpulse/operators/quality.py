@@ -191,9 +191,11 @@ def equality(model: DataFrame, compare: DataFrame, compare_columns: list[str] |
                 out.append(F.col(c))
         return df.select(*out)
 
-    a, b = prep(model), prep(compare)
-    return (a.subtract(b).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-            .unionByName(b.subtract(a).select(F.lit("b_minus_a").alias("which_diff"), *cols)))
+    # Equal rows meet in one group, which shows by its sides whether both tables have them.
+    both = prep(model).withColumn("__compare", F.lit(False)).union(prep(compare).withColumn("__compare", F.lit(True)))
+    sides = both.groupBy(*cols).agg(F.min("__compare").alias("__first"), F.max("__compare").alias("__last"))
+    return (sides.where(F.col("__first") == F.col("__last"))
+            .select(F.when(F.col("__first"), "b_minus_a").otherwise("a_minus_b").alias("which_diff"), *cols))
 
 
 def equality_failures(model: DataFrame, compare: DataFrame, diff: DataFrame) -> DataFrame:

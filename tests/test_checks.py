@@ -136,6 +136,16 @@ def test_equality_and_failures(spark):
     assert q.equality_failures(a, b, diff).first().failures == 3
 
 
+def test_equality_needs_no_join(spark):
+    columns, nan = "i int, d double, s string", float("nan")
+    a = spark.createDataFrame([(1, 0.0, None), (1, -0.0, None), (2, nan, "x"), (2, nan, "x"), (3, 1.0, "y"), (3, 1.0, "y")], columns)
+    b = spark.createDataFrame([(1, 0.0, None), (2, nan, "x"), (None, None, None), (None, None, None)], columns)
+    diff = q.equality(a, b)
+    assert sorted(tuple(r) for r in diff.collect()) == [("a_minus_b", 3, 1.0, "y"), ("b_minus_a", None, None, None)]
+    assert "Join" not in diff._jdf.queryExecution().executedPlan().toString()
+    assert q.equality(a, a).isEmpty() and q.equality(a.limit(0), a.limit(0)).isEmpty()
+
+
 def test_row_count_checks_with_missing_groups(spark):
     a = spark.createDataFrame([("x",), ("x",), (None,)], "g string")
     b = spark.createDataFrame([("x",), ("y",)], "g string")
